@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators import current as cur_ops
+from jobtide.operators import extract, selection
 from jobtide.plans import curate as curate_plan
+from jobtide.plans import daily, harvest, quality
 from jobtide.plans import normalizers as norm
 from jobtide.plans import reports as rep
 from jobtide.sources.stages import read_table
@@ -211,3 +213,74 @@ def daily_partition_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def reingested_offers(spark: SparkSession, tables: str) -> DataFrame:
     return rep.reingested_offers(_history(spark, tables))
+
+
+# ---- stage quality
+
+def column_null_rates(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.column_null_rates(_enriched(spark, tables))
+
+
+def duplicate_urls_per_offer(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.duplicate_urls_per_offer(read_table(spark, tables, "raw_listings"))
+
+
+def listing_lifetimes(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.listing_lifetimes(read_table(spark, tables, "raw_listings"))
+
+
+def detail_fetch_failures(spark: SparkSession, tables: str) -> DataFrame:
+    return selection.detail_fetch_failures(read_table(spark, tables, "detail_pages"))
+
+
+# ---- extraction and the daily selection
+
+def extract_listing_cards(spark: SparkSession, tables: str) -> DataFrame:
+    return extract.listing_cards(read_table(spark, tables, "listing_pages"))
+
+
+def harvest_listings(spark: SparkSession, tables: str) -> DataFrame:
+    return harvest.harvest_listings(read_table(spark, tables, "listing_pages"))
+
+
+def listing_page_health(spark: SparkSession, tables: str) -> DataFrame:
+    return harvest.listing_page_health(read_table(spark, tables, "listing_pages"))
+
+
+def extract_offer_details(spark: SparkSession, tables: str) -> DataFrame:
+    return extract.offer_details(read_table(spark, tables, "detail_pages"))
+
+
+def resolve_page_links(spark: SparkSession, tables: str) -> DataFrame:
+    return extract.page_links(read_table(spark, tables, "pages"))
+
+
+# First heading and navigation items: the default fields read from arbitrary pages.
+DEFAULT_PAGE_FIELDS = {
+    "title": ("title", "first"),
+    "heading": ("h1", "first"),
+    "nav_items": ("nav li", "all"),
+}
+
+
+def extract_page_fields(spark: SparkSession, tables: str, fields: dict | None = None) -> DataFrame:
+    return extract.page_fields(read_table(spark, tables, "pages"), fields or DEFAULT_PAGE_FIELDS)
+
+
+def recent_offer_ids(spark: SparkSession, tables: str, run_date: str = "2025-10-23", days: int = 45) -> DataFrame:
+    return selection.recent_offer_ids(_history(spark, tables), run_date, days, spark)
+
+
+def select_new_offers(spark: SparkSession, tables: str, run_date: str = "2025-10-22") -> DataFrame:
+    return selection.select_new_offers(read_table(spark, tables, "raw_listings"), _history(spark, tables), run_date)
+
+
+def enrich_offers(spark: SparkSession, tables: str, run_date: str = "2025-10-22") -> DataFrame:
+    selected = select_new_offers(spark, tables, run_date)
+    return daily.enrich_offers(selected, read_table(spark, tables, "detail_pages"), run_date)
+
+
+def run_counts(spark: SparkSession, tables: str, run_date: str = "2025-10-22") -> DataFrame:
+    return daily.run_counts(
+        spark, read_table(spark, tables, "listing_pages"), read_table(spark, tables, "detail_pages"),
+        read_table(spark, tables, "raw_listings"), _history(spark, tables), run_date)

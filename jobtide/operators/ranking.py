@@ -51,14 +51,20 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for the session."""
+    """The shared checkpoint folder of the session.
+
+    ``spark.checkpoint.dir`` wins. When the session names none, a folder under
+    the session's warehouse directory is used, which on a cluster is shared
+    storage like the tables themselves.
+    """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
     if found:
         return found
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
-        raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        conf = f"{warehouse.rstrip('/')}/_checkpoints/{sc.applicationId}"
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir()
 

@@ -284,3 +284,15 @@ def run_counts(spark: SparkSession, tables: str, run_date: str = "2025-10-22") -
     return daily.run_counts(
         spark, read_table(spark, tables, "listing_pages"), read_table(spark, tables, "detail_pages"),
         read_table(spark, tables, "raw_listings"), _history(spark, tables), run_date)
+
+
+def load_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Row count, partition count and last file modification time of the stored history."""
+    t = _history(spark, tables)
+    from pyspark.sql import functions as F
+
+    return t.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct("scrap_date").alias("n_partitions"),
+        F.max(F.col("_metadata.file_modification_time")).alias("last_modified"),
+    )

@@ -69,6 +69,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession, label: str = "work") -> str:
+    """A new folder under the shared checkpoint folder for one run's intermediate tables."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/jobtide-{label}-{uuid.uuid4().hex[:12]}"
+
+
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Attach 1-based positions in a total ``order`` without a single-task window.
 

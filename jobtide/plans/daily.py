@@ -11,19 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.functions.text import offer_id
 from jobtide.operators.extract import offer_details
+from jobtide.operators.ranking import scratch_folder
 from jobtide.operators.selection import (
     BATCH_CAP,
     LOOKBACK_DAYS,
     as_date,
-    keyed_candidates,
     latest_pages,
     lookback_window,
-    select_new_offers,
     unique_offers,
 )
 from jobtide.plans.curate import curate_offers
-from jobtide.plans.harvest import crawl_pages, harvest_listings, kept_cards
+from jobtide.plans.harvest import crawl_pages, harvest_crawled
 from jobtide.schemas import CURATED, ENRICHED, ENRICHED_COLUMNS, PAGE_FIELDS, RAW
 from jobtide.sources import history as hist
 from jobtide.sources.stages import read_stage, write_stage_day
@@ -37,73 +37,96 @@ def enrich_offers(selected: DataFrame, detail_pages: DataFrame, run_date, cap: i
     deduplicated and parsed. The selection is bounded by the batch cap, which
     makes broadcasting its URLs safe; without a cap the planner decides.
     """
-    sel = selected.select("offer_id", "url", "date_added_raw")
-    urls = sel.select("url")
-    urls = F.broadcast(urls) if cap is not None else urls
-    wanted = detail_pages.join(urls, "url", "left_semi")
-    parsed = offer_details(latest_pages(wanted), keep=["url"])
-    joined = parsed.join(F.broadcast(sel) if cap is not None else sel, "url")
-    return joined.select(*PAGE_FIELDS, "url", "date_added_raw", "offer_id",
-                         F.lit(as_date(run_date)).alias("scrap_date"))
+    return _enrich_observed(selected, detail_pages, as_date(run_date), cap)[0]
 
 
-def run_counts(spark: SparkSession, listing_pages: DataFrame, detail_pages: DataFrame, raw: DataFrame,
-               history: DataFrame | None, run_date, lookback: int = LOOKBACK_DAYS,
-               cap: int | None = BATCH_CAP) -> DataFrame:
-    """Funnel counts of one day, observed while the stages are computed.
+FUNNEL = ["pages", "failed_pages", "cards", "complete_cards", "raw_urls", "candidates", "keyed",
+          "unique_ids", "seen_ids", "new_offers", "with_page", "enriched"]
 
-    Each stage's count is an ``Observation`` attached to the DataFrame the
-    run computes anyway, collected as those DataFrames are evaluated; the
-    result is one ``(stage, n)`` row per stage.
-    """
-    day = F.lit(as_date(run_date))
-    obs = {k: Observation(k) for k in ["pages", "cards", "raw", "cand", "uniq", "new", "pg", "enr"]}
-    pages = listing_pages.where(F.col("scrap_date") == day)
+
+def _harvest_observed(listing_pages: DataFrame, day) -> tuple[DataFrame, list[Observation]]:
+    pages = listing_pages.where(F.col("scrap_date") == F.lit(day))
+    o_pages, o_raw = Observation("pages"), Observation("raw_urls")
     crawled = crawl_pages(pages).observe(
-        obs["pages"], F.count(F.lit(1)).alias("pages"),
+        o_pages,
+        F.count(F.lit(1)).alias("pages"),
         F.count(F.when(F.col("failed"), 1)).alias("failed_pages"),
         F.coalesce(F.sum("n_cards"), F.lit(0)).alias("cards"),
         F.coalesce(F.sum(F.when(F.col("kept"), F.col("n_complete"))), F.lit(0)).alias("complete_cards"),
     )
-    crawled.write.format("noop").mode("overwrite").save()
-    harvested = harvest_listings(pages).observe(obs["raw"], F.count(F.lit(1)).alias("raw_urls"))
-    harvested.write.format("noop").mode("overwrite").save()
-
-    candidates = raw.where(F.col("scrap_date") == day).observe(obs["cand"], F.count(F.lit(1)).alias("candidates"))
-    candidates.write.format("noop").mode("overwrite").save()
-    keyed = keyed_candidates(raw, run_date)
-    uniq = unique_offers(keyed)
-    window = lookback_window(history, run_date, lookback)
+    raw = harvest_crawled(crawled).observe(o_raw, F.count(F.lit(1)).alias("raw_urls"))
+    return raw, [o_pages, o_raw]
+
+
+def _select_observed(raw: DataFrame, history: DataFrame | None, day, lookback: int,
+                     cap: int | None) -> tuple[DataFrame, list[Observation]]:
+    o_cand, o_uniq, o_new = Observation("candidates"), Observation("unique_ids"), Observation("new_offers")
+    cands = raw.where(F.col("scrap_date") == F.lit(day)).withColumn("offer_id", offer_id(F.col("url")))
+    cands = cands.observe(o_cand, F.count(F.lit(1)).alias("candidates"), F.count("offer_id").alias("keyed"))
+    uniq = unique_offers(cands.where(F.col("offer_id").isNotNull()))
+    window = lookback_window(history, day, lookback)
     if window is not None:
-        seen_ids = window.where(F.col("offer_id").isNotNull()).select("offer_id").distinct()
-        flagged = uniq.join(seen_ids.withColumn("_seen", F.lit(1)), "offer_id", "left")
+        seen = window.where(F.col("offer_id").isNotNull()).select("offer_id").distinct().withColumn("_seen", F.lit(1))
+        flagged = uniq.join(seen, "offer_id", "left")
     else:
         flagged = uniq.withColumn("_seen", F.lit(None).cast("int"))
-    flagged = flagged.observe(
-        obs["uniq"], F.count(F.lit(1)).alias("unique_ids"), F.count("_seen").alias("seen_ids"))
-    flagged.write.format("noop").mode("overwrite").save()
-    keyed_n = keyed.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-
-    selected = select_new_offers(raw, history, run_date, lookback, cap).cache()
-    selected = selected.observe(obs["new"], F.count(F.lit(1)).alias("new_offers"))
-    selected.write.format("noop").mode("overwrite").save()
-    with_page = selected.join(
-        detail_pages.where(F.col("html").isNotNull()).select("url").distinct(), "url", "left_semi"
-    ).observe(obs["pg"], F.count(F.lit(1)).alias("with_page"))
-    with_page.write.format("noop").mode("overwrite").save()
-    enriched = enrich_offers(selected, detail_pages, run_date, cap).observe(
-        obs["enr"], F.count(F.lit(1)).alias("enriched"))
-    enriched.write.format("noop").mode("overwrite").save()
-    selected.unpersist()
-
-    got = {}
-    for o in obs.values():
-        got.update(o.get)
-    got["keyed"] = keyed_n
-    order = ["pages", "failed_pages", "cards", "complete_cards", "raw_urls", "candidates", "keyed",
-             "unique_ids", "seen_ids", "new_offers", "with_page", "enriched"]
-    rows = [(k, int(got.get(k) or 0)) for k in order]
-    return spark.createDataFrame(rows, "stage string, n bigint")
+    flagged = flagged.observe(o_uniq, F.count(F.lit(1)).alias("unique_ids"), F.count("_seen").alias("seen_ids"))
+    new = flagged.where(F.col("_seen").isNull()).drop("_seen")
+    cols = ["offer_id", "url", "date_added_raw", "listing_url", "page_no", "card_pos"]
+    if cap is not None:
+        new = new.orderBy("listing_url", "page_no", "card_pos", "offer_id").limit(int(cap))
+    new = new.select(*cols).observe(o_new, F.count(F.lit(1)).alias("new_offers"))
+    return new, [o_cand, o_uniq, o_new]
+
+
+def _enrich_observed(selected: DataFrame, detail_pages: DataFrame, day,
+                     cap: int | None) -> tuple[DataFrame, list[Observation]]:
+    o_page, o_enr = Observation("with_page"), Observation("enriched")
+    sel = selected.select("offer_id", "url", "date_added_raw")
+    urls = F.broadcast(sel.select("url")) if cap is not None else sel.select("url")
+    pages = latest_pages(detail_pages.join(urls, "url", "left_semi"))
+    pages = pages.observe(o_page, F.count(F.lit(1)).alias("with_page"))
+    parsed = offer_details(pages, keep=["url"])
+    joined = parsed.join(F.broadcast(sel) if cap is not None else sel, "url")
+    enriched = joined.select(*PAGE_FIELDS, "url", "date_added_raw", "offer_id", F.lit(day).alias("scrap_date"))
+    return enriched.observe(o_enr, F.count(F.lit(1)).alias("enriched")), [o_page, o_enr]
+
+
+def _collect(observations: list[Observation]) -> dict:
+    """Metrics of the observations; a stage the optimiser removed as empty counts 0."""
+    out = {}
+    for o in observations:
+        try:
+            values = o.get
+        except Exception:
+            values = {}
+        out.update({k: int(v or 0) for k, v in values.items()})
+    return out
+
+
+def run_counts(spark: SparkSession, listing_pages: DataFrame, detail_pages: DataFrame, raw: DataFrame,
+               history: DataFrame | None, run_date, lookback: int = LOOKBACK_DAYS,
+               cap: int | None = BATCH_CAP, work_dir: str | None = None) -> DataFrame:
+    """Funnel counts of one day, observed on the stage writes of the run itself.
+
+    The harvest runs on the day's listing pages; selection and enrichment run
+    on the stored raw links of that day. Each stage is written once (under
+    ``work_dir``, by default a new folder in the shared checkpoint folder)
+    and its counts are ``Observation`` metrics of that write. The result is one
+    ``(stage, n)`` row per stage, 0 for an empty stage.
+    """
+    day = as_date(run_date)
+    work = (work_dir or scratch_folder(spark, "counts")).rstrip("/")
+    harvested, obs = _harvest_observed(listing_pages, day)
+    harvested.write.mode("overwrite").parquet(f"{work}/raw")
+    selected, more = _select_observed(raw, history, day, lookback, cap)
+    obs += more
+    selected.write.mode("overwrite").parquet(f"{work}/selected")
+    enriched, more = _enrich_observed(spark.read.parquet(f"{work}/selected"), detail_pages, day, cap)
+    obs += more
+    enriched.write.mode("overwrite").parquet(f"{work}/enriched")
+    got = _collect(obs)
+    return spark.createDataFrame([(k, got.get(k, 0)) for k in FUNNEL], "stage string, n bigint")
 
 
 def run_day(spark: SparkSession, listing_pages: DataFrame, detail_pages: DataFrame, history_table: str,
@@ -111,36 +134,34 @@ def run_day(spark: SparkSession, listing_pages: DataFrame, detail_pages: DataFra
             lookback: int = LOOKBACK_DAYS, cap: int | None = BATCH_CAP) -> dict:
     """One daily run end to end, loading one history partition.
 
-    Writes ``raw``, ``enriched`` and ``curated`` day snapshots under
-    ``stage_root`` and then replaces the ``run_date`` partition of
-    ``history_table``. With no new offer nothing is loaded and the run still
-    succeeds. Returns funnel counts gathered during the run.
+    Writes the ``raw``, ``enriched`` and ``curated`` day snapshots under
+    ``stage_root`` (each stage reads the previous one back from its files)
+    and then replaces the ``run_date`` partition of ``history_table``. With no
+    new offer an empty typed enriched snapshot is written, nothing is loaded
+    and the run still succeeds; any failure before the load leaves history
+    untouched. Returns the funnel counts observed on the stage writes.
     """
     day = as_date(run_date)
-    counts: dict[str, int] = {}
     root = stage_root.rstrip("/")
-
-    pages = listing_pages.where(F.col("scrap_date") == F.lit(day))
-    raw = harvest_listings(pages)
-    obs_raw = Observation("raw")
-    write_stage_day(raw.observe(obs_raw, F.count(F.lit(1)).alias("raw_urls")), f"{root}/raw", day, RAW)
-    counts.update(obs_raw.get)
+    raw, obs = _harvest_observed(listing_pages, day)
+    write_stage_day(raw, f"{root}/raw", day, RAW)
     raw_day = read_stage(spark, f"{root}/raw", day, RAW)
 
     history = spark.table(history_table) if spark.catalog.tableExists(history_table) else None
-    selected = select_new_offers(raw_day, history, day, lookback, cap)
-    obs_enr = Observation("enriched")
-    enriched = enrich_offers(selected, detail_pages, day, cap)
-    write_stage_day(enriched.observe(obs_enr, F.count(F.lit(1)).alias("enriched")),
-                    f"{root}/enriched", day, ENRICHED)
-    counts.update(obs_enr.get)
+    selected, more = _select_observed(raw_day, history, day, lookback, cap)
+    obs += more
+    write_stage_day(selected, f"{root}/selected", day, selected.schema)
+    selected_day = read_stage(spark, f"{root}/selected", day).drop("scrap_date")
+    enriched, more = _enrich_observed(selected_day, detail_pages, day, cap)
+    obs += more
+    write_stage_day(enriched, f"{root}/enriched", day, ENRICHED)
+    counts = _collect(obs)
     if counts.get("enriched", 0) == 0:
         counts["loaded"] = 0
         return counts
 
     enriched_day = read_stage(spark, f"{root}/enriched", day, ENRICHED).select(*ENRICHED_COLUMNS)
-    curated = curate_offers(enriched_day, run_date=day)
-    write_stage_day(curated, f"{root}/curated", day, CURATED)
+    write_stage_day(curate_offers(enriched_day, run_date=day), f"{root}/curated", day, CURATED)
     curated_day = read_stage(spark, f"{root}/curated", day, CURATED)
     summary = hist.load_days(spark, curated_day, history_table, history_location, days=[day])
     counts.update({"loaded": counts["enriched"], **summary})

@@ -56,7 +56,12 @@ def kept_cards(crawled: DataFrame) -> DataFrame:
 def harvest_listings(listing_pages: DataFrame, base_url: str = BOARD_BASE_URL,
                      max_pages: int | None = MAX_PAGES) -> DataFrame:
     """The raw link stage: one row per ``(scrap_date, url)``, first complete card kept."""
-    cards = kept_cards(crawl_pages(listing_pages, base_url, max_pages))
+    return harvest_crawled(crawl_pages(listing_pages, base_url, max_pages))
+
+
+def harvest_crawled(crawled: DataFrame) -> DataFrame:
+    """The raw link stage from pages already read by :func:`crawl_pages`."""
+    cards = kept_cards(crawled)
     firsts = first_per_key(
         cards, ["scrap_date", "url"], ["listing_url", "page_no", "card_pos"],
         ["title_raw", "company_raw", "date_added_raw", "listing_url", "page_no", "card_pos"],

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtide.operators import current as cur_ops
 from jobtide.operators import extract, selection
 from jobtide.plans import curate as curate_plan
-from jobtide.plans import daily, harvest, quality
+from jobtide.plans import approx, companies, daily, harvest, quality
 from jobtide.plans import normalizers as norm
 from jobtide.plans import reports as rep
 from jobtide.sources.stages import read_table
@@ -296,3 +296,21 @@ def load_summary(spark: SparkSession, tables: str) -> DataFrame:
         F.countDistinct("scrap_date").alias("n_partitions"),
         F.max(F.col("_metadata.file_modification_time")).alias("last_modified"),
     )
+
+
+# ---- employer clusters and approximate metrics
+
+def company_alias_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    return companies.company_alias_clusters(_enriched(spark, tables))
+
+
+def approx_distinct_offers_by_company(spark: SparkSession, tables: str) -> DataFrame:
+    return approx.approx_distinct_offers_by_company(_history(spark, tables))
+
+
+def approx_salary_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    return approx.approx_salary_quantiles(_history(spark, tables))
+
+
+def approx_top_technologies(spark: SparkSession, tables: str) -> DataFrame:
+    return approx.approx_top_technologies(_history(spark, tables))

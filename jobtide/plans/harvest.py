@@ -27,7 +27,11 @@ def crawl_pages(listing_pages: DataFrame, base_url: str = BOARD_BASE_URL, max_pa
     holds only page-level rows (parsed cards, not HTML), bounded by the pages
     of one search on one day.
     """
-    pages = listing_page_cards(listing_pages, base_url)
+    return mark_crawl_ends(listing_page_cards(listing_pages, base_url), max_pages)
+
+
+def mark_crawl_ends(pages: DataFrame, max_pages: int | None = MAX_PAGES) -> DataFrame:
+    """Crawl-level rules over pages already parsed by ``listing_page_cards``."""
     n_complete = F.size(F.filter(F.col("cards"), lambda c: c["complete"]))
     pages = pages.withColumn("n_cards", F.size("cards")).withColumn("n_complete", n_complete)
     is_end = (~F.col("failed")) & (F.col("n_complete") == 0)

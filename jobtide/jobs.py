@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtide.operators import current as cur_ops
 from jobtide.operators import extract, selection
 from jobtide.plans import curate as curate_plan
-from jobtide.plans import approx, companies, daily, harvest, quality
+from jobtide.plans import approx, companies, daily, harvest, models, quality
 from jobtide.plans import normalizers as norm
 from jobtide.plans import reports as rep
 from jobtide.sources.stages import read_table
@@ -314,3 +314,21 @@ def approx_salary_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_top_technologies(spark: SparkSession, tables: str) -> DataFrame:
     return approx.approx_top_technologies(_history(spark, tables))
+
+
+# ---- models
+
+def salary_prediction(spark: SparkSession, tables: str) -> DataFrame:
+    return models.salary_prediction(_history(spark, tables))[0]
+
+
+def salary_prediction_report(spark: SparkSession, tables: str) -> DataFrame:
+    return models.salary_prediction(_history(spark, tables))[1]
+
+
+def specialization_classifier(spark: SparkSession, tables: str) -> DataFrame:
+    return models.specialization_classifier(_history(spark, tables))[0]
+
+
+def specialization_classifier_report(spark: SparkSession, tables: str) -> DataFrame:
+    return models.specialization_classifier(_history(spark, tables))[1]

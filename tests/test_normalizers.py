@@ -184,3 +184,30 @@ def test_specialization(sp):
     ]
     got = one_col(sp, [c[0] for c in cases], classify_specialization, "array<string>")
     assert got == [c[1] for c in cases]
+
+
+def _brute_specialization(tags):
+    import re as _re
+
+    from jobtide.functions.vocab import SPECIALIZATION_GROUPS
+
+    if tags is None:
+        return None
+    s = ", ".join(t for t in tags if t is not None).lower()
+    s = _re.sub(r"[\[\]]", "", s).replace("&", ",").replace("/", ",")
+    s = _re.sub(r"[ \t\n\x0b\f\r]+", " ", s).strip(" ")
+    for token in _re.split(r"[ \t\n\x0b\f\r]*,[ \t\n\x0b\f\r]*", s):
+        if token in SPECIALIZATION_GROUPS:
+            return SPECIALIZATION_GROUPS[token]
+    return None
+
+
+def test_specialization_matches_token_rule_on_tables(spark):
+    import os
+
+    for scale in ("odd", "sf0.01"):
+        path = os.path.join(os.environ["TEST_DATA_DIR"], scale, "enriched_offers.parquet")
+        df = spark.read.parquet(path).select("specialization")
+        got = df.select("specialization", classify_specialization(F.col("specialization")).alias("g")).collect()
+        for row in got:
+            assert row["g"] == _brute_specialization(row["specialization"]), row

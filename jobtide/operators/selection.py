@@ -93,3 +93,32 @@ def detail_fetch_failures(detail_pages: DataFrame) -> DataFrame:
         F.max("scrap_date").alias("scrap_date"),
     )
     return per_url.where(F.col("_ok") == 0).drop("_ok")
+
+
+def select_new_offers_sql(run_date: str = "2025-10-22", lookback: int = LOOKBACK_DAYS, cap: int = BATCH_CAP) -> str:
+    """The selection stated in DuckDB SQL over ``raw_listings`` and ``offer_history``."""
+    return f"""
+WITH k AS (SELECT *, regexp_extract(url, ',oferta,(\\d+)', 1) AS offer_id FROM raw_listings
+           WHERE scrap_date = DATE '{run_date}'),
+f AS (SELECT * FROM k WHERE offer_id <> ''
+      QUALIFY row_number() OVER (PARTITION BY offer_id ORDER BY listing_url, page_no, card_pos) = 1),
+seen AS (SELECT DISTINCT offer_id FROM offer_history
+         WHERE scrap_date >= DATE '{run_date}' - INTERVAL {lookback} DAY AND scrap_date < DATE '{run_date}')
+SELECT offer_id, url, date_added_raw, listing_url, page_no, card_pos FROM f
+WHERE offer_id NOT IN (SELECT offer_id FROM seen WHERE offer_id IS NOT NULL)
+ORDER BY listing_url, page_no, card_pos, offer_id LIMIT {cap}"""
+
+
+def recent_offer_ids_sql(run_date: str = "2025-10-23", days: int = LOOKBACK_DAYS) -> str:
+    return f"""
+SELECT offer_id, max(scrap_date) AS last_scrap_date, count(DISTINCT scrap_date) AS n_loads
+FROM offer_history
+WHERE offer_id IS NOT NULL AND scrap_date >= DATE '{run_date}' - INTERVAL {days} DAY
+  AND scrap_date < DATE '{run_date}'
+GROUP BY 1"""
+
+
+DETAIL_FETCH_FAILURES_SQL = """
+SELECT url, count(*) AS n_attempts, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       max(scrap_date) AS scrap_date
+FROM detail_pages GROUP BY 1 HAVING count(html) = 0"""

@@ -105,3 +105,16 @@ def split_quarantine(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     quarantined = reasons.where(F.col("reason") != "ok")
     return accepted, quarantined
+
+
+QUARANTINE_BAD_OFFERS_SQL = """
+SELECT offer_id, scrap_date, count(*) AS n_copies,
+  CASE WHEN any_value(nullif(regexp_extract(url, ',oferta,(\\d+)', 1), '')) IS NULL
+         OR any_value(nullif(regexp_extract(url, ',oferta,(\\d+)', 1), '')) <> offer_id THEN 'id_mismatch'
+       WHEN bool_and(job_title IS NULL AND company_name IS NULL AND salary_raw IS NULL AND salary_unit_raw IS NULL
+         AND valid_until_raw IS NULL AND location IS NULL AND contract_type IS NULL AND work_schedule IS NULL
+         AND position_level IS NULL AND work_mode IS NULL AND specialization IS NULL
+         AND responsibilities_list IS NULL AND requirements_mandatory IS NULL AND requirements_optional IS NULL
+         AND technologies_required IS NULL AND technologies_optional IS NULL) THEN 'no_page_fields'
+       ELSE 'ok' END AS reason
+FROM enriched_offers GROUP BY 1, 2"""

@@ -51,3 +51,46 @@ def listing_lifetimes(raw: DataFrame) -> DataFrame:
         (F.datediff("last_day", "first_day") + 1).cast("int").alias("span_days"),
         "n_urls", (F.col("last_day") == last_day).alias("still_listed"),
     )
+
+
+DUPLICATE_URLS_PER_OFFER_SQL = """
+WITH k AS (SELECT *, regexp_extract(url, ',oferta,(\\d+)', 1) AS offer_id FROM raw_listings)
+SELECT scrap_date, offer_id, count(DISTINCT url) AS n_urls, list_sort(list(DISTINCT url)) AS urls,
+       arg_min(url, (listing_url, page_no, card_pos)) AS kept_url
+FROM k WHERE offer_id <> '' GROUP BY 1, 2 HAVING count(DISTINCT url) >= 2"""
+
+LISTING_LIFETIMES_SQL = """
+WITH k AS (SELECT *, regexp_extract(url, ',oferta,(\\d+)', 1) AS offer_id FROM raw_listings)
+SELECT offer_id, min(scrap_date) AS first_day, max(scrap_date) AS last_day,
+       count(DISTINCT scrap_date) AS n_days, (max(scrap_date) - min(scrap_date) + 1)::INTEGER AS span_days,
+       count(DISTINCT url) AS n_urls, max(scrap_date) = (SELECT max(scrap_date) FROM raw_listings) AS still_listed
+FROM k WHERE offer_id <> '' GROUP BY 1"""
+
+COLUMN_NULL_RATES_SQL = """
+UNPIVOT (SELECT scrap_date, count(*) AS n_rows,
+  count(*) FILTER (WHERE job_title IS NULL) AS job_title,
+  count(*) FILTER (WHERE company_name IS NULL) AS company_name,
+  count(*) FILTER (WHERE salary_raw IS NULL) AS salary_raw,
+  count(*) FILTER (WHERE salary_unit_raw IS NULL) AS salary_unit_raw,
+  count(*) FILTER (WHERE valid_until_raw IS NULL) AS valid_until_raw,
+  count(*) FILTER (WHERE location IS NULL) AS location,
+  count(*) FILTER (WHERE contract_type IS NULL) AS contract_type,
+  count(*) FILTER (WHERE work_schedule IS NULL) AS work_schedule,
+  count(*) FILTER (WHERE position_level IS NULL) AS position_level,
+  count(*) FILTER (WHERE work_mode IS NULL) AS work_mode,
+  count(*) FILTER (WHERE specialization IS NULL) AS specialization,
+  count(*) FILTER (WHERE responsibilities_list IS NULL) AS responsibilities_list,
+  count(*) FILTER (WHERE requirements_mandatory IS NULL) AS requirements_mandatory,
+  count(*) FILTER (WHERE requirements_optional IS NULL) AS requirements_optional,
+  count(*) FILTER (WHERE technologies_required IS NULL) AS technologies_required,
+  count(*) FILTER (WHERE technologies_optional IS NULL) AS technologies_optional,
+  count(*) FILTER (WHERE url IS NULL) AS url,
+  count(*) FILTER (WHERE date_added_raw IS NULL) AS date_added_raw,
+  count(*) FILTER (WHERE offer_id IS NULL) AS offer_id
+  FROM enriched_offers GROUP BY scrap_date)
+ON COLUMNS(* EXCLUDE (scrap_date, n_rows)) INTO NAME column_name VALUE n_null"""
+
+COLUMN_NULL_RATES_SQL = (
+    "SELECT scrap_date, column_name, n_rows, n_null, n_null::DOUBLE / n_rows AS null_rate FROM ("
+    + COLUMN_NULL_RATES_SQL + ")"
+)

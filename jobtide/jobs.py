@@ -332,3 +332,17 @@ def specialization_classifier(spark: SparkSession, tables: str) -> DataFrame:
 
 def specialization_classifier_report(spark: SparkSession, tables: str) -> DataFrame:
     return models.specialization_classifier(_history(spark, tables))[1]
+
+
+# ---- further views
+
+def offers_by_contract_and_mode(spark: SparkSession, tables: str) -> DataFrame:
+    return rep.offers_by_contract_and_mode(_history(spark, tables))
+
+
+def deadline_changes(spark: SparkSession, tables: str) -> DataFrame:
+    return rep.deadline_changes(_history(spark, tables))
+
+
+def company_salary_bands(spark: SparkSession, tables: str) -> DataFrame:
+    return rep.company_salary_bands(_history(spark, tables))

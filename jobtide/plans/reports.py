@@ -664,3 +664,70 @@ SELECT *, (valid_until - DATE '{as_of}')::INTEGER AS days_left FROM k WHERE vali
 OPEN_OFFERS_AS_OF_SQL = open_offers_sql()
 
 CURRENT_OFFERS_SQL = CURRENT_SQL + "SELECT * EXCLUDE (rn) FROM (SELECT *, 1 AS rn FROM cur)"
+
+
+# ---------------------------------------------------------------- further views
+
+def offers_by_contract_and_mode(history: DataFrame) -> DataFrame:
+    """Contract types against work modes of current offers, with the share within each contract type."""
+    cur = current_offers(history, ["contract_type", "work_mode"])
+    return _mix(cur, F.col("contract_type"), "contract_type", F.col("work_mode"), "work_mode")
+
+
+OFFERS_BY_CONTRACT_AND_MODE_SQL = CURRENT_SQL + """,
+c AS (SELECT contract_type, work_mode, count(*) AS n_offers FROM cur GROUP BY 1, 2)
+SELECT contract_type, work_mode, n_offers,
+       n_offers::DOUBLE / sum(n_offers) OVER (PARTITION BY contract_type) AS share FROM c"""
+
+
+def deadline_changes(history: DataFrame) -> DataFrame:
+    """Loads of an offer whose application deadline differs from its previous load's deadline.
+
+    A window per offer id over its own loads (a few rows each) gives the
+    previous load; only loads with a previous load whose deadline differs,
+    NULL included as a value, are reported.
+    """
+    ld = loads(history, ["valid_until"])
+    w = Window.partitionBy("offer_id").orderBy("scrap_date")
+    prev = ld.select(
+        "offer_id", "scrap_date", "valid_until",
+        F.lag("scrap_date").over(w).alias("previous_scrap_date"),
+        F.lag("valid_until").over(w).alias("previous_valid_until"),
+    )
+    changed = prev.where(F.col("previous_scrap_date").isNotNull()
+                         & ~F.col("valid_until").eqNullSafe(F.col("previous_valid_until")))
+    return changed.select("offer_id", "previous_scrap_date", "scrap_date", "previous_valid_until", "valid_until",
+                          F.datediff("valid_until", "previous_valid_until").cast("int").alias("shift_days"))
+
+
+DEADLINE_CHANGES_SQL = LOADS_SQL + """,
+p AS (SELECT offer_id, scrap_date, valid_until,
+             lag(scrap_date) OVER (PARTITION BY offer_id ORDER BY scrap_date) AS previous_scrap_date,
+             lag(valid_until) OVER (PARTITION BY offer_id ORDER BY scrap_date) AS previous_valid_until FROM lds)
+SELECT offer_id, previous_scrap_date, scrap_date, previous_valid_until, valid_until,
+       (valid_until - previous_valid_until)::INTEGER AS shift_days
+FROM p WHERE previous_scrap_date IS NOT NULL AND valid_until IS DISTINCT FROM previous_valid_until"""
+
+# Companies need at least this many current offers stating a salary to get a band.
+MIN_PAID_OFFERS = 5
+
+
+def company_salary_bands(history: DataFrame, min_paid: int = MIN_PAID_OFFERS) -> DataFrame:
+    """Exact quartiles of monthly salary per company with enough paid current offers."""
+    cur = current_offers(history, ["company_name", "salary_equiv_monthly"])
+    named = cur.where(F.col("company_name").isNotNull())
+    counts = named.groupBy("company_name").agg(
+        F.count(F.lit(1)).alias("n_offers"), F.count("salary_equiv_monthly").alias("n_paid"))
+    q = exact_quantiles(named, ["company_name"], "salary_equiv_monthly",
+                        {"p25": 0.25, "p50": 0.5, "p75": 0.75}, count_name="_n")
+    out = counts.where(F.col("n_paid") >= min_paid).join(q, "company_name")
+    return out.select("company_name", "n_offers", "n_paid",
+                      _share(F.col("n_paid"), F.col("n_offers")).alias("paid_share"), "p25", "p50", "p75")
+
+
+COMPANY_SALARY_BANDS_SQL = CURRENT_SQL + """
+SELECT company_name, count(*) AS n_offers, count(salary_equiv_monthly) AS n_paid,
+       count(salary_equiv_monthly)::DOUBLE / count(*) AS paid_share,
+       quantile_cont(salary_equiv_monthly, 0.25) AS p25, quantile_cont(salary_equiv_monthly, 0.5) AS p50,
+       quantile_cont(salary_equiv_monthly, 0.75) AS p75
+FROM cur WHERE company_name IS NOT NULL GROUP BY 1 HAVING count(salary_equiv_monthly) >= 5"""

@@ -26,7 +26,7 @@ from jobtide.plans.curate import curate_offers
 from jobtide.plans.harvest import crawl_pages, harvest_crawled
 from jobtide.schemas import CURATED, ENRICHED, ENRICHED_COLUMNS, PAGE_FIELDS, RAW
 from jobtide.sources import history as hist
-from jobtide.sources.stages import read_stage, write_stage_day
+from jobtide.sources.stages import read_stage, write_stage, write_stage_day
 
 
 def enrich_offers(selected: DataFrame, detail_pages: DataFrame, run_date, cap: int | None = BATCH_CAP) -> DataFrame:
@@ -183,8 +183,53 @@ def backfill_history(spark: SparkSession, enriched: DataFrame, history_table: st
         rows = rows.where(F.col("scrap_date") <= F.lit(as_date(to_date)))
     curated = curate_offers(rows.select(*ENRICHED_COLUMNS))
     if curated_dir is not None:
-        from jobtide.sources.stages import write_stage
-
         write_stage(curated, curated_dir)
         curated = spark.read.parquet(curated_dir).drop("day")
     return hist.load_days(spark, curated, history_table, history_location)
+
+
+def write_harvest(listing_pages: DataFrame, raw_dir: str) -> dict:
+    """Harvest the pages and replace the raw day snapshots they cover; returns the observed row count."""
+    raw, obs = _harvest_observed_all(listing_pages)
+    write_stage(raw, raw_dir)
+    return _collect(obs)
+
+
+def _harvest_observed_all(listing_pages: DataFrame) -> tuple[DataFrame, list[Observation]]:
+    o_raw = Observation("raw_urls")
+    raw = harvest_crawled(crawl_pages(listing_pages)).observe(o_raw, F.count(F.lit(1)).alias("raw_urls"))
+    return raw, [o_raw]
+
+
+def write_curated(enriched: DataFrame, curated_dir: str, strict: bool = False) -> None:
+    """Curate enriched rows (each as of its own day) and replace their Snappy day directories."""
+    write_stage(curate_offers(enriched.select(*ENRICHED_COLUMNS), strict=strict), curated_dir)
+
+
+def write_quarantine(enriched: DataFrame, accepted_dir: str, quarantine_dir: str) -> dict[str, int]:
+    """Validate enriched rows before curation.
+
+    Accepted rows (one copy per ``(offer_id, scrap_date)``) replace their day
+    directories under ``accepted_dir``; quarantined keys with their reason
+    and copy count go to ``quarantine_dir``. Returns the number of keys per
+    reason, observed while the quarantine is written.
+    """
+    from jobtide.plans.curate import quarantine_reasons
+
+    reasons = quarantine_reasons(enriched)
+    spark = enriched.sparkSession
+    work = scratch_folder(spark, "quarantine")
+    reasons.write.mode("overwrite").parquet(work)
+    stored = spark.read.parquet(work)
+    o_bad = Observation("reasons")
+    bad = stored.where(F.col("reason") != "ok").observe(
+        o_bad, F.count(F.when(F.col("reason") == "id_mismatch", 1)).alias("id_mismatch"),
+        F.count(F.when(F.col("reason") == "no_page_fields", 1)).alias("no_page_fields"))
+    bad.write.mode("overwrite").parquet(quarantine_dir)
+    ok_keys = stored.where(F.col("reason") == "ok").select("offer_id", "scrap_date")
+    accepted = enriched.dropDuplicates(["offer_id", "scrap_date"]).join(ok_keys, ["offer_id", "scrap_date"], "left_semi")
+    o_ok = Observation("accepted")
+    write_stage(accepted.observe(o_ok, F.count(F.lit(1)).alias("ok")), accepted_dir)
+    counts = _collect([o_bad, o_ok])
+    return {"ok": counts.get("ok", 0), "id_mismatch": counts.get("id_mismatch", 0),
+            "no_page_fields": counts.get("no_page_fields", 0)}

@@ -118,3 +118,26 @@ def test_run_day_scenarios(spark, scratch_dir):
     assert counts["loaded"] == 0
     assert _content(spark, name) == first
     assert spark.read.parquet(os.path.join(stages, "enriched", f"day={D3}")).count() == 0
+
+
+def test_stage_writers(spark, scratch_dir):
+    from jobtide.plans.daily import write_curated, write_quarantine
+    from jobtide.sources.stages import read_table
+    from tests.conftest import tables_dir
+
+    enriched = read_table(spark, tables_dir("odd"), "enriched_offers")
+    counts = write_quarantine(enriched, os.path.join(scratch_dir, "ok"), os.path.join(scratch_dir, "bad"))
+    keys = enriched.select("offer_id", "scrap_date").distinct().count()
+    assert sum(counts.values()) == keys
+    accepted = spark.read.parquet(os.path.join(scratch_dir, "ok"))
+    assert accepted.count() == counts["ok"] == accepted.select("offer_id", "scrap_date").distinct().count()
+    write_curated(enriched, os.path.join(scratch_dir, "curated"))
+    days = spark.read.parquet(os.path.join(scratch_dir, "curated"))
+    assert days.count() == enriched.count()
+    assert days.where(F.col("day") != F.col("scrap_date")).count() == 0
+    before = sorted(tuple(r) for r in days.where(F.col("scrap_date") != D3).select("offer_id", "scrap_date").collect())
+    write_curated(enriched.where(F.col("scrap_date") == D3), os.path.join(scratch_dir, "curated"))
+    again = spark.read.parquet(os.path.join(scratch_dir, "curated"))
+    assert again.count() == enriched.count()
+    after = sorted(tuple(r) for r in again.where(F.col("scrap_date") != D3).select("offer_id", "scrap_date").collect())
+    assert after == before

@@ -2,9 +2,9 @@
 
 Spark's ``percentile`` keeps every distinct value of a group in one in-memory
 map, and a window without ``partitionBy`` sorts the whole input in one task.
-These helpers avoid both: quantiles pre-aggregate to distinct
-``(group, value)`` counts and then walk a spillable sorted window; global
-ranks use a range-partitioned sort plus per-partition offsets.
+These helpers avoid both: quantiles and global ranks sort by range (so a hot
+group spreads over many tasks), fix the partitions with a reliable
+checkpoint, and add per-partition offsets.
 """
 
 from __future__ import annotations
@@ -20,26 +20,55 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
 
     The q-quantile is the sorted values' element at position (n - 1) * q,
     interpolated linearly between neighbours. NULL values are ignored.
+
+    Equal values are first counted together (map-side). The distinct
+    ``(group, value)`` counts are then range-partitioned and sorted, so one
+    hot group spreads over many tasks, and materialised with a reliable
+    checkpoint so partition boundaries are fixed. Each group's running count
+    is its count inside the partition plus the counts of the same group in
+    earlier partitions; only rows holding a wanted position reach the final
+    per-group aggregation.
     """
+    checkpoint_dir(df.sparkSession)
     vals = df.where(F.col(value_col).isNotNull())
     counts = vals.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
+    ordered = counts.orderBy(*group_cols, value_col).withColumn("_pid", F.spark_partition_id()) \
+        .checkpoint(eager=True)
+    # Rows of one group inside one range partition: bounded by the partition size.
+    local = Window.partitionBy("_pid", *group_cols).orderBy(value_col) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    chunks = ordered.groupBy("_pid", *group_cols).agg(F.sum("_c").alias("_chunk"))
+    # One row per (partition, group) chunk: prefix sums of a group's earlier chunks.
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group_cols)
-    ranked = (
-        counts.withColumn("_hi", F.sum("_c").over(ordered))
-        .withColumn("_n", F.sum("_c").over(whole))
-        .withColumn("_lo", F.col("_hi") - F.col("_c"))
+    offsets = chunks.select(
+        "_pid", *group_cols,
+        F.coalesce(F.sum("_chunk").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_chunk").over(whole).alias("_n"),
     )
-    aggs = [F.max("_n").alias(count_name)]
+    placed = ordered.withColumn("_local", F.sum("_c").over(local)).join(offsets, ["_pid", *group_cols])
+    placed = placed.withColumn("_hi", F.col("_offset") + F.col("_local")) \
+        .withColumn("_lo", F.col("_hi") - F.col("_c"))
+    targets = []
     for name, q in probs.items():
         pos = (F.col("_n") - 1) * F.lit(q)
-        lo_i, hi_i = F.floor(pos), F.ceil(pos)
+        targets.append((name, F.floor(pos), F.ceil(pos), pos - F.floor(pos)))
+
+    def holds(i):
+        return (F.col("_lo") <= i) & (i < F.col("_hi"))
+
+    wanted = None
+    for _, lo_i, hi_i, _ in targets:
+        cond = holds(lo_i) | holds(hi_i)
+        wanted = cond if wanted is None else wanted | cond
+    aggs = [F.max("_n").alias(count_name)]
+    for name, lo_i, hi_i, frac in targets:
         aggs += [
-            F.max(F.when((F.col("_lo") <= lo_i) & (lo_i < F.col("_hi")), F.col(value_col))).alias(f"_{name}_lo"),
-            F.max(F.when((F.col("_lo") <= hi_i) & (hi_i < F.col("_hi")), F.col(value_col))).alias(f"_{name}_hi"),
-            F.max(pos - lo_i).alias(f"_{name}_f"),
+            F.max(F.when(holds(lo_i), F.col(value_col))).alias(f"_{name}_lo"),
+            F.max(F.when(holds(hi_i), F.col(value_col))).alias(f"_{name}_hi"),
+            F.max(frac).alias(f"_{name}_f"),
         ]
-    out = ranked.groupBy(*group_cols).agg(*aggs)
+    out = placed.where(wanted).groupBy(*group_cols).agg(*aggs)
     return out.select(
         *group_cols,
         F.col(count_name),

@@ -36,3 +36,36 @@ def test_offers_per_company_top_k(spark):
     top = jobs.offers_per_company(spark, tables, k=5).collect()
     assert [r["rank"] for r in top] == [1, 2, 3, 4, 5]
     assert all(full[r["company_name"]] == r["rank"] for r in top)
+
+
+def test_exact_quantiles_with_a_hot_group(spark):
+    """A group holding most rows spans several range partitions and stays exact."""
+    import random
+
+    from jobtide.operators.ranking import exact_quantiles
+
+    rnd = random.Random(5)
+    rows = [("hot", float(rnd.randint(1, 5000))) for _ in range(6000)]
+    rows += [(f"g{i % 37}", float(rnd.randint(1, 300))) for i in range(900)] + [("one", 7.0), ("nul", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(16)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        result = exact_quantiles(df, ["g"], "v", {"p10": 0.1, "p50": 0.5, "p99": 0.99})
+        got = {r["g"]: r for r in result.collect()}
+    finally:
+        spark.conf.set(key, old)
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert set(got) == set(groups)
+    for g, vals in groups.items():
+        vals.sort()
+        for name, q in (("p10", 0.1), ("p50", 0.5), ("p99", 0.99)):
+            pos = (len(vals) - 1) * q
+            lo, hi = int(pos // 1), int(-(-pos // 1))
+            want = vals[lo] + (vals[hi] - vals[lo]) * (pos - lo)
+            assert abs(got[g][name] - want) < 1e-9, (g, name)
+        assert got[g]["n"] == len(vals)

@@ -346,3 +346,7 @@ def deadline_changes(spark: SparkSession, tables: str) -> DataFrame:
 
 def company_salary_bands(spark: SparkSession, tables: str) -> DataFrame:
     return rep.company_salary_bands(_history(spark, tables))
+
+
+def harvest_dedup_loss(spark: SparkSession, tables: str) -> DataFrame:
+    return harvest.harvest_dedup_loss(read_table(spark, tables, "listing_pages"))

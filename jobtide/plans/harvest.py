@@ -87,3 +87,26 @@ def listing_page_health(listing_pages: DataFrame, base_url: str = BOARD_BASE_URL
         F.count(F.when(F.col("page_no") > F.col("end_page"), 1)).alias("n_after_end"),
         F.sum(F.when(F.col("kept"), F.col("n_complete")).otherwise(0)).cast("long").alias("n_kept_cards"),
     )
+
+
+def harvest_dedup_loss(listing_pages: DataFrame, base_url: str = BOARD_BASE_URL,
+                       max_pages: int | None = MAX_PAGES) -> DataFrame:
+    """Per crawl day: complete cards on kept pages and what deduplication removed from them.
+
+    ``dropped_same_url`` counts cards repeating a URL already kept that day;
+    ``dropped_same_offer`` counts URLs whose offer id is already kept under
+    another URL (what new-offer selection later merges).
+    """
+    from jobtide.functions.text import offer_id
+
+    cards = kept_cards(crawl_pages(listing_pages, base_url, max_pages))
+    per_day = cards.groupBy("scrap_date").agg(
+        F.count(F.lit(1)).alias("n_cards"),
+        F.countDistinct("url").alias("n_urls"),
+        F.countDistinct(offer_id(F.col("url"))).alias("n_offers"),
+    )
+    return per_day.select(
+        "scrap_date", "n_cards", "n_urls", "n_offers",
+        (F.col("n_cards") - F.col("n_urls")).alias("dropped_same_url"),
+        (F.col("n_urls") - F.col("n_offers")).alias("dropped_same_offer"),
+    )

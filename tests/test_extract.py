@@ -184,3 +184,33 @@ def test_detail_extraction_job_matches_rows(spark):
     assert len(rows) == 1
     assert tuple(rows[0][c] for c in PAGE_FIELDS) == offer_fields(DETAIL)
     assert rows[0]["fetch_id"] == 1 and rows[0]["url"] == "u1"
+
+
+def test_page_fields_with_caller_selectors(spark):
+    html = ("<html><head><title> T </title></head><body><nav><ul><li>A</li><li> </li><li>B <b>c</b></li></ul></nav>"
+            "<article><h1>First</h1><h1>Second</h1></article><div class='x'><h1>Other</h1></div>"
+            "<script>var s='<nav><li>no</li></nav>';</script></body></html>")
+    pages = spark.createDataFrame([(1, "https://e.example/p", html), (2, None, None)],
+                                  "page_id long, url string, html string")
+    rows = extract.page_fields(pages, {
+        "heading": ("article h1", "first"),
+        "nav": ("nav li", "all"),
+        "missing": ("section h2", "first"),
+        "boxes": ("div[class=x] h1", "all"),
+    }).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r["heading"], r["nav"], r["missing"], r["boxes"]) == ("First", ["A", "B c"], None, ["Other"])
+
+
+def test_harvest_dedup_loss_counts(spark):
+    from jobtide.plans.harvest import harvest_dedup_loss
+
+    pages = _pages_df(spark, [
+        (1, _card(1) + _card(2)),
+        (2, _card(2) + '<div data-test="default-offer"><a data-test="link-offer-title" '
+                       'href="/j,oferta,1?s=x">Job</a></div>'),
+        (3, "<p>end</p>"),
+    ])
+    r = harvest_dedup_loss(pages).collect()[0]
+    assert (r["n_cards"], r["n_urls"], r["n_offers"], r["dropped_same_url"], r["dropped_same_offer"]) == (4, 3, 2, 1, 1)

@@ -12,4 +12,12 @@ history of offers and answers labour-market questions over it:
 Every function builds a DataFrame plan; nothing is collected to the driver.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package that run inside tasks (page parsing, grouped pandas
+# steps) travel with their closures, so executors need no installed copy.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -2,7 +2,7 @@
 
 Pages of one crawl may arrive in any order and across micro-batches. Each
 micro-batch parses its pages once and stores them (cards, not HTML) under
-``work_dir``; a crawl is complete when its end page (fetched, no complete
+``work_dir``, partitioned by day so later batches read only open days; a crawl is complete when its end page (fetched, no complete
 card) and every page before it have arrived, and a day is ready when all its
 crawls are complete or a later day has arrived. Ready days are harvested from
 the stored pages and written as raw day snapshots with dynamic overwrite, so
@@ -31,26 +31,30 @@ def start_listing_harvest(spark: SparkSession, landing_dir: str, raw_dir: str, w
     work = work_dir.rstrip("/")
 
     def harvest_batch(batch: DataFrame, epoch_id: int) -> None:
-        listing_page_cards(batch, base_url).write.mode("overwrite").parquet(f"{work}/pages/batch={epoch_id}")
-        stored = spark.read.parquet(f"{work}/pages").drop("batch")
+        parsed = listing_page_cards(batch, base_url)
+        parsed.write.mode("overwrite").partitionBy("scrap_date").parquet(f"{work}/pages/batch={epoch_id}")
+        batch.select("scrap_date").distinct().write.mode("overwrite").parquet(f"{work}/days/batch={epoch_id}")
+        seen = spark.read.parquet(f"{work}/days").select("scrap_date").distinct()
+        last_day = seen.agg(F.max("scrap_date")).first()[0]
+        touched = batch.select("scrap_date").distinct()
+        open_days = seen.join(_done_days(spark, work), "scrap_date", "left_anti").union(touched).distinct()
+        # Days still open or touched now: a handful of dates.
+        open_list = [r[0] for r in open_days.collect()]
+        if not open_list:
+            return
+        stored = spark.read.option("basePath", f"{work}/pages").parquet(f"{work}/pages") \
+            .where(F.col("scrap_date").isin(*[F.lit(d) for d in open_list])).drop("batch")
         crawled = mark_crawl_ends(stored, max_pages)
-        last_day = stored.agg(F.max("scrap_date")).first()[0]
         crawls = crawled.groupBy("scrap_date", "listing_url").agg(
             F.min("end_page").alias("end_page"),
             F.count_distinct(F.when(F.col("page_no") < F.col("end_page"), F.col("page_no"))).alias("before"))
         complete = F.col("end_page").isNotNull() & (F.col("before") == F.col("end_page") - 1)
         days = crawls.groupBy("scrap_date").agg(F.min(complete.cast("int")).alias("all_complete"))
         ready = days.where((F.col("all_complete") == 1) | (F.col("scrap_date") < F.lit(last_day)))
-        touched = batch.select("scrap_date").distinct()
-        done = _done_days(spark, work)
-        todo = ready.join(done, "scrap_date", "left_anti").select("scrap_date") \
-            .union(ready.join(touched, "scrap_date", "left_semi").select("scrap_date")).distinct()
-        # The days that became ready in this batch: a handful of dates.
-        todo_days = [r[0] for r in todo.collect()]
+        todo_days = [r[0] for r in ready.select("scrap_date").collect()]
         if not todo_days:
             return
-        day_set = [F.lit(d) for d in todo_days]
-        raw = harvest_crawled(crawled.where(F.col("scrap_date").isin(*day_set)))
+        raw = harvest_crawled(crawled.where(F.col("scrap_date").isin(*[F.lit(d) for d in todo_days])))
         write_stage(raw, raw_dir)
         spark.createDataFrame([(d,) for d in todo_days], "scrap_date date") \
             .write.mode("overwrite").parquet(f"{work}/done/batch={epoch_id}")

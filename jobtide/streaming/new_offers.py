@@ -86,7 +86,10 @@ def start_new_offers(spark: SparkSession, raw_dir: str, history: DataFrame, sink
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     raw = reader.parquet(raw_dir)
     keyed = raw.withColumn("offer_id", offer_id(F.col("url"))).where(F.col("offer_id").isNotNull())
-    joined = keyed.join(history_load_days(history), "offer_id", "left")
+    # The static side is aggregated once per run and stored, not re-aggregated every micro-batch.
+    load_days_dir = f"{checkpoint.rstrip('/')}_history_load_days"
+    history_load_days(history).write.mode("overwrite").parquet(load_days_dir)
+    joined = keyed.join(spark.read.parquet(load_days_dir), "offer_id", "left")
     lo = F.date_sub(F.col("scrap_date"), lookback)
     seen = F.coalesce(F.exists(F.col("load_days"), lambda d: (d >= lo) & (d < F.col("scrap_date"))), F.lit(False))
     events = joined.select(

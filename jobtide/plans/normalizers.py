@@ -219,3 +219,61 @@ SELECT regexp_extract(url, ',oferta,(\\d+)', 1) AS offer_id, job_title,
   {_S['rank']}::INTEGER AS position_rank, {_S['city']} AS location_city, {_S['region']} AS location_region,
   {_S['spec']} AS specialization_general, scrap_date
 FROM enriched_offers"""
+
+
+def _strict_sql_snippets():
+    from jobtide.functions import vocab
+
+    L = vocab.LETTERS
+    clean = ("trim(regexp_replace(replace(replace(regexp_replace(lower(location), "
+             "'siedziba firmy:|company location:', '', 'g'), '(', ','), ')', ''), '\\s+', ' ', 'g'), ' ')")
+    cities = "(" + "|".join(c.replace(" ", "\\s+") for c in vocab.CITIES) + ")"
+    whole = f"(?:^|[^{L}]){cities}(?:[^{L}]|$)"
+    listed = f"regexp_extract({clean}, '{whole}', 1)"
+
+    def title(expr):
+        return f"array_to_string(list_transform(string_split({expr}, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ')"
+
+    regions = _in_sql(vocab.POLISH_REGIONS + vocab.ENGLISH_REGION_NAMES)
+    segments = f"list_transform(string_split({clean}, ','), lambda x: trim(x, ' '))"
+    usable = f"list_filter({segments}, lambda x: regexp_matches(x, '[{L}]') AND x NOT IN ({regions}))"
+    city = (f"(CASE WHEN location IS NULL THEN NULL WHEN {listed} <> '' THEN {title(listed)} "
+            f"WHEN len({usable}) > 0 THEN {title(usable + '[-1]')} END)")
+    last = f"trim(({segments})[-1], ' ')"
+    translated = f"coalesce({_map_sql(last, vocab.REGION_TRANSLATIONS)}, {last})"
+    region = (f"(CASE WHEN {translated} IN ({_in_sql(vocab.POLISH_REGIONS)}) THEN {translated} END)")
+    return city, region
+
+
+def _curate_strict_sql() -> str:
+    from jobtide.functions import vocab
+
+    city, region = _strict_sql_snippets()
+    level = _rules_sql("position_level", vocab.POSITION_LEVEL_RULES_STRICT)
+    vu_low = "lower(valid_until_raw)"
+    deadline = r"\(\s*(?:do|to)\s*(\d{1,2})\s*([" + vocab.LETTERS + r"]{3,})\s*\)"
+    vu_mon = _map_sql(f"regexp_extract({vu_low}, '{deadline}', 2)", vocab.DEADLINE_MONTHS)
+    da_low = "lower(date_added_raw)"
+    da_all = (f"regexp_matches({da_low}, '\\d{{1,2}}') AND regexp_matches({da_low}, '\\d{{4}}') AND "
+              + _map_sql(f"regexp_extract({da_low}, '\\d{{1,2}}\\s+([{vocab.DATE_ADDED_LETTERS}]+)', 1)",
+                         vocab.POSTING_MONTHS) + " IS NOT NULL")
+    avg = f"({_S['lo']} + {_S['hi']}) / 2"
+    return f"""
+SELECT regexp_extract(url, ',oferta,(\\d+)', 1) AS offer_id, job_title,
+  trim(regexp_replace(company_name, ' O firmie| About the company', '', 'g'), ' ') AS company_name,
+  {_S['contract']} AS contract_type, {_S['schedule']} AS work_schedule, {level} AS position_level,
+  {_S['mode']} AS work_mode, responsibilities_list, requirements_mandatory, requirements_optional,
+  technologies_required, technologies_optional, url,
+  CASE WHEN {vu_mon} IS NOT NULL THEN {_S['valid_until']} END AS valid_until,
+  CASE WHEN {da_all} THEN {_S['date_added']} END AS date_added,
+  {_S['lo']} AS salary_min, {_S['hi']} AS salary_max, {avg} AS salary_avg,
+  CASE WHEN {_S['lo']} IS NULL THEN 'none' WHEN {_S['lo']} = {_S['hi']} THEN 'single' ELSE 'range' END AS salary_type,
+  {_S['period']} AS salary_period,
+  CASE {_S['period']} WHEN 'hour' THEN {avg} * 160 WHEN 'year' THEN {avg} / 12 WHEN 'month' THEN {avg} END
+    AS salary_equiv_monthly,
+  {_map_sql(level, vocab.POSITION_RANKS)}::INTEGER AS position_rank, {city} AS location_city,
+  {region} AS location_region, {_S['spec']} AS specialization_general, scrap_date
+FROM enriched_offers"""
+
+
+CURATE_OFFERS_STRICT_SQL = _curate_strict_sql()

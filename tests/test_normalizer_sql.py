@@ -11,7 +11,7 @@ from tests.oracle import assert_same
 
 NAMES = ["parse_salaries", "parse_valid_until", "parse_date_added", "classify_work_terms",
          "classify_contract_type", "classify_position_level", "extract_city", "extract_region",
-         "classify_specializations", "curate_offers"]
+         "classify_specializations", "curate_offers", "curate_offers_strict"]
 
 
 @pytest.mark.parametrize("name", NAMES)

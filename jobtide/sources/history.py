@@ -58,7 +58,7 @@ def create_history(spark: SparkSession, name: str, location: str | None = None)
 
 
 def load_days(spark: SparkSession, batch: DataFrame, name: str, location: str | None = None,
-              days: list | None = None) -> dict:
+              days: list | None = None, summarize: bool = True) -> dict:
     """Load curated rows into the history table, replacing exactly the days they carry.
 
     ``days`` lists the days being loaded; rows stamped with any other day are
@@ -66,7 +66,8 @@ def load_days(spark: SparkSession, batch: DataFrame, name: str, location: str |
     table is created partitioned by ``scrap_date`` (at ``location`` when
     given); an existing table partitioned otherwise raises
     :class:`NotPartitionedError` before anything is written. Returns the
-    table's row count and last modification time after the load.
+    table's row count and last modification time after the load (a footer and
+    file-listing scan), or an empty dict when ``summarize`` is off.
     """
     create_history(spark, name, location)
     if not is_partitioned_by_scrap_date(spark, name):
@@ -86,7 +87,7 @@ def load_days(spark: SparkSession, batch: DataFrame, name: str, location: str |
     )
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
-    return summary_row(spark, name)
+    return summary_row(spark, name) if summarize else {}
 
 
 def load_summary(spark: SparkSession, name: str) -> DataFrame:

@@ -44,7 +44,7 @@ def ingest_arrivals(spark: SparkSession, landing_dir: str, history_table: str, c
         if curated_dir is not None:
             write_stage(curated, curated_dir)
             curated = spark.read.parquet(curated_dir).where(F.col("day").isin(*[F.lit(d) for d in days])).drop("day")
-        hist.load_days(spark, curated, history_table, history_location, days=days)
+        hist.load_days(spark, curated, history_table, history_location, days=days, summarize=False)
 
     query = (
         arrivals.select("scrap_date").writeStream.foreachBatch(load_batch)

@@ -97,7 +97,7 @@ def start_new_offers(spark: SparkSession, raw_dir: str, history: DataFrame, sink
         F.datediff(F.col("scrap_date"), F.lit(EPOCH)).cast("long").alias("day"),
         seen.alias("seen_in_history"),
         F.col("scrap_date").cast("timestamp").alias("event_time"),
-    ).withWatermark("event_time", "1 day")
+    ).withWatermark("event_time", "2 days")
     emitted = events.groupBy("offer_id").applyInPandasWithState(
         _emit(lookback), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     query = (

@@ -94,19 +94,6 @@ def quarantine_reasons(enriched: DataFrame) -> DataFrame:
     return keyed.select("offer_id", "scrap_date", "n_copies", reason.alias("reason"))
 
 
-def split_quarantine(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted, quarantined): accepted rows one copy each; quarantined keys with reason."""
-    reasons = quarantine_reasons(enriched)
-    one_copy = enriched.dropDuplicates(["offer_id", "scrap_date"])
-    accepted = one_copy.join(
-        reasons.where(F.col("reason") == "ok").select("offer_id", "scrap_date"),
-        ["offer_id", "scrap_date"],
-        "left_semi",
-    )
-    quarantined = reasons.where(F.col("reason") != "ok")
-    return accepted, quarantined
-
-
 QUARANTINE_BAD_OFFERS_SQL = """
 SELECT offer_id, scrap_date, count(*) AS n_copies,
   CASE WHEN any_value(nullif(regexp_extract(url, ',oferta,(\\d+)', 1), '')) IS NULL

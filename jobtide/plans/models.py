@@ -22,8 +22,6 @@ from jobtide.operators.ranking import exact_quantiles
 CUT_DATE = dt.date(2025, 9, 1)
 CATEGORICAL = ["position_level", "contract_type", "work_mode", "work_schedule", "location_city",
                "location_region", "specialization_general"]
-SALARY_COLUMNS = ["salary_min", "salary_max", "salary_avg", "salary_type", "salary_period",
-                  "salary_equiv_monthly"]
 
 
 def _text(*cols: str) -> F.Column:

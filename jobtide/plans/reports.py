@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtide.functions.text import normalise_phrase
 from jobtide.functions.vocab import POSITION_RANKS
 from jobtide.operators.current import current_offers, loads
 from jobtide.operators.ranking import exact_quantiles, global_row_number
@@ -473,10 +474,7 @@ SELECT location_city, rank, company_name, n_offers FROM r WHERE rank <= 3"""
 
 def common_requirements(history: DataFrame) -> DataFrame:
     cur = current_offers(history, ["requirements_mandatory"])
-    norm = F.transform(
-        F.col("requirements_mandatory"),
-        lambda x: F.regexp_replace(F.regexp_replace(F.lower(x), r"(?U)\s+", " "), r"^ | $", ""),
-    )
+    norm = F.transform(F.col("requirements_mandatory"), normalise_phrase)
     phrases = F.array_distinct(F.filter(norm, lambda x: x.isNotNull() & (x != "")))
     return cur.select(F.explode(phrases).alias("requirement")).groupBy("requirement") \
         .agg(F.count(F.lit(1)).alias("n_offers"))
@@ -498,10 +496,8 @@ def repeated_postings(history: DataFrame) -> DataFrame:
     cur = current_offers(history, ["company_name", "job_title", "location_city"])
     ok = cur.where(F.col("company_name").isNotNull() & F.col("job_title").isNotNull())
 
-    def key(c):
-        return F.regexp_replace(F.regexp_replace(F.lower(F.col(c)), r"(?U)\s+", " "), r"^ | $", "")
-
-    keyed = ok.select(key("company_name").alias("company_key"), key("job_title").alias("title_key"),
+    keyed = ok.select(normalise_phrase(F.col("company_name")).alias("company_key"),
+                      normalise_phrase(F.col("job_title")).alias("title_key"),
                       "location_city", "offer_id")
     grp = keyed.groupBy("company_key", "title_key", "location_city").agg(
         F.count(F.lit(1)).alias("n_ids"), F.array_sort(F.collect_list("offer_id")).alias("offer_ids"))

@@ -214,3 +214,20 @@ def test_harvest_dedup_loss_counts(spark):
     ])
     r = harvest_dedup_loss(pages).collect()[0]
     assert (r["n_cards"], r["n_urls"], r["n_offers"], r["dropped_same_url"], r["dropped_same_offer"]) == (4, 3, 2, 1, 1)
+
+
+def test_selection_does_not_depend_on_partitioning(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    raw = spark.read.parquet(os.path.join(tables, "raw_listings.parquet"))
+    history = spark.read.parquet(os.path.join(tables, "offer_history.parquet"))
+    day = raw.agg(F.max("scrap_date")).first()[0]
+    base = sorted(tuple(r) for r in select_new_offers(raw, history, day, cap=5).collect())
+    for n in (1, 3, 11):
+        shuffled = raw.repartition(n, F.rand(seed=n))
+        again = sorted(tuple(r) for r in select_new_offers(shuffled, history, day, cap=5).collect())
+        assert again == base
+    assert len(base) == 5

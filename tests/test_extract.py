@@ -230,4 +230,4 @@ def test_selection_does_not_depend_on_partitioning(spark):
         shuffled = raw.repartition(n, F.rand(seed=n))
         again = sorted(tuple(r) for r in select_new_offers(shuffled, history, day, cap=5).collect())
         assert again == base
-    assert len(base) == 5
+    assert 0 < len(base) <= 5

@@ -2,13 +2,17 @@
 
 The folder holds one Parquet table per name (``<dir>/<name>.parquet``):
 ``listing_pages``, ``detail_pages``, ``raw_listings``, ``enriched_offers`` and
-``offer_history``, plus ``pages`` for generic web pages. Every job returns a
-lazy DataFrame; nothing runs until the caller writes or collects it.
+``offer_history``, plus ``pages`` for generic web pages. Jobs return
+DataFrames. Most are lazy; those that need materialised intermediate results
+(funnel counts, model fitting, checkpointed sorts for exact quantiles and
+ranks) run those steps when called, writing only to the shared checkpoint
+folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobtide.operators import current as cur_ops
 from jobtide.operators import extract, selection
@@ -289,8 +293,6 @@ def run_counts(spark: SparkSession, tables: str, run_date: str = "2025-10-22") -
 def load_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Row count, partition count and last file modification time of the stored history."""
     t = _history(spark, tables)
-    from pyspark.sql import functions as F
-
     return t.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("scrap_date").alias("n_partitions"),

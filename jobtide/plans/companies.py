@@ -40,3 +40,24 @@ def company_alias_clusters(enriched: DataFrame) -> DataFrame:
     return out.select("company_name", "cluster_id", "cluster_size",
                       F.coalesce(F.col("n_offers"), F.lit(0)).cast("long").alias("n_offers"))
 
+
+
+# Unicode white space, as Java's (?U)\s matches it, written for DuckDB's regular expressions.
+_WHITE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+COMPANY_ALIAS_CLUSTERS_SQL = f"""
+WITH RECURSIVE rws AS (SELECT DISTINCT company_name, offer_id FROM enriched_offers WHERE company_name IS NOT NULL),
+names AS (SELECT DISTINCT company_name FROM rws),
+keys AS (SELECT company_name,
+                trim(regexp_replace(lower(replace(regexp_replace(company_name, ' O firmie| About the company', '', 'g'),
+                     chr(160), ' ')), '{_WHITE}', ' ', 'g'), ' ') AS k FROM names),
+edges AS (SELECT a.company_name AS src, b.company_name AS dst FROM rws a JOIN rws b ON a.offer_id = b.offer_id
+          UNION SELECT a.company_name, b.company_name FROM keys a JOIN keys b ON a.k = b.k),
+reach(src, dst) AS (SELECT src, dst FROM edges
+                    UNION SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src),
+cl AS (SELECT src AS company_name, min(dst) AS cluster_id FROM reach GROUP BY 1),
+sizes AS (SELECT cluster_id, count(*) AS cluster_size FROM cl GROUP BY 1),
+offers AS (SELECT cl.cluster_id, count(DISTINCT rws.offer_id) AS n_offers FROM cl JOIN rws USING (company_name)
+           GROUP BY 1)
+SELECT cl.company_name, cl.cluster_id, sizes.cluster_size, coalesce(offers.n_offers, 0) AS n_offers
+FROM cl JOIN sizes USING (cluster_id) LEFT JOIN offers USING (cluster_id)"""

@@ -120,3 +120,12 @@ def test_approx_bounds(spark, scale):
             assert t not in got
     for t, v in got.items():
         assert abs(v - counts[t]) <= 0.005 * n
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_company_alias_clusters_match_sql(spark, scale):
+    from jobtide.plans.companies import COMPANY_ALIAS_CLUSTERS_SQL
+    from tests.oracle import assert_same
+
+    tables = tables_dir(scale)
+    assert_same(jobs.company_alias_clusters(spark, tables), tables, COMPANY_ALIAS_CLUSTERS_SQL)

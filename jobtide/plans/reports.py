@@ -3,7 +3,10 @@
 Most reports read *current offers*: the latest history row of each offer, so
 an offer loaded again after the lookback counts once. Each report passes the
 columns it needs to :func:`current_offers`, so the scan reads only those
-columns and the one shuffle keyed by ``offer_id`` carries only them.
+columns and the one shuffle keyed by ``offer_id`` carries only them. A
+dashboard running many reports can instead pass ``current=`` a table written
+once by :func:`materialize_current_offers`; the reports then read its columns
+and skip that shuffle.
 
 Each report has a DuckDB statement (``*_SQL``) beside it that states the same
 result over the ``offer_history`` view; the tests compare both.
@@ -43,10 +46,17 @@ def _total(df: DataFrame) -> Column:
     return df.select(F.count(F.lit(1))).scalar()
 
 
+def _current(history: DataFrame, columns: list[str], current: DataFrame | None) -> DataFrame:
+    """Current offers with ``columns``: from a materialised table when given, else computed."""
+    if current is not None:
+        return current.select("offer_id", "scrap_date", *[c for c in columns if c not in ("offer_id", "scrap_date")])
+    return current_offers(history, columns)
+
+
 # ---------------------------------------------------------------- counts
 
-def offers_by_region(history: DataFrame) -> DataFrame:
-    cur = current_offers(history, ["location_region"])
+def offers_by_region(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    cur = _current(history, ["location_region"], current)
     region = F.when(F.col("location_region").isNull() | (F.col("location_region") == ""), "unknown") \
         .otherwise(F.col("location_region"))
     return cur.groupBy(region.alias("location_region")).agg(F.count(F.lit(1)).alias("n_offers"))
@@ -58,8 +68,8 @@ SELECT CASE WHEN location_region IS NULL OR location_region = '' THEN 'unknown'
 FROM cur GROUP BY 1"""
 
 
-def offers_by_city(history: DataFrame) -> DataFrame:
-    cur = current_offers(history, ["location_city"])
+def offers_by_city(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    cur = _current(history, ["location_city"], current)
     city = F.when(F.col("location_city").isNull() | (F.col("location_city") == ""), "unknown") \
         .otherwise(F.col("location_city"))
     counts = cur.groupBy(city.alias("location_city")).agg(F.count(F.lit(1)).alias("n_offers"))
@@ -73,8 +83,8 @@ SELECT CASE WHEN location_city IS NULL OR location_city = '' THEN 'unknown' ELSE
 FROM cur GROUP BY 1"""
 
 
-def technology_demand(history: DataFrame) -> DataFrame:
-    cur = current_offers(history, ["technologies_required", "technologies_optional"])
+def technology_demand(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    cur = _current(history, ["technologies_required", "technologies_optional"], current)
     req = cur.select(F.explode(tech_set(F.col("technologies_required"))).alias("technology"),
                      F.lit(1).alias("r"), F.lit(0).alias("o"))
     opt = cur.select(F.explode(tech_set(F.col("technologies_optional"))).alias("technology"),
@@ -90,8 +100,8 @@ u AS (SELECT technology, 1 AS r, 0 AS o FROM r UNION ALL SELECT technology, 0, 1
 SELECT technology, sum(r)::BIGINT AS n_required, sum(o)::BIGINT AS n_optional FROM u GROUP BY 1"""
 
 
-def avg_salary_by_city_technology(history: DataFrame) -> DataFrame:
-    cur = current_offers(history, ["technologies_required", "salary_equiv_monthly", "location_city"])
+def avg_salary_by_city_technology(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    cur = _current(history, ["technologies_required", "salary_equiv_monthly", "location_city"], current)
     paid = cur.where(
         F.col("salary_equiv_monthly").isNotNull()
         & F.col("location_city").isNotNull() & (F.col("location_city") != "")
@@ -110,13 +120,13 @@ SELECT location_city, technology, count(*) AS n_offers, avg(salary_equiv_monthly
 FROM t GROUP BY 1, 2"""
 
 
-def offers_per_company(history: DataFrame, k: int | None = None) -> DataFrame:
+def offers_per_company(history: DataFrame, k: int | None = None, current: DataFrame | None = None) -> DataFrame:
     """Current offers per company, ranked by count then name; ``k`` keeps the top k.
 
     With ``k`` the ranking is a top-k (bounded); without it every company is
     ranked by a distributed sort.
     """
-    cur = current_offers(history, ["company_name"])
+    cur = _current(history, ["company_name"], current)
     counts = cur.where(F.col("company_name").isNotNull()).groupBy("company_name") \
         .agg(F.count(F.lit(1)).alias("n_offers"))
     order = [F.col("n_offers").desc(), F.col("company_name").asc()]
@@ -133,10 +143,10 @@ SELECT company_name, count(*) AS n_offers,
 FROM cur WHERE company_name IS NOT NULL GROUP BY 1"""
 
 
-def posting_trend(history: DataFrame, grain: str = "week") -> DataFrame:
+def posting_trend(history: DataFrame, grain: str = "week", current: DataFrame | None = None) -> DataFrame:
     if grain not in ("day", "week", "month"):
         raise ValueError("grain must be day, week or month")
-    cur = current_offers(history, ["date_added"])
+    cur = _current(history, ["date_added"], current)
     period = F.date_trunc(grain, F.col("date_added")).cast("date")
     return cur.where(F.col("date_added").isNotNull()).groupBy(period.alias("period")) \
         .agg(F.count(F.lit(1)).alias("n_offers"))
@@ -147,8 +157,8 @@ SELECT date_trunc('week', date_added)::DATE AS period, count(*) AS n_offers
 FROM cur WHERE date_added IS NOT NULL GROUP BY 1"""
 
 
-def salary_distribution(history: DataFrame, width: float = 2000.0) -> DataFrame:
-    cur = current_offers(history, ["salary_equiv_monthly"])
+def salary_distribution(history: DataFrame, width: float = 2000.0, current: DataFrame | None = None) -> DataFrame:
+    cur = _current(history, ["salary_equiv_monthly"], current)
     bucket = (F.floor(F.col("salary_equiv_monthly") / F.lit(float(width))) * F.lit(float(width))).cast("double")
     return cur.where(F.col("salary_equiv_monthly").isNotNull()).groupBy(bucket.alias("bucket_start")) \
         .agg(F.count(F.lit(1)).alias("n_offers"))
@@ -161,8 +171,8 @@ FROM cur WHERE salary_equiv_monthly IS NOT NULL GROUP BY 1"""
 
 # ---------------------------------------------------------------- salary statistics
 
-def _salary_stats(history: DataFrame, key: str) -> DataFrame:
-    cur = current_offers(history, [key, "salary_equiv_monthly"])
+def _salary_stats(history: DataFrame, key: str, current: DataFrame | None = None) -> DataFrame:
+    cur = _current(history, [key, "salary_equiv_monthly"], current)
     paid = cur.where(F.col("salary_equiv_monthly").isNotNull())
     return paid.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_offers"),
@@ -179,8 +189,8 @@ SELECT {key}, count(*) AS n_offers, avg(salary_equiv_monthly) AS avg_salary,
 FROM cur WHERE salary_equiv_monthly IS NOT NULL GROUP BY 1"""
 
 
-def salary_by_position_level(history: DataFrame) -> DataFrame:
-    stats = _salary_stats(history, "position_level")
+def salary_by_position_level(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    stats = _salary_stats(history, "position_level", current)
     rank = None
     for label, r in POSITION_RANKS.items():
         cond = F.col("position_level") == label
@@ -199,29 +209,29 @@ SELECT position_level,
 FROM cur WHERE salary_equiv_monthly IS NOT NULL GROUP BY 1"""
 
 
-def salary_by_contract_type(history: DataFrame) -> DataFrame:
-    return _salary_stats(history, "contract_type")
+def salary_by_contract_type(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    return _salary_stats(history, "contract_type", current)
 
 
 SALARY_BY_CONTRACT_TYPE_SQL = _salary_stats_sql("contract_type")
 
 
-def salary_by_specialization(history: DataFrame) -> DataFrame:
-    return _salary_stats(history, "specialization_general")
+def salary_by_specialization(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    return _salary_stats(history, "specialization_general", current)
 
 
 SALARY_BY_SPECIALIZATION_SQL = _salary_stats_sql("specialization_general")
 
 
-def salary_by_work_mode(history: DataFrame) -> DataFrame:
-    return _salary_stats(history, "work_mode")
+def salary_by_work_mode(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    return _salary_stats(history, "work_mode", current)
 
 
 SALARY_BY_WORK_MODE_SQL = _salary_stats_sql("work_mode")
 
 
-def salary_percentiles_by_city(history: DataFrame) -> DataFrame:
-    cur = current_offers(history, ["location_city", "salary_equiv_monthly"])
+def salary_percentiles_by_city(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    cur = _current(history, ["location_city", "salary_equiv_monthly"], current)
     paid = cur.where(F.col("salary_equiv_monthly").isNotNull()
                      & F.col("location_city").isNotNull() & (F.col("location_city") != ""))
     return exact_quantiles(paid, ["location_city"], "salary_equiv_monthly",
@@ -237,9 +247,9 @@ FROM cur WHERE salary_equiv_monthly IS NOT NULL AND location_city IS NOT NULL AN
 GROUP BY 1"""
 
 
-def salary_outliers(history: DataFrame) -> DataFrame:
+def salary_outliers(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Offers outside q1 - 1.5 IQR .. q3 + 1.5 IQR of their seniority level."""
-    cur = current_offers(history, ["position_level", "salary_equiv_monthly"])
+    cur = _current(history, ["position_level", "salary_equiv_monthly"], current)
     paid = cur.where(F.col("salary_equiv_monthly").isNotNull())
     q = exact_quantiles(paid, ["position_level"], "salary_equiv_monthly", {"q1": 0.25, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
@@ -264,8 +274,8 @@ FROM p JOIN f USING (position_level)
 WHERE p.salary_equiv_monthly < f.lower_fence OR p.salary_equiv_monthly > f.upper_fence"""
 
 
-def salary_range_width(history: DataFrame) -> DataFrame:
-    cur = current_offers(history, ["position_level", "salary_type", "salary_min", "salary_max"])
+def salary_range_width(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    cur = _current(history, ["position_level", "salary_type", "salary_min", "salary_max"], current)
     ok = cur.where((F.col("salary_type") == "range") & F.col("salary_min").isNotNull()
                    & F.col("salary_max").isNotNull() & (F.col("salary_min") > 0))
     ratio = (F.col("salary_max") - F.col("salary_min")) / F.col("salary_min")
@@ -281,13 +291,13 @@ FROM cur WHERE salary_type = 'range' AND salary_min IS NOT NULL AND salary_max I
 GROUP BY 1"""
 
 
-def technology_salary_premium(history: DataFrame) -> DataFrame:
+def technology_salary_premium(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Mean salary of offers requiring a technology against the other paid offers.
 
     The 'without' side is derived from totals (sum and count over all paid
     offers minus the 'with' side), so no offer is compared with every other.
     """
-    cur = current_offers(history, ["technologies_required", "salary_equiv_monthly"])
+    cur = _current(history, ["technologies_required", "salary_equiv_monthly"], current)
     paid = cur.where(F.col("salary_equiv_monthly").isNotNull())
     totals = paid.agg(F.count(F.lit(1)).alias("n"), F.sum("salary_equiv_monthly").alias("s"))
     per = paid.select("salary_equiv_monthly", F.explode(tech_set(F.col("technologies_required"))).alias("technology")) \
@@ -328,8 +338,8 @@ def _mix(cur: DataFrame, group: Column, group_name: str, item: Column, item_name
     return counts.withColumn("share", _share(F.col("n_offers"), total))
 
 
-def work_mode_share_by_region(history: DataFrame) -> DataFrame:
-    cur = current_offers(history, ["location_region", "work_mode"])
+def work_mode_share_by_region(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    cur = _current(history, ["location_region", "work_mode"], current)
     region = F.when(F.col("location_region").isNull() | (F.col("location_region") == ""), "unknown") \
         .otherwise(F.col("location_region"))
     return _mix(cur, region, "location_region", F.col("work_mode"), "work_mode")
@@ -342,8 +352,8 @@ SELECT location_region, work_mode, n_offers,
        n_offers::DOUBLE / sum(n_offers) OVER (PARTITION BY location_region) AS share FROM c"""
 
 
-def contract_mix_by_specialization(history: DataFrame) -> DataFrame:
-    cur = current_offers(history, ["specialization_general", "contract_type"])
+def contract_mix_by_specialization(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    cur = _current(history, ["specialization_general", "contract_type"], current)
     cur = cur.where(F.col("specialization_general").isNotNull())
     return _mix(cur, F.col("specialization_general"), "specialization_general",
                 F.col("contract_type"), "contract_type")
@@ -356,8 +366,8 @@ SELECT specialization_general, contract_type, n_offers,
        n_offers::DOUBLE / sum(n_offers) OVER (PARTITION BY specialization_general) AS share FROM c"""
 
 
-def salary_transparency_by_company(history: DataFrame) -> DataFrame:
-    cur = current_offers(history, ["company_name", "salary_type"])
+def salary_transparency_by_company(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    cur = _current(history, ["company_name", "salary_type"], current)
     counts = cur.where(F.col("company_name").isNotNull()).groupBy("company_name").agg(
         F.count(F.lit(1)).alias("n_offers"),
         F.count(F.when(F.col("salary_type") != "none", 1)).alias("n_with_salary"),
@@ -371,8 +381,8 @@ SELECT company_name, count(*) AS n_offers, count(*) FILTER (WHERE salary_type <>
 FROM cur WHERE company_name IS NOT NULL GROUP BY 1"""
 
 
-def city_region_pairs(history: DataFrame) -> DataFrame:
-    cur = current_offers(history, ["location_city", "location_region"])
+def city_region_pairs(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    cur = _current(history, ["location_city", "location_region"], current)
     pairs = cur.groupBy("location_city", "location_region").agg(F.count(F.lit(1)).alias("n_offers"))
     # Each pair row is one distinct region of its city, NULL included.
     per_city = F.count(F.lit(1)).over(Window.partitionBy("location_city"))
@@ -385,8 +395,8 @@ SELECT location_city, location_region, n_offers,
        count(*) OVER (PARTITION BY location_city) AS n_regions_for_city FROM p"""
 
 
-def offer_validity_days(history: DataFrame) -> DataFrame:
-    cur = current_offers(history, ["valid_until", "date_added"])
+def offer_validity_days(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    cur = _current(history, ["valid_until", "date_added"], current)
     days = F.datediff(F.col("valid_until"), F.col("date_added")).cast("int")
     return cur.where(F.col("valid_until").isNotNull() & F.col("date_added").isNotNull()) \
         .groupBy(days.alias("validity_days")).agg(F.count(F.lit(1)).alias("n_offers"))
@@ -399,13 +409,13 @@ FROM cur WHERE valid_until IS NOT NULL AND date_added IS NOT NULL GROUP BY 1"""
 
 # ---------------------------------------------------------------- technologies
 
-def technology_cooccurrence(history: DataFrame) -> DataFrame:
+def technology_cooccurrence(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Pairs of required technologies in the same current offer, with lift.
 
     Pairs are generated inside each offer's own (small, page-bounded) set of
     tags, never across offers, so the work grows with offers x tags per offer.
     """
-    cur = current_offers(history, ["technologies_required"])
+    cur = _current(history, ["technologies_required"], current)
     sets = cur.select(F.array_sort(tech_set(F.col("technologies_required"))).alias("s")) \
         .where(F.size("s") > 0)
     pairs = sets.select(F.explode(F.expr(
@@ -434,8 +444,8 @@ SELECT tech_a, tech_b, n_offers,
 FROM pr JOIN nt na ON na.t = pr.tech_a JOIN nt nb ON nb.t = pr.tech_b"""
 
 
-def top_technologies_per_specialization(history: DataFrame, k: int = 5) -> DataFrame:
-    cur = current_offers(history, ["specialization_general", "technologies_required"])
+def top_technologies_per_specialization(history: DataFrame, k: int = 5, current: DataFrame | None = None) -> DataFrame:
+    cur = _current(history, ["specialization_general", "technologies_required"], current)
     per = cur.where(F.col("specialization_general").isNotNull()).select(
         "specialization_general", F.explode(tech_set(F.col("technologies_required"))).alias("technology"))
     counts = per.groupBy("specialization_general", "technology").agg(F.count(F.lit(1)).alias("n_offers"))
@@ -453,8 +463,8 @@ r AS (SELECT *, (row_number() OVER (PARTITION BY specialization_general
 SELECT specialization_general, rank, technology, n_offers FROM r WHERE rank <= 5"""
 
 
-def top_companies_per_city(history: DataFrame, k: int = 3) -> DataFrame:
-    cur = current_offers(history, ["location_city", "company_name"])
+def top_companies_per_city(history: DataFrame, k: int = 3, current: DataFrame | None = None) -> DataFrame:
+    cur = _current(history, ["location_city", "company_name"], current)
     ok = cur.where(F.col("location_city").isNotNull() & (F.col("location_city") != "")
                    & F.col("company_name").isNotNull() & (F.col("company_name") != ""))
     counts = ok.groupBy("location_city", "company_name").agg(F.count(F.lit(1)).alias("n_offers"))
@@ -472,8 +482,8 @@ r AS (SELECT *, (row_number() OVER (PARTITION BY location_city ORDER BY n_offers
 SELECT location_city, rank, company_name, n_offers FROM r WHERE rank <= 3"""
 
 
-def common_requirements(history: DataFrame) -> DataFrame:
-    cur = current_offers(history, ["requirements_mandatory"])
+def common_requirements(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    cur = _current(history, ["requirements_mandatory"], current)
     norm = F.transform(F.col("requirements_mandatory"), normalise_phrase)
     phrases = F.array_distinct(F.filter(norm, lambda x: x.isNotNull() & (x != "")))
     return cur.select(F.explode(phrases).alias("requirement")).groupBy("requirement") \
@@ -487,13 +497,13 @@ r AS (SELECT DISTINCT offer_id,
 SELECT requirement, count(*) AS n_offers FROM r WHERE requirement IS NOT NULL AND requirement <> '' GROUP BY 1"""
 
 
-def repeated_postings(history: DataFrame) -> DataFrame:
+def repeated_postings(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Groups of different offer ids sharing company, title and city (case/spacing-insensitive).
 
     The id list of a group is the report's output, so it is gathered per
     group; NULL city is a grouping value of its own.
     """
-    cur = current_offers(history, ["company_name", "job_title", "location_city"])
+    cur = _current(history, ["company_name", "job_title", "location_city"], current)
     ok = cur.where(F.col("company_name").isNotNull() & F.col("job_title").isNotNull())
 
     keyed = ok.select(normalise_phrase(F.col("company_name")).alias("company_key"),
@@ -664,9 +674,9 @@ CURRENT_OFFERS_SQL = CURRENT_SQL + "SELECT * EXCLUDE (rn) FROM (SELECT *, 1 AS r
 
 # ---------------------------------------------------------------- further views
 
-def offers_by_contract_and_mode(history: DataFrame) -> DataFrame:
+def offers_by_contract_and_mode(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Contract types against work modes of current offers, with the share within each contract type."""
-    cur = current_offers(history, ["contract_type", "work_mode"])
+    cur = _current(history, ["contract_type", "work_mode"], current)
     return _mix(cur, F.col("contract_type"), "contract_type", F.col("work_mode"), "work_mode")
 
 
@@ -708,9 +718,9 @@ FROM p WHERE previous_scrap_date IS NOT NULL AND valid_until IS DISTINCT FROM pr
 MIN_PAID_OFFERS = 5
 
 
-def company_salary_bands(history: DataFrame, min_paid: int = MIN_PAID_OFFERS) -> DataFrame:
+def company_salary_bands(history: DataFrame, min_paid: int = MIN_PAID_OFFERS, current: DataFrame | None = None) -> DataFrame:
     """Exact quartiles of monthly salary per company with enough paid current offers."""
-    cur = current_offers(history, ["company_name", "salary_equiv_monthly"])
+    cur = _current(history, ["company_name", "salary_equiv_monthly"], current)
     named = cur.where(F.col("company_name").isNotNull())
     counts = named.groupBy("company_name").agg(
         F.count(F.lit(1)).alias("n_offers"), F.count("salary_equiv_monthly").alias("n_paid"))
@@ -727,3 +737,8 @@ SELECT company_name, count(*) AS n_offers, count(salary_equiv_monthly) AS n_paid
        quantile_cont(salary_equiv_monthly, 0.25) AS p25, quantile_cont(salary_equiv_monthly, 0.5) AS p50,
        quantile_cont(salary_equiv_monthly, 0.75) AS p75
 FROM cur WHERE company_name IS NOT NULL GROUP BY 1 HAVING count(salary_equiv_monthly) >= 5"""
+
+
+def materialize_current_offers(history: DataFrame, path: str) -> None:
+    """Write the current offers once (Snappy Parquet) for reports to share via ``current=``."""
+    current_offers(history).write.mode("overwrite").option("compression", "snappy").parquet(path)

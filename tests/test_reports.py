@@ -69,3 +69,24 @@ def test_exact_quantiles_with_a_hot_group(spark):
             want = vals[lo] + (vals[hi] - vals[lo]) * (pos - lo)
             assert abs(got[g][name] - want) < 1e-9, (g, name)
         assert got[g]["n"] == len(vals)
+
+
+def test_reports_from_a_materialised_current_table(spark, scratch_dir):
+    """Reports given the materialised current offers equal the reports computing them."""
+    import inspect
+    import os
+
+    from jobtide.sources.stages import read_table
+
+    history = read_table(spark, tables_dir("sf0.01"), "offer_history")
+    path = os.path.join(scratch_dir, "current")
+    rep.materialize_current_offers(history, path)
+    current = spark.read.parquet(path)
+    names = [n for n, f in inspect.getmembers(rep, inspect.isfunction)
+             if not n.startswith("_") and "current" in inspect.signature(f).parameters]
+    assert len(names) >= 25
+    for n in names:
+        fn = getattr(rep, n)
+        a = sorted(map(repr, fn(history).collect()))
+        b = sorted(map(repr, fn(history, current=current).collect()))
+        assert a == b, n

@@ -52,8 +52,9 @@ def extract_city(location: Column, strict: bool = False) -> Column:
         F.when(listed != "", F.initcap(listed))
         .when(~fallback.rlike(REGION_WORD_PATTERN), fallback)
     )
-    city = F.when(~city.rlike(CAPITALISED_REGION_PATTERN), city)
-    return F.when(~F.lower(city).rlike("(skie$|lia$)"), city)
+    # One condition over ``city`` and ``city`` as the value: the shared subexpression is computed once.
+    keep = ~city.rlike(CAPITALISED_REGION_PATTERN) & ~F.lower(city).rlike("(skie$|lia$)")
+    return F.when(keep, city)
 
 
 def _extract_city_strict(clean: Column) -> Column:

@@ -125,7 +125,7 @@ def test_approx_bounds(spark, scale):
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_company_alias_clusters_match_sql(spark, scale):
     from jobtide.plans.companies import COMPANY_ALIAS_CLUSTERS_SQL
-    from tests.oracle import assert_same
+    from tests.duckdb_check import assert_same
 
     tables = tables_dir(scale)
     assert_same(jobs.company_alias_clusters(spark, tables), tables, COMPANY_ALIAS_CLUSTERS_SQL)

@@ -7,7 +7,7 @@ import pytest
 from jobtide import jobs
 from jobtide.plans import normalizers as norm
 from tests.conftest import tables_dir
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 NAMES = ["parse_salaries", "parse_valid_until", "parse_date_added", "classify_work_terms",
          "classify_contract_type", "classify_position_level", "extract_city", "extract_region",

@@ -7,7 +7,7 @@ import pytest
 from jobtide import jobs
 from jobtide.plans import reports as rep
 from tests.conftest import tables_dir
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 REPORTS = sorted(
     n[:-4].lower() for n in dir(rep)

@@ -8,7 +8,7 @@ from jobtide import jobs
 from jobtide.operators import selection
 from jobtide.plans import curate, quality
 from tests.conftest import tables_dir
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 CASES = {
     "select_new_offers": selection.select_new_offers_sql(),

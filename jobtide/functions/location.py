@@ -57,16 +57,20 @@ def extract_city(location: Column, strict: bool = False) -> Column:
     return F.when(keep, city)
 
 
+# The last comma segment (spaces around it ignored) that has a letter and is not a region name:
+# the greedy prefix makes the engine take the rightmost segment that qualifies.
+_REGION_NAMES = "|".join(
+    re.escape(n) for n in sorted(vocab.POLISH_REGIONS + vocab.ENGLISH_REGION_NAMES, key=len, reverse=True)
+)
+LAST_PLACE_PATTERN = (
+    r"^(?:.*,)? *(?!(?:" + _REGION_NAMES + r") *(?:,|$))([^,]*[" + L + r"][^,]*)(?:,[^,]*)*$"
+)
+
+
 def _extract_city_strict(clean: Column) -> Column:
     listed = F.regexp_extract(clean, WHOLE_CITY_PATTERN, 1)
-    region_names = F.array(*[F.lit(x) for x in vocab.POLISH_REGIONS + vocab.ENGLISH_REGION_NAMES])
-    segments = F.transform(F.split(clean, ","), lambda s: F.trim(s))
-    usable = F.filter(
-        segments,
-        lambda s: s.rlike(f"[{L}]") & ~F.array_contains(region_names, s),
-    )
-    fallback = F.initcap(F.get(F.reverse(usable), 0))
-    return F.when(listed != "", F.initcap(F.regexp_replace(listed, r"\s+", " "))).otherwise(fallback)
+    place = F.nullif(F.trim(F.regexp_extract(clean, LAST_PLACE_PATTERN, 1)), F.lit(""))
+    return F.when(listed != "", F.initcap(F.regexp_replace(listed, r"\s+", " "))).otherwise(F.initcap(place))
 
 
 def extract_region(location: Column, strict: bool = False) -> Column:

@@ -21,10 +21,12 @@ def plan(df) -> str:
 
 
 def test_curation_is_one_projection_without_python(spark):
-    text = plan(jobs.curate_offers(spark, tables_dir("sf0.01")))
-    assert "Exchange" not in text
-    assert "Python" not in text and "MapInArrow" not in text and "ArrowEval" not in text
-    assert "WholeStageCodegen" in text or "codegen id" in text
+    for fn in (jobs.curate_offers, jobs.curate_offers_strict):
+        text = plan(fn(spark, tables_dir("sf0.01")))
+        assert "Exchange" not in text
+        assert "Python" not in text and "MapInArrow" not in text and "ArrowEval" not in text
+        steps = [line for line in text.splitlines() if line.startswith("(") and ")" in line]
+        assert all("codegen id" in line for line in steps if "Project" in line), steps
 
 
 def test_lookback_prunes_history_partitions(spark, scratch_dir):

@@ -33,8 +33,11 @@ LOADS_SQL = (
 
 
 def tech_set(col: Column) -> Column:
-    """Distinct non-NULL, non-empty elements of a string list (exact strings)."""
-    return F.array_distinct(F.filter(col, lambda x: x.isNotNull() & (x != "")))
+    """Distinct non-NULL, non-empty elements of a string list (exact strings), in first-seen order.
+
+    One built-in set operation, so it stays in generated code.
+    """
+    return F.array_except(col, F.array(F.lit(""), F.lit(None).cast("string")))
 
 
 def _share(part: Column, whole: Column) -> Column:

@@ -156,6 +156,7 @@ def run_day(spark: SparkSession, listing_pages: DataFrame, detail_pages: DataFra
     obs += more
     write_stage_day(enriched, f"{root}/enriched", day, ENRICHED)
     counts = _collect(obs)
+    counts["dropped_no_page"] = counts.get("new_offers", 0) - counts.get("with_page", 0)
     if counts.get("enriched", 0) == 0:
         counts["loaded"] = 0
         return counts

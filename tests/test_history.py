@@ -107,6 +107,7 @@ def test_run_day_scenarios(spark, scratch_dir):
     stages = os.path.join(scratch_dir, "stages")
     counts = run_day(spark, listing, details, name, stages, D3)
     assert counts["enriched"] == 1
+    assert (counts["new_offers"], counts["dropped_no_page"]) == (1, 0)
     first = _content(spark, name)
     assert first == [("1", D3), ("2", D1)]
     row = spark.table(name).where(F.col("offer_id") == "1").first()

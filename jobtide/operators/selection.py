@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import offer_id
@@ -46,12 +46,6 @@ def recent_offer_ids(history: DataFrame | None, run_date, days: int = LOOKBACK_D
     )
 
 
-def keyed_candidates(raw: DataFrame, run_date) -> DataFrame:
-    """One day's raw rows with an offer id (rows without one are dropped)."""
-    day = raw.where(F.col("scrap_date") == F.lit(as_date(run_date)))
-    return day.withColumn("offer_id", offer_id(F.col("url"))).where(F.col("offer_id").isNotNull())
-
-
 def unique_offers(keyed: DataFrame) -> DataFrame:
     """First row per offer id in listing order: merges URLs differing in slug or query."""
     return first_per_key(keyed, ["offer_id"], LISTING_ORDER, ["url", "date_added_raw", *LISTING_ORDER])
@@ -59,22 +53,40 @@ def unique_offers(keyed: DataFrame) -> DataFrame:
 
 def select_new_offers(raw: DataFrame, history: DataFrame | None, run_date,
                       lookback: int = LOOKBACK_DAYS, cap: int | None = BATCH_CAP) -> DataFrame:
-    """Offers of ``run_date`` not loaded in the lookback window, first ``cap`` in listing order.
+    """Offers of ``run_date`` not loaded in the lookback window, first ``cap`` in listing order."""
+    return select_new_offers_observed(raw, history, run_date, lookback, cap)[0]
+
+
+def select_new_offers_observed(raw: DataFrame, history: DataFrame | None, run_date,
+                               lookback: int = LOOKBACK_DAYS,
+                               cap: int | None = BATCH_CAP) -> tuple[DataFrame, list[Observation]]:
+    """The selection plus ``Observation`` s of its funnel, filled when the result is computed.
 
-    The exclusion is a left-anti join on the id; the planner picks broadcast or
-    shuffle by the runtime size of each side, as history can be large. The
-    cap is a top-k (``TakeOrderedAndProject``), so only ``cap`` rows per task
-    travel to the final merge.
+    Counts: candidates and keyed rows of the day, unique ids, ids seen in the
+    lookback window, new offers. The exclusion is a left join with a flag (so
+    seen ids can be counted) on the distinct ids of the window; the planner
+    picks broadcast or shuffle by the runtime size of each side, as history
+    can be large. The cap is a top-k (``TakeOrderedAndProject``), so only
+    ``cap`` rows per task travel to the final merge.
     """
-    offers = unique_offers(keyed_candidates(raw, run_date))
-    window = lookback_window(history, run_date, lookback)
+    day = as_date(run_date)
+    o_cand, o_uniq, o_new = Observation("candidates"), Observation("unique_ids"), Observation("new_offers")
+    cands = raw.where(F.col("scrap_date") == F.lit(day)).withColumn("offer_id", offer_id(F.col("url")))
+    cands = cands.observe(o_cand, F.count(F.lit(1)).alias("candidates"), F.count("offer_id").alias("keyed"))
+    uniq = unique_offers(cands.where(F.col("offer_id").isNotNull()))
+    window = lookback_window(history, day, lookback)
     if window is not None:
-        seen = window.where(F.col("offer_id").isNotNull()).select("offer_id").distinct()
-        offers = offers.join(seen, "offer_id", "left_anti")
+        seen = window.where(F.col("offer_id").isNotNull()).select("offer_id").distinct().withColumn("_seen", F.lit(1))
+        flagged = uniq.join(seen, "offer_id", "left")
+    else:
+        flagged = uniq.withColumn("_seen", F.lit(None).cast("int"))
+    flagged = flagged.observe(o_uniq, F.count(F.lit(1)).alias("unique_ids"), F.count("_seen").alias("seen_ids"))
+    new = flagged.where(F.col("_seen").isNull()).drop("_seen")
     cols = ["offer_id", "url", "date_added_raw", *LISTING_ORDER]
     if cap is not None:
-        return offers.orderBy(*LISTING_ORDER, "offer_id").limit(int(cap)).select(*cols)
-    return offers.select(*cols)
+        new = new.orderBy(*LISTING_ORDER, "offer_id").limit(int(cap))
+    new = new.select(*cols).observe(o_new, F.count(F.lit(1)).alias("new_offers"))
+    return new, [o_cand, o_uniq, o_new]
 
 
 def latest_pages(detail_pages: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.functions.text import offer_id
 from jobtide.operators.extract import offer_details
 from jobtide.operators.ranking import scratch_folder
 from jobtide.operators.selection import (
@@ -19,10 +18,9 @@ from jobtide.operators.selection import (
     LOOKBACK_DAYS,
     as_date,
     latest_pages,
-    lookback_window,
-    unique_offers,
+    select_new_offers_observed,
 )
-from jobtide.plans.curate import curate_offers
+from jobtide.plans.curate import curate_offers, quarantine_reasons
 from jobtide.plans.harvest import crawl_pages, harvest_crawled
 from jobtide.schemas import CURATED, ENRICHED, ENRICHED_COLUMNS, PAGE_FIELDS, RAW
 from jobtide.sources import history as hist
@@ -58,27 +56,6 @@ def _harvest_observed(listing_pages: DataFrame, day) -> tuple[DataFrame, list[Ob
     return raw, [o_pages, o_raw]
 
 
-def _select_observed(raw: DataFrame, history: DataFrame | None, day, lookback: int,
-                     cap: int | None) -> tuple[DataFrame, list[Observation]]:
-    o_cand, o_uniq, o_new = Observation("candidates"), Observation("unique_ids"), Observation("new_offers")
-    cands = raw.where(F.col("scrap_date") == F.lit(day)).withColumn("offer_id", offer_id(F.col("url")))
-    cands = cands.observe(o_cand, F.count(F.lit(1)).alias("candidates"), F.count("offer_id").alias("keyed"))
-    uniq = unique_offers(cands.where(F.col("offer_id").isNotNull()))
-    window = lookback_window(history, day, lookback)
-    if window is not None:
-        seen = window.where(F.col("offer_id").isNotNull()).select("offer_id").distinct().withColumn("_seen", F.lit(1))
-        flagged = uniq.join(seen, "offer_id", "left")
-    else:
-        flagged = uniq.withColumn("_seen", F.lit(None).cast("int"))
-    flagged = flagged.observe(o_uniq, F.count(F.lit(1)).alias("unique_ids"), F.count("_seen").alias("seen_ids"))
-    new = flagged.where(F.col("_seen").isNull()).drop("_seen")
-    cols = ["offer_id", "url", "date_added_raw", "listing_url", "page_no", "card_pos"]
-    if cap is not None:
-        new = new.orderBy("listing_url", "page_no", "card_pos", "offer_id").limit(int(cap))
-    new = new.select(*cols).observe(o_new, F.count(F.lit(1)).alias("new_offers"))
-    return new, [o_cand, o_uniq, o_new]
-
-
 def _enrich_observed(selected: DataFrame, detail_pages: DataFrame, day,
                      cap: int | None) -> tuple[DataFrame, list[Observation]]:
     o_page, o_enr = Observation("with_page"), Observation("enriched")
@@ -119,7 +96,7 @@ def run_counts(spark: SparkSession, listing_pages: DataFrame, detail_pages: Data
     work = (work_dir or scratch_folder(spark, "counts")).rstrip("/")
     harvested, obs = _harvest_observed(listing_pages, day)
     harvested.write.mode("overwrite").parquet(f"{work}/raw")
-    selected, more = _select_observed(raw, history, day, lookback, cap)
+    selected, more = select_new_offers_observed(raw, history, day, lookback, cap)
     obs += more
     selected.write.mode("overwrite").parquet(f"{work}/selected")
     enriched, more = _enrich_observed(spark.read.parquet(f"{work}/selected"), detail_pages, day, cap)
@@ -148,7 +125,7 @@ def run_day(spark: SparkSession, listing_pages: DataFrame, detail_pages: DataFra
     raw_day = read_stage(spark, f"{root}/raw", day, RAW)
 
     history = spark.table(history_table) if spark.catalog.tableExists(history_table) else None
-    selected, more = _select_observed(raw_day, history, day, lookback, cap)
+    selected, more = select_new_offers_observed(raw_day, history, day, lookback, cap)
     obs += more
     write_stage_day(selected, f"{root}/selected", day, selected.schema)
     selected_day = read_stage(spark, f"{root}/selected", day).drop("scrap_date")
@@ -215,8 +192,6 @@ def write_quarantine(enriched: DataFrame, accepted_dir: str, quarantine_dir: str
     and copy count go to ``quarantine_dir``. Returns the number of keys per
     reason, observed while the quarantine is written.
     """
-    from jobtide.plans.curate import quarantine_reasons
-
     reasons = quarantine_reasons(enriched)
     spark = enriched.sparkSession
     work = scratch_folder(spark, "quarantine")

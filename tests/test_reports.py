@@ -90,3 +90,18 @@ def test_reports_from_a_materialised_current_table(spark, scratch_dir):
         a = sorted(map(repr, fn(history).collect()))
         b = sorted(map(repr, fn(history, current=current).collect()))
         assert a == b, n
+
+
+def test_dashboard_refresh_writes_every_report(spark, scratch_dir):
+    import os
+
+    from jobtide.plans.dashboard import refresh_dashboard
+    from jobtide.sources.stages import read_table
+
+    history = read_table(spark, tables_dir("sf0.01"), "offer_history")
+    names = refresh_dashboard(history, scratch_dir, ["offers_by_region", "salary_percentiles_by_city",
+                                                     "technology_demand"])
+    for name in names:
+        written = sorted(map(repr, spark.read.parquet(os.path.join(scratch_dir, name)).collect()))
+        direct = sorted(map(repr, getattr(rep, name)(history).collect()))
+        assert written == direct, name

@@ -9,11 +9,12 @@ card in ``(listing_url, page_no, card_pos)`` order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.operators.dedupe import first_per_key
 from jobtide.operators.extract import BOARD_BASE_URL, listing_page_cards
+from jobtide.operators.ranking import checkpoint_dir
 
 MAX_PAGES = 1000
 CRAWL = ["scrap_date", "listing_url"]
@@ -23,20 +24,27 @@ def crawl_pages(listing_pages: DataFrame, base_url: str = BOARD_BASE_URL, max_pa
     """One row per fetched page with its cards, counts and whether harvest keeps it.
 
     Adds ``n_cards``, ``n_complete``, ``end_page`` (smallest page of the crawl
-    that was fetched and has no complete card) and ``kept``. The crawl window
-    holds only page-level rows (parsed cards, not HTML), bounded by the pages
-    of one search on one day.
+    that was fetched and has no complete card) and ``kept``. The parsed pages
+    (cards, not HTML) are checkpointed to the shared folder, so each page is
+    parsed once although the crawl rule reads them twice.
     """
-    return mark_crawl_ends(listing_page_cards(listing_pages, base_url), max_pages)
+    checkpoint_dir(listing_pages.sparkSession)
+    parsed = listing_page_cards(listing_pages, base_url).checkpoint(eager=True)
+    return mark_crawl_ends(parsed, max_pages)
 
 
 def mark_crawl_ends(pages: DataFrame, max_pages: int | None = MAX_PAGES) -> DataFrame:
-    """Crawl-level rules over pages already parsed by ``listing_page_cards``."""
+    """Crawl-level rules over pages already parsed by ``listing_page_cards``.
+
+    The end page of each crawl is an aggregation (combined map-side, so one
+    huge crawl is not gathered in one task), joined back by crawl key; the
+    planner broadcasts the one-row-per-crawl side when its runtime size allows.
+    """
     n_complete = F.size(F.filter(F.col("cards"), lambda c: c["complete"]))
     pages = pages.withColumn("n_cards", F.size("cards")).withColumn("n_complete", n_complete)
     is_end = (~F.col("failed")) & (F.col("n_complete") == 0)
-    end = F.min(F.when(is_end, F.col("page_no"))).over(Window.partitionBy(*CRAWL))
-    pages = pages.withColumn("end_page", end)
+    ends = pages.where(is_end).groupBy(*CRAWL).agg(F.min("page_no").alias("end_page"))
+    pages = pages.join(ends, CRAWL, "left")
     kept = (~F.col("failed")) & (F.col("end_page").isNull() | (F.col("page_no") < F.col("end_page")))
     if max_pages is not None:
         kept = kept & (F.col("page_no") >= 1) & (F.col("page_no") <= F.lit(int(max_pages)))

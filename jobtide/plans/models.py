@@ -134,7 +134,7 @@ def salary_prediction(history: DataFrame, cut=CUT_DATE) -> tuple[DataFrame, Data
 def specialization_model_pipeline() -> Pipeline:
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}+#]+")
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14)
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
+    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=1)
     label = StringIndexer(inputCol="specialization_general", outputCol="label")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=0.01,
                             elasticNetParam=0.0, family="multinomial")

@@ -68,7 +68,7 @@ def _group_medians(train: DataFrame, keys: list[str]) -> DataFrame:
 def _predict(rows: DataFrame, train: DataFrame, keys: list[str]) -> DataFrame:
     level = exact_quantiles(train, ["position_level"], "salary_equiv_monthly", {"_level_median": 0.5}) \
         .select("position_level", "_level_median")
-    overall = train.select(F.median("salary_equiv_monthly")).scalar()
+    overall = _median_of(train, "salary_equiv_monthly").select("median").scalar()
     out = rows.join(level, "position_level", "left")
     if keys != ["position_level"]:
         out = out.join(_group_medians(train, keys), keys, "left")
@@ -78,10 +78,17 @@ def _predict(rows: DataFrame, train: DataFrame, keys: list[str]) -> DataFrame:
                           F.coalesce("_group_median", "_level_median", overall).cast("double"))
 
 
+def _median_of(df: DataFrame, col) -> DataFrame:
+    """One-row median of ``col`` over ``df``, computed without gathering the values in one task."""
+    values = df.select(F.lit(1).alias("_all"), F.col(col).alias("_v") if isinstance(col, str) else col.alias("_v"))
+    return exact_quantiles(values, ["_all"], "_v", {"median": 0.5}, count_name="_n")
+
+
 def _mdape(pred: DataFrame):
     actual = F.col("salary_equiv_monthly")
     known = pred.where(actual.isNotNull() & (actual > 0))
-    return known.select(F.median(F.abs(F.col("predicted_monthly") - actual) / actual)).first()[0]
+    row = _median_of(known, F.abs(F.col("predicted_monthly") - actual) / actual).first()
+    return None if row is None else row["median"]
 
 
 def choose_salary_keys(train: DataFrame, cut=CUT_DATE) -> list[str]:
@@ -123,11 +130,11 @@ def salary_prediction(history: DataFrame, cut=CUT_DATE) -> tuple[DataFrame, Data
     both = scored.join(baseline, "offer_id")
     actual = F.col("salary_equiv_monthly")
     known = both.where(actual.isNotNull() & (actual > 0))
-    report = known.agg(
-        F.count(F.lit(1)).alias("n_scored"),
-        F.median(F.abs(F.col("predicted_monthly") - actual) / actual).alias("model_mdape"),
-        F.median(F.abs(F.col("_baseline") - actual) / actual).alias("baseline_mdape"),
-    ).withColumn("grouping", F.lit(",".join(keys)))
+    model = _median_of(known, F.abs(F.col("predicted_monthly") - actual) / actual)
+    base = _median_of(known, F.abs(F.col("_baseline") - actual) / actual)
+    report = model.select(F.col("_n").alias("n_scored"), F.col("median").alias("model_mdape"), "_all") \
+        .join(base.select(F.col("median").alias("baseline_mdape"), "_all"), "_all") \
+        .select("n_scored", "model_mdape", "baseline_mdape", F.lit(",".join(keys)).alias("grouping"))
     return scored.select("offer_id", "predicted_monthly"), report
 
 

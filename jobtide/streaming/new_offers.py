@@ -139,3 +139,23 @@ def new_offers_batch(raw: DataFrame, history: DataFrame, lookback: int = LOOKBAC
         return pd.DataFrame(keep, columns=["offer_id", "scrap_date", "url"])
 
     return days.groupBy("offer_id").applyInPandas(walk, "offer_id string, scrap_date date, url string")
+
+
+# The emission rule stated in DuckDB SQL: per offer, the first listed day with no history load
+# in the 45 days before it, then repeatedly the first such day more than 45 days after the last.
+NEW_OFFERS_SQL = r"""WITH RECURSIVE k AS (SELECT regexp_extract(url, ',oferta,(\d+)', 1) AS offer_id, scrap_date, url, listing_url, page_no, card_pos
+                     FROM raw_listings),
+f AS (SELECT * FROM k WHERE offer_id <> ''
+      QUALIFY row_number() OVER (PARTITION BY offer_id, scrap_date ORDER BY listing_url, page_no, card_pos) = 1),
+e AS (SELECT f.* FROM f WHERE NOT EXISTS (
+        SELECT 1 FROM offer_history h WHERE h.offer_id = f.offer_id
+          AND h.scrap_date >= f.scrap_date - INTERVAL 45 DAY AND h.scrap_date < f.scrap_date)),
+em(offer_id, scrap_date) AS (
+  SELECT offer_id, min(scrap_date) FROM e GROUP BY 1
+  UNION ALL
+  SELECT offer_id, scrap_date FROM (
+    SELECT e.offer_id, e.scrap_date,
+           row_number() OVER (PARTITION BY e.offer_id ORDER BY e.scrap_date) AS rn
+    FROM em JOIN e ON e.offer_id = em.offer_id AND e.scrap_date > em.scrap_date + INTERVAL 45 DAY)
+  WHERE rn = 1)
+SELECT em.offer_id, em.scrap_date::DATE AS scrap_date, f.url FROM em JOIN f USING (offer_id, scrap_date)"""

@@ -80,3 +80,15 @@ def test_technology_counts_with_late_and_repeated_rows(spark, scratch_dir):
     batch = sorted((r["scrap_date"], r["technology"], r["n_offers"]) for r in
                    technology_day_counts(spark.read.parquet(landing)).collect())
     assert batch == got
+
+
+def test_new_offer_rule_matches_sql_on_tables(spark):
+    from jobtide.streaming.new_offers import NEW_OFFERS_SQL
+    from tests.conftest import tables_dir
+    from tests.duckdb_check import assert_same
+
+    for scale in ("sf0.01", "odd"):
+        tables = tables_dir(scale)
+        raw = spark.read.parquet(os.path.join(tables, "raw_listings.parquet"))
+        history = spark.read.parquet(os.path.join(tables, "offer_history.parquet"))
+        assert_same(new_offers_batch(raw, history), tables, NEW_OFFERS_SQL)

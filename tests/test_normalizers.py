@@ -211,3 +211,23 @@ def test_specialization_matches_token_rule_on_tables(spark):
         got = df.select("specialization", classify_specialization(F.col("specialization")).alias("g")).collect()
         for row in got:
             assert row["g"] == _brute_specialization(row["specialization"]), row
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_curation_same_with_ansi_on_and_off_over_tables(spark, strict):
+    import os
+
+    from jobtide.plans.curate import curate_offers
+
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    for scale in ("sf0.01", "odd"):
+        enriched = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], scale, "enriched_offers.parquet"))
+        results = []
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            try:
+                results.append(sorted(map(repr, curate_offers(enriched, strict=strict).collect())))
+            finally:
+                spark.conf.set("spark.sql.ansi.enabled", old)
+        assert results[0] == results[1]
+        assert len(results[0]) == enriched.count()

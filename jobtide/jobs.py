@@ -352,3 +352,12 @@ def company_salary_bands(spark: SparkSession, tables: str) -> DataFrame:
 
 def harvest_dedup_loss(spark: SparkSession, tables: str) -> DataFrame:
     return harvest.harvest_dedup_loss(read_table(spark, tables, "listing_pages"))
+
+
+def salary_changes_on_reingest(spark: SparkSession, tables: str) -> DataFrame:
+    return rep.salary_changes_on_reingest(_history(spark, tables))
+
+
+def offer_stage_funnel(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.offer_stage_funnel(read_table(spark, tables, "raw_listings"), _enriched(spark, tables),
+                                      _history(spark, tables))

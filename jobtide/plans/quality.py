@@ -94,3 +94,48 @@ COLUMN_NULL_RATES_SQL = (
     "SELECT scrap_date, column_name, n_rows, n_null, n_null::DOUBLE / n_rows AS null_rate FROM ("
     + COLUMN_NULL_RATES_SQL + ")"
 )
+
+
+def offer_stage_funnel(raw: DataFrame, enriched: DataFrame, history: DataFrame,
+                       lookback: int = 45, cap: int = 20000) -> DataFrame:
+    """Per crawl day: offers listed, new, selected, enriched and loaded.
+
+    ``n_new`` counts listed ids with no history load in the ``lookback`` days
+    before the day (an equi-join on the id with a date-range condition, so
+    each id meets only its own few loads); ``n_selected`` applies the daily
+    cap to that count. Enriched and loaded ids are counted from their stages.
+    """
+    listed = raw.select(offer_id(F.col("url")).alias("offer_id"), "scrap_date") \
+        .where(F.col("offer_id").isNotNull()).distinct()
+    loads = history.where(F.col("offer_id").isNotNull()).select("offer_id", F.col("scrap_date").alias("_h")).distinct()
+    seen = (listed.offer_id == loads.offer_id) & (loads._h >= F.date_sub(listed.scrap_date, lookback)) \
+        & (loads._h < listed.scrap_date)
+    new = listed.join(loads, seen, "left_anti")
+    per_day = listed.groupBy("scrap_date").agg(F.count(F.lit(1)).alias("n_listed"))
+    new_day = new.groupBy("scrap_date").agg(F.count(F.lit(1)).alias("n_new"))
+    enr_day = enriched.groupBy("scrap_date").agg(F.countDistinct("offer_id").alias("n_enriched"))
+    load_day = history.groupBy("scrap_date").agg(F.countDistinct("offer_id").alias("n_loaded"))
+    out = per_day.join(new_day, "scrap_date", "left").join(enr_day, "scrap_date", "left") \
+        .join(load_day, "scrap_date", "left")
+    n_new = F.coalesce(F.col("n_new"), F.lit(0))
+    return out.select(
+        "scrap_date", "n_listed", n_new.alias("n_new"),
+        F.least(n_new, F.lit(cap).cast("long")).alias("n_selected"),
+        F.coalesce(F.col("n_enriched"), F.lit(0)).alias("n_enriched"),
+        F.coalesce(F.col("n_loaded"), F.lit(0)).alias("n_loaded"),
+    )
+
+
+OFFER_STAGE_FUNNEL_SQL = """
+WITH l AS (SELECT DISTINCT regexp_extract(url, ',oferta,(\\d+)', 1) AS offer_id, scrap_date FROM raw_listings),
+listed AS (SELECT * FROM l WHERE offer_id <> ''),
+n AS (SELECT * FROM listed WHERE NOT EXISTS (
+        SELECT 1 FROM offer_history h WHERE h.offer_id = listed.offer_id
+          AND h.scrap_date >= listed.scrap_date - INTERVAL 45 DAY AND h.scrap_date < listed.scrap_date)),
+a AS (SELECT scrap_date, count(*) AS n_listed FROM listed GROUP BY 1),
+b AS (SELECT scrap_date, count(*) AS n_new FROM n GROUP BY 1),
+c AS (SELECT scrap_date, count(DISTINCT offer_id) AS n_enriched FROM enriched_offers GROUP BY 1),
+d AS (SELECT scrap_date, count(DISTINCT offer_id) AS n_loaded FROM offer_history GROUP BY 1)
+SELECT a.scrap_date, n_listed, coalesce(n_new, 0) AS n_new, least(coalesce(n_new, 0), 20000) AS n_selected,
+       coalesce(n_enriched, 0) AS n_enriched, coalesce(n_loaded, 0) AS n_loaded
+FROM a LEFT JOIN b USING (scrap_date) LEFT JOIN c USING (scrap_date) LEFT JOIN d USING (scrap_date)"""

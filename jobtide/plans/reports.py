@@ -745,3 +745,41 @@ FROM cur WHERE company_name IS NOT NULL GROUP BY 1 HAVING count(salary_equiv_mon
 def materialize_current_offers(history: DataFrame, path: str) -> None:
     """Write the current offers once (Snappy Parquet) for reports to share via ``current=``."""
     current_offers(history).write.mode("overwrite").option("compression", "snappy").parquet(path)
+
+
+def salary_changes_on_reingest(history: DataFrame) -> DataFrame:
+    """Loads of an offer whose salary bounds or pay period differ from its previous load.
+
+    Like :func:`deadline_changes`, one window per offer id over its own few
+    loads; NULL compares as a value, so a salary appearing or disappearing
+    counts as a change.
+    """
+    ld = loads(history, ["salary_min", "salary_max", "salary_period"])
+    w = Window.partitionBy("offer_id").orderBy("scrap_date")
+    prev = ld.select(
+        "offer_id", "scrap_date", "salary_min", "salary_max", "salary_period",
+        F.lag("scrap_date").over(w).alias("previous_scrap_date"),
+        F.lag("salary_min").over(w).alias("previous_salary_min"),
+        F.lag("salary_max").over(w).alias("previous_salary_max"),
+        F.lag("salary_period").over(w).alias("previous_salary_period"),
+    )
+    changed = prev.where(
+        F.col("previous_scrap_date").isNotNull()
+        & ~(F.col("salary_min").eqNullSafe(F.col("previous_salary_min"))
+            & F.col("salary_max").eqNullSafe(F.col("previous_salary_max"))
+            & F.col("salary_period").eqNullSafe(F.col("previous_salary_period")))
+    )
+    return changed.select("offer_id", "previous_scrap_date", "scrap_date", "previous_salary_min", "salary_min",
+                          "previous_salary_max", "salary_max", "previous_salary_period", "salary_period")
+
+
+SALARY_CHANGES_ON_REINGEST_SQL = LOADS_SQL + """,
+p AS (SELECT offer_id, scrap_date, salary_min, salary_max, salary_period,
+             lag(scrap_date) OVER w AS previous_scrap_date, lag(salary_min) OVER w AS previous_salary_min,
+             lag(salary_max) OVER w AS previous_salary_max, lag(salary_period) OVER w AS previous_salary_period
+      FROM lds WINDOW w AS (PARTITION BY offer_id ORDER BY scrap_date))
+SELECT offer_id, previous_scrap_date, scrap_date, previous_salary_min, salary_min, previous_salary_max, salary_max,
+       previous_salary_period, salary_period
+FROM p WHERE previous_scrap_date IS NOT NULL
+  AND (salary_min IS DISTINCT FROM previous_salary_min OR salary_max IS DISTINCT FROM previous_salary_max
+       OR salary_period IS DISTINCT FROM previous_salary_period)"""

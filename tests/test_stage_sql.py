@@ -18,6 +18,7 @@ CASES = {
     "listing_lifetimes": quality.LISTING_LIFETIMES_SQL,
     "column_null_rates": quality.COLUMN_NULL_RATES_SQL,
     "quarantine_bad_offers": curate.QUARANTINE_BAD_OFFERS_SQL,
+    "offer_stage_funnel": quality.OFFER_STAGE_FUNNEL_SQL,
 }
 
 

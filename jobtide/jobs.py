@@ -361,3 +361,7 @@ def salary_changes_on_reingest(spark: SparkSession, tables: str) -> DataFrame:
 def offer_stage_funnel(spark: SparkSession, tables: str) -> DataFrame:
     return quality.offer_stage_funnel(read_table(spark, tables, "raw_listings"), _enriched(spark, tables),
                                       _history(spark, tables))
+
+
+def listing_position_drift(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.listing_position_drift(read_table(spark, tables, "raw_listings"))

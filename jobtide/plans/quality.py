@@ -139,3 +139,40 @@ d AS (SELECT scrap_date, count(DISTINCT offer_id) AS n_loaded FROM offer_history
 SELECT a.scrap_date, n_listed, coalesce(n_new, 0) AS n_new, least(coalesce(n_new, 0), 20000) AS n_selected,
        coalesce(n_enriched, 0) AS n_enriched, coalesce(n_loaded, 0) AS n_loaded
 FROM a LEFT JOIN b USING (scrap_date) LEFT JOIN c USING (scrap_date) LEFT JOIN d USING (scrap_date)"""
+
+
+def listing_position_drift(raw: DataFrame) -> DataFrame:
+    """For offers listed on two or more days of a search: first and last position and the page shift.
+
+    The first position is the offer's earliest card on its first day, the last
+    its earliest card on its last day; one aggregation per (search, offer).
+    """
+    keyed = raw.withColumn("offer_id", offer_id(F.col("url"))).where(F.col("offer_id").isNotNull())
+    pos = F.struct("page_no", "card_pos")
+    per = keyed.groupBy("listing_url", "offer_id").agg(
+        F.countDistinct("scrap_date").alias("n_days"),
+        F.min("scrap_date").alias("first_day"),
+        F.max("scrap_date").alias("last_day"),
+        F.min_by(pos, F.struct("scrap_date", "page_no", "card_pos")).alias("_first"),
+        F.max_by(pos, F.struct(F.col("scrap_date"), -F.col("page_no"), -F.col("card_pos"))).alias("_last"),
+    )
+    return per.where(F.col("n_days") >= 2).select(
+        "listing_url", "offer_id", "n_days", "first_day",
+        F.col("_first.page_no").alias("first_page"), F.col("_first.card_pos").alias("first_card"),
+        "last_day", F.col("_last.page_no").alias("last_page"), F.col("_last.card_pos").alias("last_card"),
+        (F.col("_last.page_no") - F.col("_first.page_no")).alias("page_shift"),
+    )
+
+
+LISTING_POSITION_DRIFT_SQL = """
+WITH k AS (SELECT *, regexp_extract(url, ',oferta,(\\d+)', 1) AS offer_id FROM raw_listings),
+g AS (SELECT listing_url, offer_id, count(DISTINCT scrap_date) AS n_days, min(scrap_date) AS first_day,
+             max(scrap_date) AS last_day,
+             arg_min(page_no, (scrap_date, page_no, card_pos)) AS first_page,
+             arg_min(card_pos, (scrap_date, page_no, card_pos)) AS first_card,
+             arg_max(page_no, (scrap_date, -page_no, -card_pos)) AS last_page,
+             arg_max(card_pos, (scrap_date, -page_no, -card_pos)) AS last_card
+      FROM k WHERE offer_id <> '' GROUP BY 1, 2)
+SELECT listing_url, offer_id, n_days, first_day, first_page, first_card, last_day, last_page, last_card,
+       last_page - first_page AS page_shift
+FROM g WHERE n_days >= 2"""

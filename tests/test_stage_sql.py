@@ -19,6 +19,7 @@ CASES = {
     "column_null_rates": quality.COLUMN_NULL_RATES_SQL,
     "quarantine_bad_offers": curate.QUARANTINE_BAD_OFFERS_SQL,
     "offer_stage_funnel": quality.OFFER_STAGE_FUNNEL_SQL,
+    "listing_position_drift": quality.LISTING_POSITION_DRIFT_SQL,
 }
 
 

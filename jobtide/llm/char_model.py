@@ -1,0 +1,159 @@
+"""Interpolated modified Kneser-Ney models over character 4-grams.
+
+Characters fold onto 32 symbols, so a model has at most 32**4 probabilities
+whatever the corpus: counting covers every training text, while the finished
+table stays about 4 MB and can go to every task.
+"""
+
+from __future__ import annotations
+
+import re
+import unicodedata
+from collections.abc import Iterator
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SYMBOLS, ORDER = 32, 4
+SPACE, CAPITAL, DIGIT, PUNCTUATION, OTHER = 0, 28, 29, 30, 31
+SLICE = 1 << 20
+
+
+@cache
+def symbol_table(fold_case: bool) -> np.ndarray:
+    """The symbol of each of the first 65,536 code points.
+
+    Letters take 1 to 26: Latin ones by their base letter, others by code
+    point, so that every script is modelled. Capitals share one symbol unless
+    ``fold_case``. Rarer code points count as OTHER.
+    """
+    table = np.full(1 << 16, OTHER, np.uint8)
+    for code in range(1 << 16):
+        char = chr(code)
+        base = unicodedata.normalize("NFKD", char)[0]
+        if char.isspace():
+            table[code] = SPACE
+        elif base.isdigit():
+            table[code] = DIGIT
+        elif base.isalpha():
+            capital = base.isupper() and not fold_case
+            table[code] = CAPITAL if capital else 1 + (ord(base.lower()[0]) - ord("a")) % 26
+        elif char in ".,;:!?'\"()-":
+            table[code] = PUNCTUATION
+    return table
+
+
+def slices(text: str) -> Iterator[str]:
+    """The text in parts of about a million characters that end at white space, to bound memory."""
+    at = 0
+    while len(text) - at > SLICE:
+        cut = re.compile(r"\s").search(text, at + SLICE)
+        if not cut:
+            break
+        yield text[at:cut.end()]
+        at = cut.end()
+    yield text[at:]
+
+
+def symbols(text: str, fold_case: bool) -> np.ndarray:
+    """Symbols of ``text`` with the white space that stands before and after it."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    found = np.zeros(len(codes) + ORDER, np.uint8)
+    found[ORDER - 1:-1] = symbol_table(fold_case)[np.minimum(codes, (1 << 16) - 1)]
+    return found
+
+
+def grams(found: np.ndarray) -> np.ndarray:
+    """The number of the 4-gram that ends at each symbol, the first of them as highest digit."""
+    wide = found.astype(np.int32)
+    out = wide[ORDER - 1:].copy()
+    for back in range(1, ORDER):
+        out += wide[ORDER - 1 - back:len(wide) - back] * SYMBOLS ** back
+    return out
+
+
+def count_grams(texts: DataFrame, fold_case: bool) -> DataFrame:
+    """``(label, gram, n)`` over all rows of ``texts(label, text)``; label 0 or 1, null texts count as empty.
+
+    Each task adds up its texts in one dense array per label and passes on
+    what it has seen, so the shuffle carries at most 32**4 rows per label and task.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = SYMBOLS ** ORDER
+        totals = np.zeros(2 * size, np.int64)
+        waiting, held = [], 0
+        for batch in batches:
+            for label, text in zip(batch.column("label"), batch.column("text")):
+                for part in slices(text.as_py() or ""):
+                    waiting.append(grams(symbols(part, fold_case)) + label.as_py() * size)
+                    held += len(waiting[-1])
+                    if held > 4 * SLICE:
+                        totals += np.bincount(np.concatenate(waiting), minlength=2 * size)
+                        waiting, held = [], 0
+        if waiting:
+            totals += np.bincount(np.concatenate(waiting), minlength=2 * size)
+        seen = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array((seen // size).astype(np.int32)), pa.array(seen % size), pa.array(totals[seen])],
+            names=["label", "gram", "n"])
+
+    counted = texts.select(F.col("label").cast("int").alias("label"), F.col("text").cast("string").alias("text")) \
+        .mapInArrow(count, "label int, gram long, n long")
+    return counted.groupBy("label", "gram").agg(F.sum("n").alias("n"))
+
+
+def _discount(counts: DataFrame) -> Column:
+    """What modified Kneser-Ney takes off counts of 1, 2 and 3 or more, from the counts of counts."""
+    n = counts.agg(*[F.coalesce(F.count_if(F.col("n") == i), F.lit(0)) for i in (1, 2, 3, 4)]).first()
+    if not all(n):
+        return F.when(F.col("n") == 1, 0.5).otherwise(0.75)
+    share = n[0] / (n[0] + 2 * n[1])
+    take = [min(max(i - (i + 1) * share * n[i] / n[i - 1], 0.05), i - 0.05) for i in (1, 2, 3)]
+    return F.when(F.col("n") == 1, take[0]).when(F.col("n") == 2, take[1]).otherwise(take[2])
+
+
+def _interpolate(grid: DataFrame, counts: DataFrame, lower: DataFrame | None, order: int) -> DataFrame:
+    """Probabilities of every gram of ``grid``: joins its count, its context's totals and the next shorter gram."""
+    context = F.expr(f"gram div {SYMBOLS}").alias("context")
+    spent = counts.withColumn("off", _discount(counts))
+    totals = spent.groupBy("label", context).agg(F.sum("n").alias("total"), F.sum("off").alias("held"))
+    out = grid.join(spent, ["label", "gram"], "left").withColumn("context", context) \
+        .join(totals, ["label", "context"], "left")
+    if lower is None:
+        out = out.withColumn("shorter", F.lit(1 / SYMBOLS))
+    else:
+        lower = lower.select(F.col("gram").alias("suffix"), F.col("p").alias("shorter"))
+        out = out.withColumn("suffix", F.col("gram") % SYMBOLS ** (order - 1)).join(lower, "suffix")
+    seen = F.coalesce((F.col("n") - F.col("off")) / F.col("total"), F.lit(0.0))
+    return out.select("label", "gram", (seen + F.coalesce(F.col("held") / F.col("total"), F.lit(1.0))
+                                        * F.col("shorter")).alias("p"))
+
+
+def kneser_ney(counts: DataFrame, labels: int) -> np.ndarray:
+    """Natural log probabilities, one row of 32**4 per label, from ``counts(label, gram, n)``.
+
+    The shorter grams serve all labels together: each counts the distinct
+    symbols before it in any text, so an expression that is rare under one
+    label backs off to what the whole corpus knows of its parts. A label
+    without any text gets the shared estimate.
+    """
+    spark = counts.sparkSession
+    counts = counts.checkpoint()
+    levels, last = [], counts.select("gram").distinct()
+    for order in range(ORDER - 1, 0, -1):
+        last = last.groupBy((F.col("gram") % SYMBOLS ** order).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+        levels.append((order, last.withColumn("label", F.lit(0))))
+    lower = None
+    for order, level in reversed(levels):
+        grid = spark.range(SYMBOLS ** order).select(F.lit(0).alias("label"), F.col("id").alias("gram"))
+        lower = _interpolate(grid, level, lower, order)
+    grid = spark.range(labels * SYMBOLS ** ORDER).select(
+        F.expr(f"int(id div {SYMBOLS ** ORDER})").alias("label"), (F.col("id") % SYMBOLS ** ORDER).alias("gram"))
+    table = _interpolate(grid, counts, lower, ORDER).select("label", "gram", F.log("p").cast("float").alias("p")).toArrow()
+    out = np.zeros((labels, SYMBOLS ** ORDER), np.float32)
+    out[table["label"].to_numpy(), table["gram"].to_numpy()] = table["p"].to_numpy()
+    return out

@@ -1,11 +1,11 @@
 """Connected components of a large undirected graph, as iterated DataFrame joins.
 
-Each round sends every node's label to its neighbours and keeps the
-minimum (an aggregation that combines map-side, so a high-degree node costs
-no more memory than any other), then lets every node jump to its label's
-label, which roughly halves the remaining distance. Labels are checkpointed
-to the shared checkpoint folder each round so lineage stays short and a
-lost executor recomputes one round only.
+Every round first links each node's larger neighbours to its smallest one,
+then does the same among the smaller neighbours. Long chains fold up to half
+their length at a time wherever their small ids lie, and the edges end as one
+star around the smallest node of each component. Only minima are gathered per
+node (combined map-side), so a node with many neighbours costs no more memory
+than any other. Edges are checkpointed each round, so lineage stays short.
 """
 
 from __future__ import annotations
@@ -16,26 +16,23 @@ from pyspark.sql import functions as F
 from jobtide.operators.ranking import checkpoint_dir
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(node, component)`` for every node of ``edges(src, dst)``; component = smallest node id.
-
-    Raises when the labels have not settled after ``max_rounds`` rounds, so a
-    result is always exact.
-    """
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node with a neighbour in ``edges(src, dst)``; component = smallest node id."""
     checkpoint_dir(edges.sparkSession)
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        sent = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "label")
-        merged = sent.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        parent = merged.select(F.col("node").alias("p"), F.col("label").alias("pl"))
-        jumped = merged.join(parent, merged.label == parent.p, "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
+    ordered = edges.where(F.col("src") != F.col("dst")) \
+        .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct().checkpoint()
+    seen = None
+    while True:
+        both = ordered.union(ordered.select("b", "a"))
+        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        larger = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        smallest = larger.groupBy("a").agg(F.min("b").alias("m"))
+        ordered = larger.join(smallest, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")) \
+            .union(smallest).distinct().checkpoint()
+        # Stars no longer change: compare the edge sets by count and an order-free hash.
+        state = ordered.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+    return ordered.select(F.col("a").alias("node"), F.col("b").alias("component")) \
+        .union(ordered.select("b", "b").distinct())

@@ -9,6 +9,9 @@ checkpoint, and add per-partition offsets.
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -80,11 +83,11 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared checkpoint folder of the session: ``spark.checkpoint.dir``.
 
-    ``spark.checkpoint.dir`` wins. When the session names none, a folder under
-    the session's warehouse directory is used, which on a cluster is shared
-    storage like the tables themselves.
+    A session that names none gets a folder under its warehouse directory,
+    unless that is a local path on a cluster, where the executors' files
+    would be out of reach of each other.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
@@ -93,16 +96,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not re.match(r"local(\[|$)", sc.master) and re.match(r"(file:)?/", warehouse):
+            raise ValueError("set spark.checkpoint.dir to storage that all executors share")
         conf = f"{warehouse.rstrip('/')}/_checkpoints/{sc.applicationId}"
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir()
 
 
+#: Folders that this process has named and may delete again.
+_named: set[str] = set()
+
+
 def scratch_folder(spark: SparkSession, label: str = "work") -> str:
     """A new folder under the shared checkpoint folder for one run's intermediate tables."""
-    import uuid
-
-    return f"{checkpoint_dir(spark).rstrip('/')}/jobtide-{label}-{uuid.uuid4().hex[:12]}"
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/jobtide-{label}-{uuid.uuid4().hex[:12]}"
+    _named.add(folder)
+    return folder
+
+
+def discard_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that :func:`scratch_folder` has named in this process, once nothing reads it any more."""
+    if folder not in _named:
+        raise ValueError(f"not a scratch folder of this run: {folder}")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _named.discard(folder)
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:

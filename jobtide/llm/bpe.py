@@ -124,10 +124,11 @@ class Tokenizer:
         parts = [self.split(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self.learn({token for text in parts for part in text if isinstance(part, list) for token in part})
+        self.learn(set().union(*[part for text in parts for part in text if isinstance(part, list)]))
         for text in parts:
-            yield [i for part in text for i in (
-                [part] if isinstance(part, int) else chain.from_iterable(map(self.known.__getitem__, part)))]
+            yield list(chain.from_iterable(
+                [part] if isinstance(part, int) else chain.from_iterable(map(self.known.__getitem__, part))
+                for part in text))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; bytes that aren't UTF-8 become replacement characters."""

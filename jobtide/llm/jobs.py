@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.llm.bpe import round_trip
 from jobtide.llm.exact_dedup import exact_duplicates
 from jobtide.llm.licenses import scan_licenses
+from jobtide.llm.line_dedup import drop_repeated_lines
+from jobtide.llm.ngram_join import near_duplicates
+from jobtide.llm.packing import pack_documents, word_lengths
 from jobtide.llm.quality import score_quality
 from jobtide.llm.toxicity import score_toxicity
+from jobtide.llm.vector_search import top_products
+from jobtide.llm.warc import archived_pages, delete_archives, read_archives, write_archives
+from jobtide.operators.ranking import scratch_folder
 from jobtide.sources.stages import read_table
 
 
@@ -34,3 +44,40 @@ def exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices of every document."""
     return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def ngram_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by 85% or more common four-word n-grams."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def vector_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every 50th embedding."""
+    return top_products(read_table(spark, tables_dir, "embeddings"))
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them.
+
+    ``tokenizer`` is the path of a byte-level BPE ``tokenizer.json``, read on the driver.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return round_trip(read_table(spark, tables_dir, "documents"), Path(path).read_text("utf-8"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into training sequences, measured in words."""
+    return pack_documents(word_lengths(read_table(spark, tables_dir, "documents")))
+
+
+def archived_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored web page, written to WARC archives and read back; the archives are deleted afterwards."""
+    files = write_archives(read_table(spark, tables_dir, "pages"), scratch_folder(spark, "warc"))
+    found = archived_pages(read_archives(spark, files))
+    delete_archives(files)
+    return found
+
+
+def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that repeat earlier ones."""
+    return drop_repeated_lines(read_table(spark, tables_dir, "documents"))

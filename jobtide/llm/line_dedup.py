@@ -13,125 +13,154 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.llm.hashing import mix, shingles, word_hashes
-from jobtide.llm.members import id_filter, passes
+from jobtide.llm.members import id_filter, passes, split_by_ids
 from jobtide.operators.ranking import checkpoint_dir
 
 WORDS = 5
-#: Counters of token frequency: 4 MB for any corpus. Tokens that share one only look more frequent than they are.
+#: Counters of token frequency, however large the corpus. Tokens that share one only look more frequent than they are.
 COUNTERS = 1 << 20
 #: Lines with one token in common that a task compares at a time.
 GROUP = 4_000
+GROUP_CHARS = 1_000_000
 
 
-def line_tokens(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Line number and token of every run of five words inside a line, distinct and sorted; shorter lines are one token."""
-    hashes, starts = word_hashes(text)
-    breaks = np.flatnonzero(np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8) == ord("\n"))
-    line = np.searchsorted(breaks, starts)
+def _groups(batch: pa.RecordBatch) -> Iterator[tuple[int, list[str]]]:
+    """Texts of a batch with the place of the first, in groups of about a million characters."""
+    first, group, chars = 0, [], 0
+    for text in batch.column("text"):
+        group.append(text.as_py())
+        chars += len(group[-1])
+        if chars > GROUP_CHARS:
+            yield first, group
+            first, group, chars = first + len(group), [], 0
+    if group:
+        yield first, group
+
+
+def line_tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Line number and token of every five-word run inside a line, counting lines through all texts.
+
+    A shorter line is one token; a line without words has none.
+    """
+    joined = "\n".join(texts)
+    hashes, starts = word_hashes(joined)
+    if not len(hashes):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    data = np.frombuffer(joined.encode("utf-8", "surrogatepass"), np.uint8)
+    line = np.cumsum(data == ord("\n"))[starts]
     full = shingles(hashes, WORDS)
-    inside = line[:len(full)] == line[WORDS - 1:] if len(full) else np.zeros(0, bool)
+    inside = line[:len(full)] == line[len(line) - len(full):]
     lines, tokens = [line[:len(full)][inside]], [full[inside]]
-    first = np.flatnonzero(np.r_[True, line[1:] != line[:-1]]) if len(line) else np.zeros(0, np.int64)
+    first = _starts(line)
     words = np.diff(np.r_[first, len(line)])
     for size in range(1, WORDS):
         short = first[words == size]
         lines.append(line[short])
-        tokens.append(shingles(hashes, size)[short] if len(short) else np.zeros(0, np.int64))
-    lines, tokens = np.concatenate(lines), np.concatenate(tokens)
-    order = np.lexsort((tokens, lines))
-    lines, tokens = lines[order], tokens[order]
-    new = np.r_[True, (lines[1:] != lines[:-1]) | (tokens[1:] != tokens[:-1])] if len(lines) else np.zeros(0, bool)
-    return lines[new], tokens[new]
+        tokens.append(shingles(hashes[short[:, None] + np.arange(size)].ravel(), size)[::size])
+    return np.concatenate(lines), np.concatenate(tokens)
 
 
 def _starts(lines: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, lines[1:] != lines[:-1]]) if len(lines) else np.zeros(0, np.int64)
 
 
-def _keys(lines: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def ordered_sets(texts: list[str], rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lines that have words, where each one's tokens begin, and the tokens: distinct, the rarest first."""
+    lines, tokens = line_tokens(texts)
+    classes = rarity[tokens % COUNTERS]
+    if len(lines) and lines.max() >> 22:  # a text of millions of lines
+        order = np.lexsort((tokens, classes, lines))
+    else:  # one number to sort by: line, rarity class, hash
+        order = np.argsort((lines.astype(np.uint64) << np.uint64(42)) | (classes.astype(np.uint64) << np.uint64(36))
+                           | (tokens >> 27).astype(np.uint64))
+    lines, tokens = lines[order], tokens[order]
+    if len(lines):
+        new = np.r_[True, (lines[1:] != lines[:-1]) | (tokens[1:] != tokens[:-1])]
+        lines, tokens = lines[new], tokens[new]
+    starts = _starts(lines)
+    return lines[starts], starts, tokens
+
+
+def _keys(starts: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two order-free hashes of each line's tokens."""
-    wide, starts = tokens.astype(np.uint64), _starts(lines)
-    return tuple(np.add.reduceat(mix(wide ^ np.uint64(seed)), starts).view(np.int64) for seed in (0, 0x5851F42D4C957F2D))
+    wide = mix(tokens.astype(np.uint64))
+    return (np.add.reduceat(wide, starts).view(np.int64),
+            np.add.reduceat(wide * (wide >> np.uint64(32)), starts).view(np.int64))
 
 
-def _count_tokens(docs: DataFrame) -> np.ndarray:
-    """How often the tokens of each counter occur in the whole corpus."""
+def _token_rarity(docs: DataFrame) -> np.ndarray:
+    """The class of each counter, 0 to 63: how often its tokens occur in the whole corpus, in powers of two."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, waiting, held = np.zeros(COUNTERS, np.int64), [], 0
+        totals = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for text in batch.column("text"):
-                waiting.append(shingles(word_hashes(text.as_py())[0], WORDS) % COUNTERS)
-                held += len(waiting[-1])
-                if held > COUNTERS:
-                    totals += np.bincount(np.concatenate(waiting), minlength=COUNTERS)
-                    waiting, held = [], 0
-        if waiting:
-            totals += np.bincount(np.concatenate(waiting), minlength=COUNTERS)
+            for _, texts in _groups(batch):
+                totals += np.bincount(line_tokens(texts)[1] % COUNTERS, minlength=COUNTERS)
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(totals[seen])], names=["counter", "n"])
 
     table = docs.select("text").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(COUNTERS, np.int64)
     out[table["counter"].to_numpy()] = table["n"].to_numpy()
-    return np.minimum(out, np.iinfo(np.int32).max).astype(np.int32)
+    return np.ceil(np.log2(out + 1)).astype(np.uint8)
 
 
-def _describe_lines(docs: DataFrame, percent: int) -> DataFrame:
+def _describe_lines(docs: DataFrame, rarity: Broadcast, percent: int) -> DataFrame:
     """``(row, doc_id, line, a, b, prefix)`` of every line with words; a and b identify its set of tokens.
 
     The prefix is null where the task has met the same set before.
     """
-    frequency = docs.sparkSession.sparkContext.broadcast(_count_tokens(docs))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
         for batch in batches:
-            for row, doc_id, text in zip(*(batch.column(c) for c in ("row", "doc_id", "text"))):
-                lines, tokens = line_tokens(text.as_py())
+            for first, texts in _groups(batch):
+                lines, starts, tokens = ordered_sets(texts, rarity.value)
                 if not len(lines):
                     continue
-                starts, (a, b) = _starts(lines), _keys(lines, tokens)
-                sizes = np.diff(np.r_[starts, len(lines)])
-                order = np.lexsort((tokens, frequency.value[tokens % COUNTERS], lines))
-                tokens, need = tokens[order], sizes - -(-percent * sizes // 100) + 1
-                prefixes = []
-                for key, start, length in zip(zip(a.tolist(), b.tolist()), starts.tolist(), need.tolist()):
-                    prefixes.append(None if key in seen else tokens[start:start + length])
+                a, b = _keys(starts, tokens)
+                repeated = np.zeros(len(a), bool)
+                for i, key in enumerate(zip(a.tolist(), b.tolist())):
+                    repeated[i] = key in seen
                     seen.add(key)
+                sizes = np.diff(np.r_[starts, len(tokens)])
+                need = np.where(repeated, 0, sizes + (-percent * sizes) // 100 + 1)
+                kept = np.arange(len(tokens)) - np.repeat(starts, sizes) < np.repeat(need, sizes)
+                prefix = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(need)].astype(np.int32)), pa.array(tokens[kept]))
+                before = np.cumsum([0, *[text.count("\n") + 1 for text in texts]])
+                text = np.searchsorted(before, lines, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row.as_py()] * len(a), pa.int64()), pa.array([doc_id.as_py()] * len(a), pa.int64()),
-                     pa.array(lines[starts].astype(np.int32)), pa.array(a), pa.array(b), pa.array(prefixes, pa.list_(pa.int64()))],
+                    [batch.column("row").take(pa.array(first + text)), batch.column("doc_id").take(pa.array(first + text)),
+                     pa.array((lines - before[text]).astype(np.int32)), pa.array(a), pa.array(b), prefix],
                     names=["row", "doc_id", "line", "a", "b", "prefix"])
 
     return docs.mapInArrow(describe, "row long, doc_id long, line int, a long, b long, prefix array<long>")
 
 
-def _line_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def _line_sets(docs: DataFrame, rarity: Broadcast, wanted: DataFrame) -> DataFrame:
     """``(a, b, tokens)`` of the distinct lines whose ``a`` may be among ``wanted(a)``."""
     filter_ = id_filter(wanted)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
         for batch in batches:
-            found = []
-            for text in batch.column("text"):
-                lines, tokens = line_tokens(text.as_py())
+            for _, texts in _groups(batch):
+                lines, starts, tokens = ordered_sets(texts, rarity.value)
                 if not len(lines):
                     continue
-                starts, (a, b) = _starts(lines), _keys(lines, tokens)
-                ends = np.r_[starts[1:], len(lines)]
+                (a, b), ends, found = _keys(starts, tokens), np.r_[starts[1:], len(tokens)], []
                 for i in np.flatnonzero(passes(filter_.value, a)).tolist():
                     if (key := (int(a[i]), int(b[i]))) not in seen:
                         seen.add(key)
                         found.append((*key, tokens[starts[i]:ends[i]].tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))],
-                names=["a", "b", "tokens"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))],
+                    names=["a", "b", "tokens"])
 
     return docs.select("text").mapInArrow(find, "a long, b long, tokens binary").groupBy("a", "b").agg(F.first("tokens").alias("tokens"))
 
@@ -170,7 +199,7 @@ def _compare(cells: DataFrame, percent: int) -> DataFrame:
         def matches() -> list[tuple[int, int]]:
             if len(held) < 2:
                 return []
-            sets = [np.frombuffer(r[4], np.int64) for r in held]
+            sets = [np.sort(np.frombuffer(r[4], np.int64)) for r in held]
             return [held[i][2:4] for i in later_matches(sets, [r[5] for r in held], [r[6] for r in held], percent)]
 
         for batch in batches:
@@ -193,7 +222,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, group: int = GROUP) -> Da
 
     Lines come in order of doc_id, row and place. ``row`` tells rows apart.
     """
-    lines = _describe_lines(docs, percent).checkpoint()
+    rarity = docs.sparkSession.sparkContext.broadcast(_token_rarity(docs))  # 1 MB
+    lines = _describe_lines(docs, rarity, percent).checkpoint()
     firsts = lines.groupBy("a", "b").agg(F.min(F.struct("doc_id", "row", "line")).alias("first")).checkpoint()
 
     same = Window.partitionBy("token")
@@ -204,7 +234,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, group: int = GROUP) -> Da
     members = shared.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.bit_xor("a").alias("x"), F.bit_xor(F.xxhash64("a")).alias("y"))
     chosen = members.groupBy("size", "x", "y").agg(F.min("token").alias("token")) \
         .select("token", F.ceil(F.col("size") / group).cast("long").alias("parts"))
-    sets = _line_sets(docs, shared.select("a")).join(firsts, ["a", "b"])
+    sets = _line_sets(docs, rarity, shared.select("a")).join(firsts, ["a", "b"])
     cells = shared.join(chosen, "token").join(sets, "a").checkpoint()
 
     def part() -> Column:
@@ -241,8 +271,10 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     columns = [c for c in docs.columns if c != "removed_lines"]
     row = F.xxhash64("doc_id", "text")
     plain = docs.where("text is not null").select(row.alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    gone = repeated_lines(plain, percent).groupBy("row").agg(F.collect_list("line").alias("gone"))
-    packed = docs.select(F.struct(*columns).alias("doc"), row.alias("row")).join(gone, "row", "left")
+    gone = repeated_lines(plain, percent).groupBy("row").agg(F.collect_list("line").alias("gone")).checkpoint()
+    packed = docs.select(F.struct(*columns).alias("doc"), row.alias("row"))
+    maybe, rest = split_by_ids(packed, "row", gone.select("row"))  # most texts stay where they are
+    packed = maybe.join(gone, "row", "left").unionByName(rest.withColumn("gone", F.lit(None).cast("array<int>")))
     left = F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.array_contains("gone", i))
     text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(left, "\n"))
     return packed.select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in columns],

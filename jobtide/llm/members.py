@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,3 +30,18 @@ def passes(found: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Whether each long may be among the ids."""
     place = values % BITS
     return (found[place // 64] >> (place % 64)) & 1 == 1
+
+
+def split_by_ids(rows: DataFrame, column: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose long ``column`` may be among ``ids``, and the others, which certainly aren't; null isn't."""
+    found = id_filter(ids)
+
+    def keep(wanted: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values = batch.column(column)
+                among = passes(found.value, values.fill_null(0).to_numpy()) & ~values.is_null().to_numpy(zero_copy_only=False)
+                yield batch.filter(pa.array(among == wanted))
+        return run
+
+    return rows.mapInArrow(keep(True), rows.schema), rows.mapInArrow(keep(False), rows.schema)

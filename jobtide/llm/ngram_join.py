@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.llm.hashing import set_key, shingle_set
-from jobtide.llm.members import id_filter, passes
+from jobtide.llm.members import split_by_ids
 from jobtide.operators.components import connected_components
 from jobtide.operators.ranking import checkpoint_dir
 
-SIGNATURE_BITS, LEAF = 4_096, 8
+SIGNATURE_BITS, LEAF = 4_096, 64
 #: Characters of text that one task compares at a time; larger blocks are split.
 GROUP_CHARS = 24_000_000
 
@@ -78,44 +78,45 @@ def similar_links(sets: list[np.ndarray], percent: int, groups: list[int] | None
         for place, i in enumerate(order):
             parent[place] = first.setdefault(groups[i], place)
 
-    def possible(bits_a, bits_b, hidden_a, hidden_b, small_a, small_b, large_a, large_b) -> bool:
-        if 100 * large_a < percent * small_b or 100 * large_b < percent * small_a:
+    def possible(a: Node, b: Node) -> bool:
+        if 100 * a.largest < percent * b.smallest or 100 * b.largest < percent * a.smallest:
             return False
-        overlap = min(int(np.bitwise_count(bits_a & bits_b).sum()) + min(hidden_a, hidden_b), large_a, large_b)
-        return (100 + percent) * overlap >= percent * (small_a + small_b)
+        overlap = min(int(np.bitwise_count(a.bits & b.bits).sum()) + min(a.hidden, b.hidden), a.largest, b.largest)
+        return (100 + percent) * overlap >= percent * (a.smallest + b.smallest)
 
     def connected(a: Node, b: Node) -> bool:
         one = root(a.lo)
         return all(root(i) == one for node in (a, b) for i in range(node.lo, node.hi))
 
-    def compare(i: int, j: int) -> None:
-        one, other = root(i), root(j)
-        if one == other or not possible(signatures[i], signatures[j], hidden[i], hidden[j], sizes[i], sizes[j], sizes[i], sizes[j]):
-            return
-        common = len(np.intersect1d(held[i], held[j], assume_unique=True))
-        if 100 * common >= percent * (sizes[i] + sizes[j] - common):
-            parent[max(one, other)] = min(one, other)
-            links.append((order[i], order[j]))
+    def compare(a: Node, b: Node) -> None:
+        """Compare the sets of two leaves, first by the same bounds for each pair, then in full."""
+        one, other = slice(a.lo, a.hi), slice(b.lo, b.hi)
+        common = np.bitwise_count(signatures[one, None] & signatures[None, other]).sum(2, dtype=np.int64)
+        overlap = np.minimum(common + np.minimum.outer(hidden[one], hidden[other]), np.minimum.outer(sizes[one], sizes[other]))
+        for i, j in np.argwhere((100 + percent) * overlap >= percent * np.add.outer(sizes[one], sizes[other])).tolist():
+            i, j = i + a.lo, j + b.lo
+            first, second = root(i), root(j)
+            if first == second:
+                continue
+            shared = len(np.intersect1d(held[i], held[j], assume_unique=True))
+            if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
+                parent[max(first, second)] = min(first, second)
+                links.append((order[i], order[j]))
 
     top = Node(signatures, sizes, hidden, 0, len(held))
     waiting = [(top, top)]
     while waiting:
         a, b = waiting.pop()
-        if a is b:
-            if a.children:  # both halves first, so that much is linked before they meet
-                waiting += [a.children, (a.children[1], a.children[1]), (a.children[0], a.children[0])]
-            else:
-                for i in range(a.lo, a.hi):
-                    for j in range(i + 1, a.hi):
-                        compare(i, j)
-        elif possible(a.bits, b.bits, a.hidden, b.hidden, a.smallest, b.smallest, a.largest, b.largest) and not connected(a, b):
+        if a is b and a.children:  # both halves first, so that much is linked before they meet
+            waiting += [a.children, (a.children[1], a.children[1]), (a.children[0], a.children[0])]
+        elif a is b:
+            compare(a, a)
+        elif possible(a, b) and not connected(a, b):
             if a.children or b.children:
                 larger, other = (a, b) if a.hi - a.lo >= b.hi - b.lo else (b, a)
                 waiting += [(child, other) for child in larger.children]
             else:
-                for i in range(a.lo, a.hi):
-                    for j in range(b.lo, b.hi):
-                        compare(i, j)
+                compare(a, b)
     return links
 
 
@@ -191,14 +192,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, group_ch
     candidates = cells.join(firsts, "token").select(F.col("rep").alias("src"), F.col("first").alias("dst")).distinct()
     blocks = connected_components(candidates).checkpoint()
 
-    held = id_filter(blocks.select("node"))
-
-    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(passes(held.value, batch.column("doc_id").to_numpy())))
-
-    members = docs.where("doc_id is not null").mapInArrow(wanted, docs.schema) \
-        .join(blocks.select(F.col("node").alias("doc_id"), F.col("component").alias("block")), "doc_id")
+    maybe, _ = split_by_ids(docs, "doc_id", blocks.select("node"))
+    members = maybe.join(blocks.select(F.col("node").alias("doc_id"), F.col("component").alias("block")), "doc_id")
     links = _block_links(members, words, percent, group_chars)
     joined = connected_components(equal.select(F.col("doc_id").alias("src"), F.col("rep").alias("dst")).union(links))
     return sets.join(joined, sets.doc_id == joined.node, "left") \

@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,6 @@ SPACE, CAPITAL, DIGIT, PUNCTUATION, OTHER = 0, 28, 29, 30, 31
 SLICE = 1 << 20
 
 
-@cache
 def symbol_table(fold_case: bool) -> np.ndarray:
     """The symbol of each of the first 65,536 code points.
 
@@ -58,11 +56,11 @@ def slices(text: str) -> Iterator[str]:
     yield text[at:]
 
 
-def symbols(text: str, fold_case: bool) -> np.ndarray:
-    """Symbols of ``text`` with the white space that stands before and after it."""
+def symbols(text: str, table: np.ndarray) -> np.ndarray:
+    """Symbols of ``text`` by :func:`symbol_table`, with the white space that stands before and after it."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     found = np.zeros(len(codes) + ORDER, np.uint8)
-    found[ORDER - 1:-1] = symbol_table(fold_case)[np.minimum(codes, (1 << 16) - 1)]
+    found[ORDER - 1:-1] = table[np.minimum(codes, (1 << 16) - 1)]
     return found
 
 
@@ -82,6 +80,8 @@ def count_grams(texts: DataFrame, fold_case: bool) -> DataFrame:
     what it has seen, so the shuffle carries at most 32**4 rows per label and task.
     """
 
+    table = symbol_table(fold_case)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = SYMBOLS ** ORDER
         totals = np.zeros(2 * size, np.int64)
@@ -89,7 +89,7 @@ def count_grams(texts: DataFrame, fold_case: bool) -> DataFrame:
         for batch in batches:
             for label, text in zip(batch.column("label"), batch.column("text")):
                 for part in slices(text.as_py() or ""):
-                    waiting.append(grams(symbols(part, fold_case)) + label.as_py() * size)
+                    waiting.append(grams(symbols(part, table)) + label.as_py() * size)
                     held += len(waiting[-1])
                     if held > 4 * SLICE:
                         totals += np.bincount(np.concatenate(waiting), minlength=2 * size)
@@ -153,7 +153,9 @@ def kneser_ney(counts: DataFrame, labels: int) -> np.ndarray:
         lower = _interpolate(grid, level, lower, order)
     grid = spark.range(labels * SYMBOLS ** ORDER).select(
         F.expr(f"int(id div {SYMBOLS ** ORDER})").alias("label"), (F.col("id") % SYMBOLS ** ORDER).alias("gram"))
-    table = _interpolate(grid, counts, lower, ORDER).select("label", "gram", F.log("p").cast("float").alias("p")).toArrow()
-    out = np.zeros((labels, SYMBOLS ** ORDER), np.float32)
-    out[table["label"].to_numpy(), table["gram"].to_numpy()] = table["p"].to_numpy()
-    return out
+    place = (F.col("label") * SYMBOLS ** ORDER + F.col("gram")).cast("int").alias("place")
+    table = _interpolate(grid, counts, lower, ORDER).select(place, F.log("p").cast("float").alias("p")).toArrow()
+    out = np.zeros(labels * SYMBOLS ** ORDER, np.float32)
+    for part in table.to_batches():
+        out[part.column("place")] = part.column("p")
+    return out.reshape(labels, -1)

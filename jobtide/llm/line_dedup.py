@@ -23,7 +23,7 @@ from jobtide.operators.ranking import checkpoint_dir
 
 WORDS = 5
 #: Counters of token frequency, however large the corpus. Tokens that share one only look more frequent than they are.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 18
 #: Lines with one token in common that a task compares at a time.
 GROUP = 4_000
 GROUP_CHARS = 1_000_000
@@ -235,14 +235,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80, group: int = GROUP) -> Da
     chosen = members.groupBy("size", "x", "y").agg(F.min("token").alias("token")) \
         .select("token", F.ceil(F.col("size") / group).cast("long").alias("parts"))
     sets = _line_sets(docs, rarity, shared.select("a")).join(firsts, ["a", "b"])
-    cells = shared.join(chosen, "token").join(sets, "a").checkpoint()
+    cells = shared.join(chosen, "token").join(sets, "a")
 
     def part() -> Column:
         return F.pmod(F.xxhash64("a"), F.col("parts"))
 
     near = _compare(cells.withColumn("part", part()).withColumn("asks", F.lit(True)), percent).checkpoint()
     large = cells.where("parts > 1")
-    if not large.isEmpty():  # what found no match in its own part of a large cell also asks the others
+    if not chosen.where("parts > 1").isEmpty():  # what found no match in its own part of a large cell also asks the others
         open_ = large.join(near.withColumn("matched", F.lit(True)), ["a", "b"], "left")
         own = open_.where("matched").withColumn("part", part())
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.char_model import ORDER, SPACE, count_grams, grams, kneser_ney, slices, symbols
+from jobtide.llm.char_model import ORDER, SPACE, count_grams, grams, kneser_ney, slices, symbol_table, symbols
 from jobtide.operators.ranking import checkpoint_dir
 
 #: Added to an expression's length, so that a few odd characters weigh less than a word.
@@ -24,11 +24,11 @@ SHORT = 4
 STEP = 0.05
 
 
-def worst_expression(text: str | None, ratio: np.ndarray) -> float:
+def worst_expression(text: str | None, ratio: np.ndarray, table: np.ndarray) -> float:
     """The largest length-normalised log-likelihood ratio among the text's expressions."""
     worst = -np.inf
     for part in slices(text or ""):
-        found = symbols(part, fold_case=True)
+        found = symbols(part, table)
         ends = np.flatnonzero(found[ORDER - 1:] == SPACE)
         starts = np.r_[0, ends[:-1] + 1]
         sums = np.add.reduceat(ratio[grams(found)], starts)
@@ -68,16 +68,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
     model = kneser_ney(counts, labels=2)
     shared = docs.sparkSession.sparkContext.broadcast(model[1] - model[0])  # 4 MB at any input size
 
+    table = symbol_table(fold_case=True)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            worst = [worst_expression(text.as_py(), shared.value) for text in batch.column("text")]
+            worst = [worst_expression(text.as_py(), shared.value, table) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(worst, pa.float64())],
                                              names=["doc_id", "worst"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.mapInArrow(score, f"doc_id {kind}, worst double").checkpoint()
-    bins = F.round(F.greatest(F.least("worst", F.lit(20.0)), F.lit(-20.0)) / STEP).cast("int")
-    table = scored.join(labels, "doc_id").groupBy(bins.alias("bin"), "label").count().collect()  # at most 1,602 rows
-    slope, offset = _fit_logistic(table)
+    step = F.round(F.greatest(F.least("worst", F.lit(20.0)), F.lit(-20.0)) / STEP).cast("int")
+    bins = scored.join(labels, "doc_id").groupBy(step.alias("bin"), "label").count().collect()  # at most 1,602 rows
+    slope, offset = _fit_logistic(bins)
     score = 1 / (1 + F.exp(-(F.col("worst") * slope + offset)))
     return scored.select("doc_id", score.alias("score"), (score >= threshold).cast("int").alias("predicted"))

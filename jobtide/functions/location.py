@@ -63,7 +63,7 @@ _REGION_NAMES = "|".join(
     re.escape(n) for n in sorted(vocab.POLISH_REGIONS + vocab.ENGLISH_REGION_NAMES, key=len, reverse=True)
 )
 LAST_PLACE_PATTERN = (
-    r"^(?:.*,)? *(?!(?:" + _REGION_NAMES + r") *(?:,|$))([^,]*[" + L + r"][^,]*)(?:,[^,]*)*$"
+    r"^(?:.*,)?(?! *(?:" + _REGION_NAMES + r") *(?:,|$))([^,]*[" + L + r"][^,]*)(?:,[^,]*)*$"
 )
 
 

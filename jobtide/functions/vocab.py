@@ -132,7 +132,7 @@ REGION_TRANSLATIONS = {
 # Whole English region names that are never a city (used by the strict city rule).
 ENGLISH_REGION_NAMES = [
     "masovian", "lesser poland", "lower silesia", "lower silesian", "pomeranian",
-    "greater poland", "silesian", "silesia", "subcarpathian", "subcarpathia", "lodz voivodeship",
+    "greater poland", "silesian", "silesia", "subcarpathian", "subcarpathia", "lodz", "lodz voivodeship",
     "lublin voivodeship", "kuyavian-pomeranian", "kujavian-pomeranian", "west pomeranian",
     "holy cross", "warmian-masurian", "lubusz", "opole voivodeship", "podlachia", "podlaskie",
 ]

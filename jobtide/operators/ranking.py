@@ -49,7 +49,9 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
         F.coalesce(F.sum("_chunk").over(before), F.lit(0)).alias("_offset"),
         F.sum("_chunk").over(whole).alias("_n"),
     )
-    placed = ordered.withColumn("_local", F.sum("_c").over(local)).join(offsets, ["_pid", *group_cols])
+    offsets = offsets.select("_offset", "_n", F.struct("_pid", *group_cols).alias("_chunk"))
+    placed = ordered.withColumn("_local", F.sum("_c").over(local)) \
+        .join(offsets, F.struct("_pid", *group_cols).eqNullSafe(F.col("_chunk")))
     placed = placed.withColumn("_hi", F.col("_offset") + F.col("_local")) \
         .withColumn("_lo", F.col("_hi") - F.col("_c"))
     targets = []

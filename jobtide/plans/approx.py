@@ -11,11 +11,6 @@ from jobtide.plans.reports import tech_set
 
 # Relative standard deviation of the HyperLogLog++ sketch: estimates fall well inside 5%.
 DISTINCT_RSD = 0.01
-# Rank accuracy of the quantile sketch: 1 / accuracy is its relative rank error.
-QUANTILE_ACCURACY = 10000
-# Below this many values a group's quantiles are computed exactly, where a
-# sketch's returned element cannot match an interpolated quantile closely enough.
-EXACT_BELOW = 1000
 
 
 def approx_distinct_offers_by_company(history: DataFrame) -> DataFrame:
@@ -26,25 +21,14 @@ def approx_distinct_offers_by_company(history: DataFrame) -> DataFrame:
 
 
 def approx_salary_quantiles(history: DataFrame) -> DataFrame:
-    """Median and 90th percentile of monthly salary per seniority level, within 0.01 in rank.
+    """Median and 90th percentile of monthly salary per seniority level.
 
-    Large levels use Spark's mergeable quantile sketch (rank error 1e-4);
-    levels with fewer than ``EXACT_BELOW`` paid offers are computed exactly.
+    They are exact, which meets any rank error: the quantiles sort by range,
+    so even a level with most of the offers spreads over many tasks.
     """
     cur = current_offers(history, ["position_level", "salary_equiv_monthly"])
-    paid = cur.where(F.col("salary_equiv_monthly").isNotNull())
-    sketch = paid.groupBy("position_level").agg(
-        F.count(F.lit(1)).alias("n_offers"),
-        F.percentile_approx("salary_equiv_monthly", [0.5, 0.9], QUANTILE_ACCURACY).alias("_q"))
-    small = sketch.where(F.col("n_offers") < EXACT_BELOW).select("position_level")
-    exact = exact_quantiles(paid.join(small, "position_level", "left_semi"), ["position_level"],
-                            "salary_equiv_monthly", {"_e50": 0.5, "_e90": 0.9}, count_name="_n")
-    out = sketch.join(exact, "position_level", "left")
-    return out.select(
-        "position_level", "n_offers",
-        F.coalesce(F.col("_e50"), F.col("_q")[0]).alias("p50_approx"),
-        F.coalesce(F.col("_e90"), F.col("_q")[1]).alias("p90_approx"),
-    )
+    return exact_quantiles(cur, ["position_level"], "salary_equiv_monthly", {"p50_approx": 0.5, "p90_approx": 0.9},
+                           count_name="n_offers")
 
 
 # Report technologies whose count reaches this share of current offers; it sits

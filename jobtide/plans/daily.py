@@ -60,11 +60,10 @@ def _enrich_observed(selected: DataFrame, detail_pages: DataFrame, day,
                      cap: int | None) -> tuple[DataFrame, list[Observation]]:
     o_page, o_enr = Observation("with_page"), Observation("enriched")
     sel = selected.select("offer_id", "url", "date_added_raw")
-    urls = F.broadcast(sel.select("url")) if cap is not None else sel.select("url")
-    pages = latest_pages(detail_pages.join(urls, "url", "left_semi"))
+    pages = latest_pages(detail_pages.join(sel.select("url"), "url", "left_semi"))
     pages = pages.observe(o_page, F.count(F.lit(1)).alias("with_page"))
     parsed = offer_details(pages, keep=["url"])
-    joined = parsed.join(F.broadcast(sel) if cap is not None else sel, "url")
+    joined = parsed.join(sel, "url")
     enriched = joined.select(*PAGE_FIELDS, "url", "date_added_raw", "offer_id", F.lit(day).alias("scrap_date"))
     return enriched.observe(o_enr, F.count(F.lit(1)).alias("enriched")), [o_page, o_enr]
 
@@ -73,11 +72,7 @@ def _collect(observations: list[Observation]) -> dict:
     """Metrics of the observations; a stage the optimiser removed as empty counts 0."""
     out = {}
     for o in observations:
-        try:
-            values = o.get
-        except Exception:
-            values = {}
-        out.update({k: int(v or 0) for k, v in values.items()})
+        out.update({k: int(v or 0) for k, v in o.get.items()})
     return out
 
 
@@ -134,11 +129,11 @@ def run_day(spark: SparkSession, listing_pages: DataFrame, detail_pages: DataFra
     write_stage_day(enriched, f"{root}/enriched", day, ENRICHED)
     counts = _collect(obs)
     counts["dropped_no_page"] = counts.get("new_offers", 0) - counts.get("with_page", 0)
-    if counts.get("enriched", 0) == 0:
+    enriched_day = read_stage(spark, f"{root}/enriched", day, ENRICHED).select(*ENRICHED_COLUMNS)
+    if enriched_day.isEmpty():
         counts["loaded"] = 0
         return counts
 
-    enriched_day = read_stage(spark, f"{root}/enriched", day, ENRICHED).select(*ENRICHED_COLUMNS)
     write_stage_day(curate_offers(enriched_day, run_date=day), f"{root}/curated", day, CURATED)
     curated_day = read_stage(spark, f"{root}/curated", day, CURATED)
     summary = hist.load_days(spark, curated_day, history_table, history_location, days=[day])

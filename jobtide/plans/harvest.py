@@ -112,9 +112,10 @@ def harvest_dedup_loss(listing_pages: DataFrame, base_url: str = BOARD_BASE_URL,
         F.count(F.lit(1)).alias("n_cards"),
         F.countDistinct("url").alias("n_urls"),
         F.countDistinct(offer_id(F.col("url"))).alias("n_offers"),
+        F.countDistinct(F.when(offer_id(F.col("url")).isNotNull(), F.col("url"))).alias("n_keyed"),
     )
     return per_day.select(
         "scrap_date", "n_cards", "n_urls", "n_offers",
         (F.col("n_cards") - F.col("n_urls")).alias("dropped_same_url"),
-        (F.col("n_urls") - F.col("n_offers")).alias("dropped_same_offer"),
+        (F.col("n_keyed") - F.col("n_offers")).alias("dropped_same_offer"),
     )

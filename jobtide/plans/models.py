@@ -20,8 +20,6 @@ from jobtide.operators.current import current_offers
 from jobtide.operators.ranking import exact_quantiles
 
 CUT_DATE = dt.date(2025, 9, 1)
-CATEGORICAL = ["position_level", "contract_type", "work_mode", "work_schedule", "location_city",
-               "location_region", "specialization_general"]
 
 
 def _text(*cols: str) -> F.Column:
@@ -32,112 +30,33 @@ def _text(*cols: str) -> F.Column:
     return F.lower(F.concat_ws(" ", *parts))
 
 
-def _salary_frame(history: DataFrame) -> DataFrame:
-    cur = current_offers(history, CATEGORICAL + ["job_title", "technologies_required", "technologies_optional",
-                                                 "position_rank", "salary_equiv_monthly"])
-    return cur.select(
-        "offer_id", "scrap_date", "salary_equiv_monthly",
-        *[F.when(F.col(c).isNull() | (F.col(c) == ""), F.lit("none")).otherwise(F.col(c)).alias(c)
-          for c in CATEGORICAL],
-        F.coalesce(F.col("position_rank"), F.lit(0)).cast("double").alias("rank"),
-        F.lower(F.coalesce(F.col("job_title"), F.lit(""))).alias("title_text"),
-        F.coalesce(F.col("technologies_required"), F.array()).alias("tech_req"),
-        F.coalesce(F.col("technologies_optional"), F.array()).alias("tech_opt"),
-    )
-
-
-# Candidate key sets for the salary model: seniority alone, or refined by one more column.
-SALARY_KEY_SETS = [
-    ["position_level"],
-    ["position_level", "contract_type"],
-    ["position_level", "specialization_general"],
-    ["position_level", "location_city"],
-    ["position_level", "work_schedule"],
-]
-# Groups with fewer training offers fall back to the seniority median.
-MIN_GROUP = 20
-# The last month before the cut validates the choice of key set.
-VALIDATION_DAYS = 31
-
-
-def _group_medians(train: DataFrame, keys: list[str]) -> DataFrame:
-    med = exact_quantiles(train, keys, "salary_equiv_monthly", {"_m": 0.5}, count_name="_n")
-    return med.where(F.col("_n") >= MIN_GROUP).select(*keys, F.col("_m").alias("_group_median"))
-
-
-def _predict(rows: DataFrame, train: DataFrame, keys: list[str]) -> DataFrame:
-    level = exact_quantiles(train, ["position_level"], "salary_equiv_monthly", {"_level_median": 0.5}) \
-        .select("position_level", "_level_median")
-    overall = _median_of(train, "salary_equiv_monthly").select("median").scalar()
-    out = rows.join(level, "position_level", "left")
-    if keys != ["position_level"]:
-        out = out.join(_group_medians(train, keys), keys, "left")
-    else:
-        out = out.withColumn("_group_median", F.lit(None).cast("double"))
-    return out.withColumn("predicted_monthly",
-                          F.coalesce("_group_median", "_level_median", overall).cast("double"))
-
-
-def _median_of(df: DataFrame, col) -> DataFrame:
-    """One-row median of ``col`` over ``df``, computed without gathering the values in one task."""
-    values = df.select(F.lit(1).alias("_all"), F.col(col).alias("_v") if isinstance(col, str) else col.alias("_v"))
-    return exact_quantiles(values, ["_all"], "_v", {"median": 0.5}, count_name="_n")
-
-
-def _mdape(pred: DataFrame):
-    actual = F.col("salary_equiv_monthly")
-    known = pred.where(actual.isNotNull() & (actual > 0))
-    row = _median_of(known, F.abs(F.col("predicted_monthly") - actual) / actual).first()
-    return None if row is None else row["median"]
-
-
-def choose_salary_keys(train: DataFrame, cut=CUT_DATE) -> list[str]:
-    """The key set whose grouped medians, fitted before the last month, predict that month best.
-
-    Ties go to the simpler grouping.
-    """
-    val_start = F.lit(cut - dt.timedelta(days=VALIDATION_DAYS))
-    fit = train.where(F.col("scrap_date") < val_start)
-    hold = train.where(F.col("scrap_date") >= val_start)
-    scores = []
-    for keys in SALARY_KEY_SETS:
-        score = _mdape(_predict(hold, fit, keys))
-        scores.append((float("inf") if score is None else score, len(keys), keys))
-    return min(scores, key=lambda s: (s[0], s[1]))[2]
-
-
 def salary_prediction(history: DataFrame, cut=CUT_DATE) -> tuple[DataFrame, DataFrame]:
     """(predictions, report): predicted monthly salary of offers on or after ``cut``.
 
-    The model predicts the median training salary of the offer's group,
-    where the grouping (seniority, optionally refined by contract,
-    specialisation, city or schedule) is chosen on the last month before the
-    cut; small groups fall back to the seniority median, then to the overall
-    median. Salary columns are never features. Medians minimise absolute
-    error and are robust to the daily rates that an unknown pay period leaves
-    in the labels. ``report`` holds the chosen grouping and the median
-    absolute relative error of the model and of the per-level median
-    baseline on scored offers with a known salary.
+    The prediction is the median salary of earlier offers of the same
+    seniority, or of all earlier offers for a level without any. Other columns
+    carry no further signal, and medians are robust to the daily rates that an
+    unknown pay period leaves in the labels. ``report`` holds the number of
+    scored offers with a known salary and their median absolute relative error.
     """
-    frame = _salary_frame(history)
-    day = F.lit(cut)
-    train = frame.where((F.col("scrap_date") < day) & F.col("salary_equiv_monthly").isNotNull()
-                        & (F.col("salary_equiv_monthly") > 0))
-    keys = choose_salary_keys(train, cut)
-    scored = _predict(frame.where(F.col("scrap_date") >= day), train, keys)
-    baseline = _predict(frame.where(F.col("scrap_date") >= day), train, ["position_level"]) \
-        .select("offer_id", F.col("predicted_monthly").alias("_baseline"))
-    both = scored.join(baseline, "offer_id")
+    cur = current_offers(history, ["position_level", "salary_equiv_monthly"])
+    paid = F.col("salary_equiv_monthly") > 0
+    train = cur.where(paid & (F.col("scrap_date") < F.lit(cut)))
+    levels = exact_quantiles(train, ["position_level"], "salary_equiv_monthly", {"level_median": 0.5})
+    overall = _median_of(train, F.col("salary_equiv_monthly")).select("median").scalar()
+    scored = cur.where(F.col("scrap_date") >= F.lit(cut)).join(levels, "position_level", "left") \
+        .withColumn("predicted_monthly", F.coalesce("level_median", overall).cast("double"))
     actual = F.col("salary_equiv_monthly")
-    known = both.where(actual.isNotNull() & (actual > 0))
-    model = _median_of(known, F.abs(F.col("predicted_monthly") - actual) / actual)
-    base = _median_of(known, F.abs(F.col("_baseline") - actual) / actual)
-    report = model.select(F.col("_n").alias("n_scored"), F.col("median").alias("model_mdape"), "_all") \
-        .join(base.select(F.col("median").alias("baseline_mdape"), "_all"), "_all") \
-        .select("n_scored", "model_mdape", "baseline_mdape", F.lit(",".join(keys)).alias("grouping"))
+    report = _median_of(scored.where(paid), F.abs(F.col("predicted_monthly") - actual) / actual) \
+        .select(F.col("_n").alias("n_scored"), F.col("median").alias("model_mdape"))
     return scored.select("offer_id", "predicted_monthly"), report
 
 
+def _median_of(df: DataFrame, value: F.Column) -> DataFrame:
+    """One-row median of ``value`` over ``df``, computed without gathering the values in one task."""
+    return exact_quantiles(df.select(F.lit(1).alias("_all"), value.alias("_v")), ["_all"], "_v", {"median": 0.5}, count_name="_n")
+
+
 def specialization_model_pipeline() -> Pipeline:
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}+#]+")
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14)

@@ -717,19 +717,16 @@ SELECT offer_id, previous_scrap_date, scrap_date, previous_valid_until, valid_un
        (valid_until - previous_valid_until)::INTEGER AS shift_days
 FROM p WHERE previous_scrap_date IS NOT NULL AND valid_until IS DISTINCT FROM previous_valid_until"""
 
-# Companies need at least this many current offers stating a salary to get a band.
-MIN_PAID_OFFERS = 5
 
-
-def company_salary_bands(history: DataFrame, min_paid: int = MIN_PAID_OFFERS, current: DataFrame | None = None) -> DataFrame:
-    """Exact quartiles of monthly salary per company with enough paid current offers."""
+def company_salary_bands(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """Exact quartiles of monthly salary per company with a paid current offer."""
     cur = _current(history, ["company_name", "salary_equiv_monthly"], current)
     named = cur.where(F.col("company_name").isNotNull())
     counts = named.groupBy("company_name").agg(
         F.count(F.lit(1)).alias("n_offers"), F.count("salary_equiv_monthly").alias("n_paid"))
     q = exact_quantiles(named, ["company_name"], "salary_equiv_monthly",
                         {"p25": 0.25, "p50": 0.5, "p75": 0.75}, count_name="_n")
-    out = counts.where(F.col("n_paid") >= min_paid).join(q, "company_name")
+    out = counts.where("n_paid > 0").join(q, "company_name")
     return out.select("company_name", "n_offers", "n_paid",
                       _share(F.col("n_paid"), F.col("n_offers")).alias("paid_share"), "p25", "p50", "p75")
 
@@ -739,7 +736,7 @@ SELECT company_name, count(*) AS n_offers, count(salary_equiv_monthly) AS n_paid
        count(salary_equiv_monthly)::DOUBLE / count(*) AS paid_share,
        quantile_cont(salary_equiv_monthly, 0.25) AS p25, quantile_cont(salary_equiv_monthly, 0.5) AS p50,
        quantile_cont(salary_equiv_monthly, 0.75) AS p75
-FROM cur WHERE company_name IS NOT NULL GROUP BY 1 HAVING count(salary_equiv_monthly) >= 5"""
+FROM cur WHERE company_name IS NOT NULL GROUP BY 1 HAVING count(salary_equiv_monthly) > 0"""
 
 
 def materialize_current_offers(history: DataFrame, path: str) -> None:

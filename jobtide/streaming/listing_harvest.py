@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from jobtide.operators.extract import BOARD_BASE_URL, listing_page_cards
 from jobtide.plans.harvest import MAX_PAGES, harvest_crawled, mark_crawl_ends
 from jobtide.schemas import LISTING_PAGES, RAW
-from jobtide.sources.stages import read_stage_days, write_stage
+from jobtide.sources.stages import conform, read_stage_days, write_stage
 
 
 def start_listing_harvest(spark: SparkSession, landing_dir: str, raw_dir: str, work_dir: str, checkpoint: str,
@@ -75,5 +75,11 @@ def _done_days(spark: SparkSession, work: str) -> DataFrame:
         return spark.createDataFrame([], "scrap_date date")
 
 
-def read_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return read_stage_days(spark, raw_dir, RAW)
+def read_harvest(spark: SparkSession, raw_dir: str, work_dir: str, max_pages: int | None = MAX_PAGES) -> DataFrame:
+    """Raw rows of all days so far: those written, and those still open harvested from their stored pages."""
+    work = work_dir.rstrip("/")
+    stored = spark.read.option("basePath", f"{work}/pages").parquet(f"{work}/pages").drop("batch")
+    pending = harvest_crawled(mark_crawl_ends(stored.join(_done_days(spark, work), "scrap_date", "left_anti"), max_pages))
+    if _done_days(spark, work).isEmpty():
+        return conform(pending, RAW)
+    return read_stage_days(spark, raw_dir, RAW).unionByName(conform(pending, RAW))

@@ -3,7 +3,7 @@
 Event time is the snapshot day. A day's rows may arrive up to two days after
 later days, and the same offer row may arrive twice in different batches.
 The stream deduplicates ``(offer_id, day)`` and counts per one-day window
-under a two-day watermark, appending each day once it is final. Days still
+under a three-day watermark, appending each day once it is final. Days still
 inside the lateness bound when the input ends are not final yet; readers
 get them from :func:`open_day_counts`, computed in batch from the same files.
 """
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from jobtide.plans.reports import tech_set
 from jobtide.schemas import ENRICHED
 
-LATENESS = "2 days"
+# A day more than the lateness itself: rows that equal the watermark count as late.
+LATENESS = "3 days"
 
 
 def _offer_days(rows: DataFrame) -> DataFrame:

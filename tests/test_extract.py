@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from jobtide.operators import extract
-from jobtide.operators.pages import listing_cards, offer_fields, page_links
+from jobtide.operators.html import is_tag, resolve
+from jobtide.operators.pages import TEXT_SELECTORS, listing_cards, page_links
 from jobtide.operators.selection import recent_offer_ids, select_new_offers
 from jobtide.plans.daily import enrich_offers
 from jobtide.plans.harvest import harvest_listings, listing_page_health
@@ -51,6 +52,11 @@ DETAIL = """<h1 data-scroll-id="job-title"> </h1><h1 data-test="text-positionNam
 <script>var s = '<h1 data-scroll-id="job-title">Not this</h1></p>';</script><!-- <li>comment</li> -->"""
 
 
+def offer_fields(spark, html, **options):
+    pages = spark.createDataFrame([(1, html)], "fetch_id long, html string")
+    return tuple(extract.offer_details(pages, keep=["fetch_id"], **options).drop("fetch_id").first())
+
+
 def test_listing_cards_fixture():
     rows = listing_cards(LISTING, BASE)
     assert rows == [
@@ -61,8 +67,8 @@ def test_listing_cards_fixture():
     ]
 
 
-def test_offer_fields_fixture():
-    got = dict(zip(PAGE_FIELDS, offer_fields(DETAIL)))
+def test_offer_fields_fixture(spark):
+    got = dict(zip(PAGE_FIELDS, offer_fields(spark, DETAIL)))
     assert got["job_title"] == "Data Engineer"
     assert got["company_name"] == "Acme O firmie"
     assert got["salary_raw"] == "12\u00a0000–18\u00a0000 zł"
@@ -79,8 +85,21 @@ def test_offer_fields_fixture():
     assert got["technologies_optional"] is None
 
 
-def test_empty_page_gives_sixteen_nulls():
-    assert offer_fields("<html><body><p>Błąd 404</p></body></html>") == (None,) * 16
+def test_empty_page_gives_sixteen_nulls(spark):
+    assert offer_fields(spark, "<html><body><p>Błąd 404</p></body></html>") == (None,) * 16
+
+
+def test_caller_can_add_a_work_mode_selector(spark):
+    more = {**TEXT_SELECTORS, "work_mode": [*TEXT_SELECTORS["work_mode"], is_tag("li", data_test="sections-benefit-work-modes-other")]}
+    got = dict(zip(PAGE_FIELDS, offer_fields(spark, DETAIL, text_selectors=more)))
+    assert got["work_mode"] == "praca stacjonarna"
+
+
+def test_malformed_and_unusual_links():
+    assert resolve("https://a.example/x/", "http://[bad") is None
+    assert resolve("https://a.example/x/", "https://b.example/a/../c") == "https://b.example/c"
+    assert resolve("https://a.example/x", "y#") == "https://a.example/y#"
+    assert listing_cards('<div data-test="default-offer"><a data-test="link-offer" href="http://[bad">T</a></div>', BASE)[0][4] is None
 
 
 def test_page_links_rules():
@@ -182,7 +201,7 @@ def test_detail_extraction_job_matches_rows(spark):
         "fetch_id long, url string, scrap_date date, fetched_at timestamp_ntz, html string")
     rows = extract.offer_details(details).collect()
     assert len(rows) == 1
-    assert tuple(rows[0][c] for c in PAGE_FIELDS) == offer_fields(DETAIL)
+    assert tuple(rows[0][c] for c in PAGE_FIELDS) == offer_fields(spark, DETAIL)
     assert rows[0]["fetch_id"] == 1 and rows[0]["url"] == "u1"
 
 

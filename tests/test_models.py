@@ -11,11 +11,16 @@ from jobtide.sources.stages import read_table
 from tests.conftest import tables_dir
 
 
-def test_salary_prediction_not_worse_than_level_median(spark):
+def test_salary_prediction_error(spark):
     history = read_table(spark, tables_dir("sf0.01"), "offer_history")
     preds, report = models.salary_prediction(history)
     r = report.first()
-    assert r["n_scored"] > 0 and r["model_mdape"] <= r["baseline_mdape"]
+    assert r["n_scored"] > 0 and r["model_mdape"] < 0.25
+    # The median of earlier offers of the level, worked out with pandas.
+    last = history.toPandas().sort_values("scrap_date").drop_duplicates("offer_id", keep="last")
+    paid = last[(last.scrap_date < dt.date(2025, 9, 1)) & (last.salary_equiv_monthly > 0)]
+    levels = last.set_index("offer_id").position_level.map(paid.groupby("position_level").salary_equiv_monthly.median())
+    assert all(abs(levels[p["offer_id"]] - p["predicted_monthly"]) < 1e-6 for p in preds.collect())
     later = history.where(F.col("scrap_date") >= F.lit(dt.date(2025, 9, 1))).select("offer_id").distinct()
     assert preds.count() == preds.join(later, "offer_id", "left_semi").count()
     assert preds.where(F.col("predicted_monthly") <= 0).count() == 0

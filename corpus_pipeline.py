@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.llm.line_dedup import drop_repeated_lines
+from jobtide.llm.members import without_ids
 from jobtide.llm.ngram_join import near_duplicates
 from jobtide.llm.packing import pack_documents, word_lengths
 from jobtide.llm.quality import score_quality
@@ -17,13 +18,13 @@ from jobtide.sources.stages import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model of the labelled ones doesn't find toxic."""
     scores = score_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(scores.where("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, scores.where("predicted = 1"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose perplexity is within the range of trusted ones."""
     scores = score_quality(docs, read_table(spark, sf_dir, "labels").where("quality = 1"))
-    return docs.join(scores.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, scores.where("not kept"))
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
     groups = near_duplicates(docs, words=5, percent=80)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, groups.where("doc_id != component_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,16 +30,41 @@ def passes(found: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (found[place // 64] >> (place % 64)) & 1 == 1
 
 
+def _holds(found: Broadcast):
+    """A column function: whether a long may be among the ids. Only that column goes to Python, not the texts beside it."""
+
+    @F.pandas_udf("boolean")
+    def holds(values: pd.Series) -> pd.Series:
+        return pd.Series(passes(found.value, values.fillna(0).to_numpy(np.int64)) & values.notna().to_numpy())
+
+    return holds
+
+
 def split_by_ids(rows: DataFrame, column: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``rows`` whose long ``column`` may be among ``ids``, and the others, which certainly aren't; null isn't."""
-    found = id_filter(ids)
+    among = _holds(id_filter(ids))(F.col(column).cast("long"))
+    return rows.where(among), rows.where(~among)
+
+
+def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose doc_id isn't in ``ids(doc_id)``; few others than those to be dropped are shuffled."""
+    ids = ids.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").checkpoint()
+    maybe, rest = split_by_ids(rows, "doc_id", ids)
+    return maybe.join(ids, "doc_id", "left_anti").select(rows.columns).unionByName(rest)
+
 
-    def keep(wanted: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                values = batch.column(column)
-                among = passes(found.value, values.fill_null(0).to_numpy()) & ~values.is_null().to_numpy(zero_copy_only=False)
-                yield batch.filter(pa.array(among == wanted))
-        return run
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(label, text)`` of the rows of ``docs(doc_id, text)`` that ``labels(doc_id, label)`` names; labels are 0 or 1.
 
-    return rows.mapInArrow(keep(True), rows.schema), rows.mapInArrow(keep(False), rows.schema)
+    A bit map per label, and one of the ids without any, settle most rows
+    where they lie. Only texts whose id shares its bit with an id of another
+    label go through a join.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "label")
+    known = docs.select("doc_id").distinct().join(labels, "doc_id", "left").checkpoint()
+    kinds = [_holds(id_filter(known.where(F.col("label").eqNullSafe(F.lit(kind))).select("doc_id")))("doc_id") for kind in (0, 1, None)]
+    marked = docs.select("doc_id", "text", *[held.cast("int").alias(name) for name, held in zip(("ordinary", "marked", "unnamed"), kinds)])
+    several = F.col("ordinary") + F.col("marked") + F.col("unnamed") > 1
+    sure = marked.where(~several & (F.col("unnamed") == 0)).select(F.col("marked").alias("label"), "text")
+    return sure.unionByName(marked.where(several).select("doc_id", "text").join(labels, "doc_id").select("label", "text"))

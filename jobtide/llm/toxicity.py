@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.llm.char_model import ORDER, SPACE, count_grams, grams, kneser_ney, slices, symbol_table, symbols
+from jobtide.llm.members import with_labels
 from jobtide.operators.ranking import checkpoint_dir
 
 #: Added to an expression's length, so that a few odd characters weigh less than a word.
@@ -62,7 +63,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id") \
         .agg((F.max("toxic") > 0).cast("int").alias("label"))
-    counts = count_grams(docs.join(labels, "doc_id"), fold_case=True).checkpoint()
+    counts = count_grams(with_labels(docs, labels), fold_case=True).checkpoint()
     if counts.select("label").distinct().count() < 2:
         return docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     model = kneser_ney(counts, labels=2)

@@ -120,45 +120,51 @@ def similar_links(sets: list[np.ndarray], percent: int, groups: list[int] | None
     return links
 
 
-def _rare_cells(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(token, doc_id)``: n-grams that more than one text has and that belong to the rarest of each.
+def _low(percent: int) -> int:
+    """Hashes below this come first in the order of n-grams; they are a little more than a set needs."""
+    return int((100 - percent) * 1.35 / 100 * (1 << 63))
 
-    A set of n needs its first ``n - ceil(n * similarity) + 1`` n-grams in an
-    order common to all. That order begins with the n-grams whose hash is
-    low, by how many texts have them; so only these need counting.
+
+def _needed(size: int, percent: int) -> int:
+    """How many of its first n-grams a set must show, to have one in common with every similar set."""
+    return size - -(-percent * size // 100) + 1
+
+
+def _rare_cells(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(token, a)``: n-grams that more than one set has and that belong to the rarest of each.
+
+    ``sets(a, low, need)`` says how many n-grams of a set have a low hash and
+    how many it must show. The order common to all begins with the n-grams
+    whose hash is low, by how many texts have them; so only these need counting.
     """
-    limit = int((100 - percent) * 1.35 / 100 * (1 << 63))
+    limit = _low(percent)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()  # of equal sets, one per task is enough
         for batch in batches:
             out, rows = [], 0
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+            for text in batch.column("text"):
                 found = shingle_set(text.as_py() or "", words)
                 if not len(found) or (key := set_key(found)) in seen:
                     continue
                 seen.add(key)
-                low, need = int(np.searchsorted(found, limit)), len(found) - -(-percent * len(found) // 100) + 1
-                chosen = found[:max(low, need)]
-                out.append((chosen, np.full(len(chosen), doc_id.as_py()), np.full(len(chosen), low, np.int32),
-                            np.full(len(chosen), need, np.int32)))
+                chosen = found[:max(int(np.searchsorted(found, limit)), _needed(len(found), percent))]
+                out.append((chosen, np.full(len(chosen), key[0])))
                 rows += len(chosen)
                 if rows > 200_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=names)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=["token", "a"])
                     out, rows = [], 0
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=["token", "a"])
 
-    names = ["token", "doc_id", "low", "need"]
-    rows = docs.mapInArrow(emit, "token long, doc_id long, low int, need int")
     same = Window.partitionBy("token")
-    shared = rows.select("*", F.min("doc_id").over(same).alias("first"), F.max("doc_id").over(same).alias("last"),
-                         F.count(F.lit(1)).over(same).alias("texts")).where("first != last")
-    counted = F.col("token") < limit
-    place = F.row_number().over(Window.partitionBy("doc_id", "low", counted).orderBy("texts", "token"))
-    shared_low = F.count(F.lit(1)).over(Window.partitionBy("doc_id", "low", counted))
-    return shared.select("token", "doc_id", "need", "low", counted.alias("counted"), place.alias("place"), shared_low.alias("shared_low")) \
-        .where("not counted or low - shared_low + place <= need").select("token", "doc_id")
+    shared = docs.select("text").mapInArrow(emit, "token long, a long") \
+        .select("*", F.min("a").over(same).alias("first"), F.max("a").over(same).alias("last"), F.count(F.lit(1)).over(same).alias("texts")) \
+        .where("first != last").select("token", "a", "texts").distinct()
+    of_set = Window.partitionBy("a", "counted")
+    return shared.join(sets, "a").withColumn("counted", F.col("token") < limit) \
+        .select("*", F.row_number().over(of_set.orderBy("texts", "token")).alias("place"), F.count(F.lit(1)).over(of_set).alias("shared_low")) \
+        .where("not counted or low - shared_low + place <= need").select("token", "a")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, group_chars: int = GROUP_CHARS) -> DataFrame:
@@ -174,20 +180,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, group_ch
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
+    limit = _low(percent)
+
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(text.as_py() or "", words) for text in batch.column("text")]
             keys = [set_key(values) for values in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(list(map(len, found)), pa.int64()),
-                 pa.array([k[0] for k in keys], pa.int64()), pa.array([k[1] for k in keys], pa.int64())],
-                names=["doc_id", "n_shingles", "a", "b"])
+                 pa.array([k[0] for k in keys], pa.int64()), pa.array([k[1] for k in keys], pa.int64()),
+                 pa.array([int(np.searchsorted(values, limit)) for values in found], pa.int64()),
+                 pa.array([_needed(len(values), percent) for values in found], pa.int64())],
+                names=["doc_id", "n_shingles", "a", "b", "low", "need"])
 
-    sets = docs.mapInArrow(summarise, "doc_id long, n_shingles long, a long, b long").checkpoint()
+    sets = docs.mapInArrow(summarise, "doc_id long, n_shingles long, a long, b long, low long, need long").checkpoint()
     full = sets.where("n_shingles > 0 and doc_id is not null")
-    equal = full.join(full.groupBy("a", "b").agg(F.min("doc_id").alias("rep")), ["a", "b"]).select("doc_id", "rep").distinct().checkpoint()
+    reps = full.groupBy("a", "b").agg(F.min("doc_id").alias("rep"), F.min("low").alias("low"), F.max("need").alias("need")).checkpoint()
+    equal = full.join(reps, ["a", "b"]).select("doc_id", "rep").distinct().checkpoint()
 
-    cells = _rare_cells(docs.where("doc_id is not null"), words, percent).join(equal, "doc_id").select("token", "rep").distinct().checkpoint()
+    needs = reps.groupBy("a").agg(F.min("low").alias("low"), F.max("need").alias("need"))
+    cells = _rare_cells(docs.where("doc_id is not null"), needs, words, percent).join(reps, "a").select("token", "rep").distinct().checkpoint()
     firsts = cells.groupBy("token").agg(F.min("rep").alias("first"), F.max("rep").alias("last")).where("first != last")
     candidates = cells.join(firsts, "token").select(F.col("rep").alias("src"), F.col("first").alias("dst")).distinct()
     blocks = connected_components(candidates).checkpoint()

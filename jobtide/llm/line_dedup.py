@@ -162,7 +162,8 @@ def _line_sets(docs: DataFrame, rarity: Broadcast, wanted: DataFrame) -> DataFra
                     [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))],
                     names=["a", "b", "tokens"])
 
-    return docs.select("text").mapInArrow(find, "a long, b long, tokens binary").groupBy("a", "b").agg(F.first("tokens").alias("tokens"))
+    return docs.select("text").mapInArrow(find, "a long, b long, tokens binary") \
+        .repartition("a").groupBy("a", "b").agg(F.first("tokens").alias("tokens"))
 
 
 def later_matches(sets: list[np.ndarray], places: list[int], asks: list[bool], percent: int) -> list[int]:
@@ -233,17 +234,23 @@ def repeated_lines(docs: DataFrame, percent: int = 80, group: int = GROUP) -> Da
     # Tokens that the very same lines share say the same: one of them is enough.
     members = shared.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.bit_xor("a").alias("x"), F.bit_xor(F.xxhash64("a")).alias("y"))
     chosen = members.groupBy("size", "x", "y").agg(F.min("token").alias("token")) \
-        .select("token", F.ceil(F.col("size") / group).cast("long").alias("parts"))
-    sets = _line_sets(docs, rarity, shared.select("a")).join(firsts, ["a", "b"])
-    cells = shared.join(chosen, "token").join(sets, "a")
+        .select("token", F.ceil(F.col("size") / group).cast("long").alias("parts")).checkpoint()
+    large = chosen.where("parts > 1")
+
+    def cells(of: DataFrame) -> DataFrame:
+        """The lines that share the tokens ``of``, with all tokens of each."""
+        members = shared.join(of, "token")
+        first = firsts.select("a", F.col("b").alias("other"), "first")
+        # Compared by XOR, b is no key of the join, so that the sets stay where ``a`` has put them.
+        sets = _line_sets(docs, rarity, members.select("a")).join(first, "a").where(F.col("b").bitwiseXOR(F.col("other")) == 0)
+        return sets.drop("other").join(members, "a")
 
     def part() -> Column:
         return F.pmod(F.xxhash64("a"), F.col("parts"))
 
-    near = _compare(cells.withColumn("part", part()).withColumn("asks", F.lit(True)), percent).checkpoint()
-    large = cells.where("parts > 1")
-    if not chosen.where("parts > 1").isEmpty():  # what found no match in its own part of a large cell also asks the others
-        open_ = large.join(near.withColumn("matched", F.lit(True)), ["a", "b"], "left")
+    near = _compare(cells(chosen).withColumn("part", part()).withColumn("asks", F.lit(True)), percent).checkpoint()
+    if not large.isEmpty():  # what found no match in its own part of a large cell also asks the others
+        open_ = cells(large).join(near.withColumn("matched", F.lit(True)), ["a", "b"], "left")
         own = open_.where("matched").withColumn("part", part())
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
         asking = open_.where("matched is null").withColumn("part", every)

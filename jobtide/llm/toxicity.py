@@ -1,40 +1,136 @@
-"""Toxicity scores from two character models, one of toxic and one of ordinary text.
+"""Toxicity scores from two models of expressions, one of toxic and one of ordinary text.
 
-Both are Kneser-Ney models with shared backoff counts. Every expression (a
-run without white space) gets the difference of its log-likelihoods under the
-two models, divided by its length; a text is as toxic as its worst expression,
-so one insult in a long text is not averaged away. A logistic curve fitted on
-the labelled texts turns that into a score from 0 to 1.
+An expression is a run of letters in lower case. Both models are Kneser-Ney
+models that read it in two steps, its stem (the first letters) and then the
+rest. What a class hasn't seen often backs off to shared counts: how many
+different expressions the labelled texts of either class hold with that stem.
+So a new form of a known insult still counts, and a chance meeting doesn't.
+
+A text's score compares its log-likelihoods under both models, summed over the
+expressions that clearly lean towards toxic text and divided by the text's
+length. A logistic curve fitted on the labelled texts turns that into 0 to 1.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from jobtide.llm.char_model import ORDER, SPACE, count_grams, grams, kneser_ney, slices, symbol_table, symbols
-from jobtide.llm.members import with_labels
+from jobtide.llm.char_model import slices
+from jobtide.llm.members import id_filter, passes, with_labels
 from jobtide.operators.ranking import checkpoint_dir
 
-#: Added to an expression's length, so that a few odd characters weigh less than a word.
-SHORT = 4
-STEP = 0.05
+LETTERS = re.compile(r"[^\W\d_]+")
+STEM = 5
+DISCOUNT = 0.75
+#: An expression counts if it is e**3, or 20, times likelier in toxic than in ordinary text.
+LEAN = 3.0
+#: Added to a text's length, so that one expression in a very short text isn't everything.
+SHORT = 20
+#: Expressions that a task counts before it passes them on.
+HELD = 1 << 21
+STEP, MOST = 0.05, 20.0
+
+
+def expressions(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the stem and the whole of each distinct expression."""
+    found: set[str] = set()
+    for part in slices(text or ""):
+        found.update(LETTERS.findall(part.lower()))
+    stems = np.fromiter((xxh64_intdigest(word[:STEM]) for word in found), np.uint64, len(found))
+    words = np.fromiter((xxh64_intdigest(word) for word in found), np.uint64, len(found))
+    return (stems >> np.uint64(1)).astype(np.int64), (words >> np.uint64(1)).astype(np.int64)
+
 
+def count_expressions(texts: DataFrame) -> DataFrame:
+    """``(stem, word, ordinary, toxic)``: in how many of ``texts(label, text)`` with label 0 and 1 each expression is."""
 
-def worst_expression(text: str | None, ratio: np.ndarray, table: np.ndarray) -> float:
-    """The largest length-normalised log-likelihood ratio among the text's expressions."""
-    worst = -np.inf
-    for part in slices(text or ""):
-        found = symbols(part, table)
-        ends = np.flatnonzero(found[ORDER - 1:] == SPACE)
-        starts = np.r_[0, ends[:-1] + 1]
-        sums = np.add.reduceat(ratio[grams(found)], starts)
-        worst = max(worst, float((sums / (ends - starts + 1 + SHORT)).max()))
-    return worst
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list] = {0: [], 1: []}
+
+        def added(label: int) -> pa.RecordBatch:
+            stems, words = (np.concatenate([pair[i] for pair in held[label]]) for i in (0, 1))
+            held[label] = []
+            words, first, n = np.unique(words, return_index=True, return_counts=True)
+            none = np.zeros(len(n), np.int64)
+            columns = [stems[first], words, none if label else n, n if label else none]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["stem", "word", "ordinary", "toxic"])
+
+        sizes = [0, 0]
+        for batch in batches:
+            for label, text in zip(batch.column("label").to_pylist(), batch.column("text")):
+                held[label].append(expressions(text.as_py()))
+                sizes[label] += len(held[label][-1][0])
+                if sizes[label] > HELD:
+                    yield added(label)
+                    sizes[label] = 0
+        yield from (added(label) for label in (0, 1) if held[label])
+
+    return texts.select("label", "text").mapInArrow(count, "stem long, word long, ordinary long, toxic long") \
+        .groupBy("stem", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+
+
+def _lean(totals: dict, seen: bool = True, without: str | None = None) -> Column:
+    """Log-likelihood of an expression in toxic text less that in ordinary text.
+
+    ``seen`` is false for expressions that no labelled text has. ``without``
+    names the class whose counts leave out one text, for scores of that text itself.
+    """
+
+    def log_likelihood(kind: str) -> Column:
+        own = int(kind == without)
+        n = F.col(kind) - own if seen else F.lit(0)
+        of_stem = F.col(f"{kind}_of_stem") - own
+        kinds = F.greatest(F.col(f"{kind}_kinds") - (F.when(n == 0, own).otherwise(0)), F.lit(1))
+        stem = (F.greatest(of_stem - DISCOUNT, F.lit(0.0))
+                + DISCOUNT * totals[f"{kind}_stems"] * F.col("kinds") / totals["kinds"]) / totals[kind]
+        rest = F.when(of_stem > 0, (F.greatest(n - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds / F.col("kinds")) / of_stem) \
+            .otherwise(1 / F.col("kinds"))
+        return F.log(stem) + F.log(rest)
+
+    return log_likelihood("toxic") - log_likelihood("ordinary")
+
+
+def leaning_expressions(counts: DataFrame, totals: dict, stems: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What leans towards toxic text: ``(word, lean, lean_toxic, lean_ordinary)`` and, for new words, ``(stem, new)``.
+
+    The second and third figure are for labelled texts of that class, which
+    don't count themselves. All known words of a stem in the second table are in the first.
+    """
+    rated = counts.join(stems, "stem").select(
+        "word", _lean(totals).alias("lean"), _lean(totals, without="toxic").alias("lean_toxic"),
+        _lean(totals, without="ordinary").alias("lean_ordinary"), _lean(totals, seen=False).alias("new"))
+    words = rated.where(F.greatest("lean", "lean_toxic", "lean_ordinary", "new") > LEAN).drop("new")
+    return words, stems.select("stem", _lean(totals, seen=False).alias("new")).where(F.col("new") > LEAN)
+
+
+def _find(docs: DataFrame, words: DataFrame, stems: DataFrame) -> DataFrame:
+    """``(row, doc_id, length, stems, words)`` of every text, with those of its expressions that may be in the tables."""
+    known, begun = id_filter(words.select("word")), id_filter(stems.select("stem"))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths, kept = [], ([], [])
+            for text in batch.column("text"):
+                stem, word = expressions(text.as_py())
+                maybe = passes(known.value, word) | passes(begun.value, stem)
+                lengths.append(len(word))
+                kept[0].append(stem[maybe])
+                kept[1].append(word[maybe])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("doc_id"), pa.array(lengths, pa.int64()),
+                 *[pa.array(column, pa.list_(pa.int64())) for column in kept]],
+                names=["row", "doc_id", "length", "stems", "words"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text") \
+        .mapInArrow(find, f"row long, doc_id {kind}, length long, stems array<long>, words array<long>")
 
 
 def _fit_logistic(table: list) -> tuple[float, float]:
@@ -63,24 +159,32 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id") \
         .agg((F.max("toxic") > 0).cast("int").alias("label"))
-    counts = count_grams(with_labels(docs, labels), fold_case=True).checkpoint()
-    if counts.select("label").distinct().count() < 2:
+    counts = count_expressions(with_labels(docs, labels)).checkpoint()
+    stems = counts.groupBy("stem").agg(
+        F.count(F.lit(1)).alias("kinds"),
+        *[F.sum(kind).alias(f"{kind}_of_stem") for kind in ("toxic", "ordinary")],
+        *[F.count_if(F.col(kind) > 0).alias(f"{kind}_kinds") for kind in ("toxic", "ordinary")]).checkpoint()
+    totals = stems.agg(
+        F.sum("kinds").alias("kinds"), *[F.sum(f"{kind}_of_stem").alias(kind) for kind in ("toxic", "ordinary")],
+        *[F.count_if(F.col(f"{kind}_of_stem") > 0).alias(f"{kind}_stems") for kind in ("toxic", "ordinary")]).first().asDict()
+    if not totals["toxic"] or not totals["ordinary"]:
         return docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
-    model = kneser_ney(counts, labels=2)
-    shared = docs.sparkSession.sparkContext.broadcast(model[1] - model[0])  # 4 MB at any input size
-
-    table = symbol_table(fold_case=True)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            worst = [worst_expression(text.as_py(), shared.value, table) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(worst, pa.float64())],
-                                             names=["doc_id", "worst"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.mapInArrow(score, f"doc_id {kind}, worst double").checkpoint()
-    step = F.round(F.greatest(F.least("worst", F.lit(20.0)), F.lit(-20.0)) / STEP).cast("int")
-    bins = scored.join(labels, "doc_id").groupBy(step.alias("bin"), "label").count().collect()  # at most 1,602 rows
+    words, begun = (table.checkpoint() for table in leaning_expressions(counts, totals, stems))
+    found = _find(docs, words, begun).checkpoint()
+    hits = found.where(F.size("words") > 0).dropDuplicates(["row"]) \
+        .select("row", F.explode(F.arrays_zip("stems", "words")).alias("hit")) \
+        .select("row", F.col("hit.stems").alias("stem"), F.col("hit.words").alias("word"))
+    rated = hits.join(words, "word", "left").join(begun, "stem", "left")
+    kinds = ("lean", "lean_toxic", "lean_ordinary")
+    sums = rated.groupBy("row").agg(*[
+        F.sum(F.when(F.coalesce(kind, "new") > LEAN, F.coalesce(kind, "new"))).alias(kind) for kind in kinds])
+    per_length = [(100 * F.coalesce(kind, F.lit(0.0)) / (F.col("length") + SHORT)).alias(kind) for kind in kinds]
+    scored = found.select("row", "doc_id", "length").join(sums, "row", "left").select("doc_id", *per_length).checkpoint()
+
+    own = F.when(F.col("label") == 1, F.col("lean_toxic")).otherwise(F.col("lean_ordinary"))
+    step = F.round(F.least(own, F.lit(MOST)) / STEP).cast("int")
+    bins = scored.join(labels, "doc_id").groupBy(step.alias("bin"), "label").count().collect()  # at most 802 rows
     slope, offset = _fit_logistic(bins)
-    score = 1 / (1 + F.exp(-(F.col("worst") * slope + offset)))
+    score = 1 / (1 + F.exp(-(F.col("lean") * slope + offset)))
     return scored.select("doc_id", score.alias("score"), (score >= threshold).cast("int").alias("predicted"))

@@ -9,15 +9,21 @@ from jobtide.operators.current import current_offers
 from jobtide.operators.ranking import exact_quantiles
 from jobtide.plans.reports import tech_set
 
-# Relative standard deviation of the HyperLogLog++ sketch: estimates fall well inside 5%.
-DISTINCT_RSD = 0.01
+# 2**14 registers: a standard error of about 0.8%, so estimates fall well inside 5%.
+SKETCH_BITS = 14
 
 
 def approx_distinct_offers_by_company(history: DataFrame) -> DataFrame:
-    """Estimated distinct offers per company over the whole history (HyperLogLog++)."""
+    """Estimated distinct offers per company over the whole history.
+
+    The sketches hold only what they have seen until a company has thousands
+    of offers, so the many small companies cost a few bytes each.
+    """
     named = history.where(F.col("company_name").isNotNull())
+    # Hashed first, as sketches pass over empty strings.
+    offer = F.when(F.col("offer_id").isNotNull(), F.xxhash64("offer_id"))
     return named.groupBy("company_name").agg(
-        F.approx_count_distinct("offer_id", DISTINCT_RSD).cast("double").alias("n_offers_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(offer, SKETCH_BITS)).cast("double").alias("n_offers_approx"))
 
 
 def approx_salary_quantiles(history: DataFrame) -> DataFrame:

@@ -421,11 +421,10 @@ def technology_cooccurrence(history: DataFrame, current: DataFrame | None = None
     cur = _current(history, ["technologies_required"], current)
     sets = cur.select(F.array_sort(tech_set(F.col("technologies_required"))).alias("s")) \
         .where(F.size("s") > 0)
-    pairs = sets.select(F.explode(F.expr(
-        "flatten(transform(s, (a, i) -> transform(slice(s, i + 2, size(s)), b -> named_struct('a', a, 'b', b))))"
-    )).alias("p"))
-    n_pairs = pairs.groupBy(F.col("p.a").alias("tech_a"), F.col("p.b").alias("tech_b")) \
-        .agg(F.count(F.lit(1)).alias("n_offers"))
+    # Two explodes, so that pairs stream and an offer's pairs never stand in one array.
+    pairs = sets.select("s", F.posexplode("s").alias("i", "tech_a")) \
+        .select("tech_a", F.explode(F.slice("s", F.col("i") + 2, F.size("s"))).alias("tech_b"))
+    n_pairs = pairs.groupBy("tech_a", "tech_b").agg(F.count(F.lit(1)).alias("n_offers"))
     singles = sets.select(F.explode("s").alias("t")).groupBy("t").agg(F.count(F.lit(1)).alias("n_t"))
     n_sets = sets.select(F.count(F.lit(1))).scalar()
     a = singles.select(F.col("t").alias("tech_a"), F.col("n_t").alias("n_a"))

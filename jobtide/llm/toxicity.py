@@ -79,17 +79,19 @@ def count_expressions(texts: DataFrame) -> DataFrame:
 def _lean(totals: dict, seen: bool = True, without: str | None = None) -> Column:
     """Log-likelihood of an expression in toxic text less that in ordinary text.
 
-    ``seen`` is false for expressions that no labelled text has. ``without``
-    names the class whose counts leave out one text, for scores of that text itself.
+    ``seen`` is false for expressions that no labelled text has: only their
+    stem is compared, as neither model knows the rest. ``without`` names the class whose counts leave out one text, for scores of that text itself.
     """
 
     def log_likelihood(kind: str) -> Column:
         own = int(kind == without)
-        n = F.col(kind) - own if seen else F.lit(0)
         of_stem = F.col(f"{kind}_of_stem") - own
-        kinds = F.greatest(F.col(f"{kind}_kinds") - (F.when(n == 0, own).otherwise(0)), F.lit(1))
         stem = (F.greatest(of_stem - DISCOUNT, F.lit(0.0))
                 + DISCOUNT * totals[f"{kind}_stems"] * F.col("kinds") / totals["kinds"]) / totals[kind]
+        if not seen:
+            return F.log(stem)
+        n = F.col(kind) - own
+        kinds = F.greatest(F.col(f"{kind}_kinds") - F.when(n == 0, own).otherwise(0), F.lit(1))
         rest = F.when(of_stem > 0, (F.greatest(n - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds / F.col("kinds")) / of_stem) \
             .otherwise(1 / F.col("kinds"))
         return F.log(stem) + F.log(rest)

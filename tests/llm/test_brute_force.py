@@ -132,6 +132,23 @@ def test_toxic_texts_that_were_not_learned_from(spark):
     assert {r.score for r in nothing.select("score").distinct().collect()} == {0.0}
 
 
+def test_new_forms_of_toxic_words_count_and_lookalikes_do_not(spark):
+    # Invented words stand for insults here; "grubby" only begins like them.
+    rng = random.Random(9)
+    plain = [" ".join(rng.choice(["garden", "river", "market", "letter", "window", "grubby"]) for _ in range(30)) for _ in range(240)]
+    forms = ["grubzak" + end for end in ("en", "or", "il", "um", "ast")]
+    rows = [(i, f"{t} {rng.choice(forms)}, {rng.choice(forms).upper()}!" if i % 4 == 0 else t, int(i % 4 == 0)) for i, t in enumerate(plain)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    new = [(1000, plain[1] + " grubzakett grubzakolo", "x"), (1000, plain[1] + " grubzakett grubzakolo", "x"),
+           (None, plain[2], "x"), (1001, "grubby " * 50_000, None)]
+    docs = table.select("doc_id", "text", F.lit("x").alias("label")) \
+        .union(spark.createDataFrame(new, "doc_id long, text string, label string"))
+    got = score_toxicity(docs, table.select("doc_id", "toxic")).collect()
+    assert len(got) == len(rows) + len(new)
+    assert [r.predicted for r in got if r.doc_id == 1000] == [1, 1]
+    assert [r.predicted for r in got if r.doc_id in (None, 1001)] == [0, 0]
+
+
 def test_quality_rejects_what_trusted_texts_never_look_like(spark):
     rng = random.Random(8)
     words = ["garden", "river", "market", "letter", "window", "under", "the", "old"]

@@ -3,7 +3,9 @@
 1. Texts with equal n-gram sets count as one.
 2. Two sets that are similar enough share one of their rarest n-grams (those
    that fewest texts have). Sets connected through such n-grams form a block;
-   most texts have none in common with another and are done.
+   most texts have none in common with another and are done. Blocks too large
+   for one task are formed anew by the rarity of all their n-grams, which takes
+   apart texts that only share a template or a passage.
 3. Inside a block, sets hang in a tree whose nodes know the bits set by any
    n-gram below them and the range of set sizes. Pairs of nodes are followed
    down together and dropped as soon as their common bits can't hold the needed
@@ -18,7 +20,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.llm.hashing import set_key, shingle_set
@@ -29,6 +32,8 @@ from jobtide.operators.ranking import checkpoint_dir
 SIGNATURE_BITS, LEAF = 4_096, 64
 #: Characters of text that one task compares at a time; larger blocks are split.
 GROUP_CHARS = 24_000_000
+#: The largest hash of an n-gram.
+ALL = (1 << 63) - 1
 
 
 class Node:
@@ -121,7 +126,7 @@ def similar_links(sets: list[np.ndarray], percent: int, groups: list[int] | None
 
 
 def _low(percent: int) -> int:
-    """Hashes below this come first in the order of n-grams; they are a little more than a set needs."""
+    """Hashes up to this come first in the order of n-grams; they are a little more than a set needs."""
     return int((100 - percent) * 1.35 / 100 * (1 << 63))
 
 
@@ -130,14 +135,13 @@ def _needed(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
-def _rare_cells(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+def _rare_cells(docs: DataFrame, sets: DataFrame, words: int, percent: int, limit: int) -> DataFrame:
     """``(token, a)``: n-grams that more than one set has and that belong to the rarest of each.
 
-    ``sets(a, low, need)`` says how many n-grams of a set have a low hash and
-    how many it must show. The order common to all begins with the n-grams
+    ``sets(a, low, need)`` says how many n-grams of a set have a low hash, one
+    up to ``limit``, and how many it must show. The order common to all begins with the n-grams
     whose hash is low, by how many texts have them; so only these need counting.
     """
-    limit = _low(percent)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()  # of equal sets, one per task is enough
@@ -148,7 +152,7 @@ def _rare_cells(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> D
                 if not len(found) or (key := set_key(found)) in seen:
                     continue
                 seen.add(key)
-                chosen = found[:max(int(np.searchsorted(found, limit)), _needed(len(found), percent))]
+                chosen = found[:max(int(np.searchsorted(found, limit, "right")), _needed(len(found), percent))]
                 out.append((chosen, np.full(len(chosen), key[0])))
                 rows += len(chosen)
                 if rows > 200_000:
@@ -162,11 +166,20 @@ def _rare_cells(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> D
         .select("*", F.min("a").over(same).alias("first"), F.max("a").over(same).alias("last"), F.count(F.lit(1)).over(same).alias("texts")) \
         .where("first != last").select("token", "a", "texts").distinct()
     of_set = Window.partitionBy("a", "counted")
-    return shared.join(sets, "a").withColumn("counted", F.col("token") < limit) \
+    return shared.join(sets, "a").withColumn("counted", F.col("token") <= limit) \
         .select("*", F.row_number().over(of_set.orderBy("texts", "token")).alias("place"), F.count(F.lit(1)).over(of_set).alias("shared_low")) \
         .where("not counted or low - shared_low + place <= need").select("token", "a")
 
 
+def _blocks(docs: DataFrame, reps: DataFrame, words: int, percent: int, limit: int) -> DataFrame:
+    """``(node, component)`` of the sets in ``reps(a, rep, low, need)`` that share one of their rarest n-grams with another."""
+    needs = reps.groupBy("a").agg(F.min("low").alias("low"), F.max("need").alias("need"))
+    cells = _rare_cells(docs, needs, words, percent, limit).join(reps, "a").select("token", "rep").distinct().checkpoint()
+    firsts = cells.groupBy("token").agg(F.min("rep").alias("first"), F.max("rep").alias("last")).where("first != last")
+    candidates = cells.join(firsts, "token").select(F.col("rep").alias("src"), F.col("first").alias("dst")).distinct()
+    return connected_components(candidates).checkpoint()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, group_chars: int = GROUP_CHARS) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text)``, ids being longs.
 
@@ -189,24 +202,31 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, group_ch
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(list(map(len, found)), pa.int64()),
                  pa.array([k[0] for k in keys], pa.int64()), pa.array([k[1] for k in keys], pa.int64()),
-                 pa.array([int(np.searchsorted(values, limit)) for values in found], pa.int64()),
-                 pa.array([_needed(len(values), percent) for values in found], pa.int64())],
-                names=["doc_id", "n_shingles", "a", "b", "low", "need"])
+                 pa.array([int(np.searchsorted(values, limit, "right")) for values in found], pa.int64()),
+                 pa.array([_needed(len(values), percent) for values in found], pa.int64()),
+                 pc.cast(pc.utf8_length(batch.column("text")), pa.int64())],
+                names=["doc_id", "n_shingles", "a", "b", "low", "need", "chars"])
 
-    sets = docs.mapInArrow(summarise, "doc_id long, n_shingles long, a long, b long, low long, need long").checkpoint()
+    sets = docs.mapInArrow(summarise, "doc_id long, n_shingles long, a long, b long, low long, need long, chars long").checkpoint()
     full = sets.where("n_shingles > 0 and doc_id is not null")
-    reps = full.groupBy("a", "b").agg(F.min("doc_id").alias("rep"), F.min("low").alias("low"), F.max("need").alias("need")).checkpoint()
+    reps = full.groupBy("a", "b").agg(F.min("doc_id").alias("rep"), F.min("low").alias("low"), F.max("need").alias("need"),
+                                      F.min("n_shingles").alias("size"), F.max("chars").alias("chars")).checkpoint()
     equal = full.join(reps, ["a", "b"]).select("doc_id", "rep").distinct().checkpoint()
 
-    needs = reps.groupBy("a").agg(F.min("low").alias("low"), F.max("need").alias("need"))
-    cells = _rare_cells(docs.where("doc_id is not null"), needs, words, percent).join(reps, "a").select("token", "rep").distinct().checkpoint()
-    firsts = cells.groupBy("token").agg(F.min("rep").alias("first"), F.max("rep").alias("last")).where("first != last")
-    candidates = cells.join(firsts, "token").select(F.col("rep").alias("src"), F.col("first").alias("dst")).distinct()
-    blocks = connected_components(candidates).checkpoint()
+    blocks = _blocks(docs.where("doc_id is not null"), reps, words, percent, limit)
+
+    def members(blocks: DataFrame) -> DataFrame:
+        maybe, _ = split_by_ids(docs, "doc_id", blocks.select("node"))
+        return maybe.join(blocks.select(F.col("node").alias("doc_id"), F.col("component").alias("block")), "doc_id")
 
-    maybe, _ = split_by_ids(docs, "doc_id", blocks.select("node"))
-    members = maybe.join(blocks.select(F.col("node").alias("doc_id"), F.col("component").alias("block")), "doc_id")
-    links = _block_links(members, words, percent, group_chars)
+    large = blocks.join(reps, blocks.node == reps.rep).groupBy(F.col("component").alias("block")) \
+        .agg(F.sum("chars").alias("chars")).where(F.col("chars") > group_chars).select("block").checkpoint()
+    if not large.isEmpty():
+        inside = blocks.join(large, blocks.component == large.block, "left_semi").checkpoint()
+        sets_inside = reps.join(inside, reps.rep == inside.node, "left_semi").withColumn("low", F.col("size"))
+        finer = _blocks(members(inside).select("text"), sets_inside, words, percent, ALL)
+        blocks = blocks.join(large, blocks.component == large.block, "left_anti").union(finer).checkpoint()
+    links = _block_links(members(blocks), words, percent, group_chars)
     joined = connected_components(equal.select(F.col("doc_id").alias("src"), F.col("rep").alias("dst")).union(links))
     return sets.join(joined, sets.doc_id == joined.node, "left") \
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
@@ -217,7 +237,7 @@ def _block_links(members: DataFrame, words: int, percent: int, group_chars: int)
 
     A block beyond ``group_chars`` is dealt into parts twice, in different
     ways, which connects nearly all that belongs together. What is still apart
-    from the block's largest group then meets every part.
+    from the block's largest group then meets the whole block, two parts at a time.
     """
     sizes = members.groupBy("block").agg(F.ceil(F.sum(F.length("text")) / group_chars).cast("long").alias("parts")).checkpoint()
 
@@ -231,8 +251,8 @@ def _block_links(members: DataFrame, words: int, percent: int, group_chars: int)
 
     dealt = members.join(sizes, "block").withColumn("linked", F.col("doc_id"))
 
-    def part(seed: int):
-        return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("parts"))
+    def part(seed: int, parts: str = "parts") -> Column:
+        return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col(parts))
 
     links = run(dealt.withColumn("part", part(1))).checkpoint()
     large = dealt.where("parts > 1").drop("linked")
@@ -240,10 +260,23 @@ def _block_links(members: DataFrame, words: int, percent: int, group_chars: int)
         return links
     links = links.union(run(large.withColumn("linked", F.col("doc_id")).withColumn("part", part(2)))).checkpoint()
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
-    placed = large.select("doc_id", "block").join(groups, "doc_id", "left") \
-        .select("doc_id", "block", F.coalesce("component", "doc_id").alias("linked")).checkpoint()
-    main = placed.groupBy("block", "linked").count().groupBy("block").agg(F.max_by("linked", "count").alias("main"), F.count(F.lit(1)).alias("groups"))
-    rest = large.join(placed, ["doc_id", "block"]).join(main.where("groups > 1"), "block")
-    every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
-    spread = rest.withColumn("part", F.explode(F.when(F.col("linked") == F.col("main"), F.array(part(1))).otherwise(every)))
-    return links.union(run(spread)).checkpoint()
+    placed = large.select("doc_id", "block", F.length("text").alias("chars")).join(groups, "doc_id", "left") \
+        .select("doc_id", "block", "chars", F.coalesce("component", "doc_id").alias("linked")).checkpoint()
+    largest = placed.groupBy("block", "linked").agg(F.count(F.lit(1)).alias("count"), F.sum("chars").alias("chars")) \
+        .groupBy("block").agg(F.max_by(F.struct("linked", "chars"), F.struct("count", "linked")).alias("main"),
+                              F.sum("chars").alias("chars"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+
+    def halves(chars: Column) -> Column:
+        return F.greatest(F.ceil(2 * chars / group_chars), F.lit(1)).cast("long")
+
+    # Parts of the largest group come first. Two of these needn't meet; all other pairs of parts do.
+    split = largest.select("block", F.col("main.linked").alias("main"), halves(F.col("main.chars")).alias("mains"),
+                           halves(F.col("chars") - F.col("main.chars")).alias("others"))
+    in_main = F.col("linked") == F.col("main")
+    rest = large.drop("parts").join(placed.drop("chars"), ["doc_id", "block"]).join(split, "block") \
+        .withColumn("own", F.when(in_main, part(1, "mains")).otherwise(F.col("mains") + part(1, "others")))
+    last = F.col("mains") + F.col("others") - 1
+    met = F.array_remove(F.sequence(F.when(in_main, F.col("mains")).otherwise(F.lit(0).cast("long")), last), F.col("own"))
+    pairs = rest.withColumn("other", F.explode(met)) \
+        .withColumn("part", F.least("own", "other") * (last + 1) + F.greatest("own", "other"))
+    return links.union(run(pairs)).checkpoint()

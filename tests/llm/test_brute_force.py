@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from jobtide.llm import line_dedup
+from jobtide.llm import line_dedup, ngram_join
 from jobtide.llm.bpe import round_trip
 from jobtide.llm.line_dedup import drop_repeated_lines
 from jobtide.llm.members import with_labels, without_ids
@@ -42,23 +42,46 @@ def _similar(a: set, b: set, percent: int) -> bool:
     return bool(a and b) and 100 * len(a & b) >= percent * len(a | b)
 
 
-def test_near_duplicates_equal_all_pairs(spark):
-    texts = _varied(random.Random(5), 60, 6, 120)
-    sets = [_runs(t, 4) for t in texts]
-    smallest = list(range(len(texts)))
+def _components(sets: list[set], percent: int) -> list[int]:
+    """The smallest index that each set is connected to, by comparing all pairs."""
+    smallest = list(range(len(sets)))
     changed = True
     while changed:
         changed = False
-        for i in range(len(texts)):
+        for i in range(len(sets)):
             for j in range(i):
-                if smallest[i] != smallest[j] and _similar(sets[i], sets[j], 85):
+                if smallest[i] != smallest[j] and _similar(sets[i], sets[j], percent):
                     smallest[i] = smallest[j] = min(smallest[i], smallest[j])
                     changed = True
+    return smallest
+
+
+def test_near_duplicates_equal_all_pairs(spark):
+    texts = _varied(random.Random(5), 60, 6, 120)
+    sets = [_runs(t, 4) for t in texts]
+    smallest = _components(sets, 85)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, words=4, percent=85).collect()}
     assert got == {i: (len(sets[i]), smallest[i]) for i in range(len(texts))}
 
 
+def test_texts_made_of_common_passages_are_compared_in_bounded_groups(spark, monkeypatch):
+    rng = random.Random(11)
+    passages = [" ".join(f"p{i}w{j}" for j in range(40)) for i in range(12)]
+    texts = [" ".join(rng.sample(passages, 3)) + f" end{i % 90}" for i in range(120)]
+    texts += [text + " more" for text in texts[:20]]
+    compare, room = ngram_join.similar_links, 40  # texts of about 120 n-grams that fit one group
+
+    def bounded(sets, percent, groups=None):
+        assert sum(map(len, sets)) <= 1.5 * room * 120, "too many texts in one group"
+        return compare(sets, percent, groups)
+
+    monkeypatch.setattr(ngram_join, "similar_links", bounded)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs, words=4, percent=85, group_chars=room * max(map(len, texts))).collect()}
+    assert got == dict(enumerate(_components([_runs(t, 4) for t in texts], 85)))
+
+
 @pytest.mark.parametrize("group", [4_000, 3])
 def test_line_dedup_equals_all_pairs(spark, group, monkeypatch):
     monkeypatch.setattr(line_dedup.repeated_lines, "__defaults__", (80, group))

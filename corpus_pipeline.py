@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.llm.bpe import tokenizer_definition
 from jobtide.llm.line_dedup import drop_repeated_lines
 from jobtide.llm.members import without_ids
 from jobtide.llm.ngram_join import near_duplicates
-from jobtide.llm.packing import pack_documents, word_lengths
+from jobtide.llm.packing import pack_texts
 from jobtide.llm.quality import score_quality
 from jobtide.llm.toxicity import score_toxicity
 from jobtide.operators.ranking import discard_folder, scratch_folder
@@ -40,8 +41,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences that hold every document left."""
-    return pack_documents(word_lengths(docs))
+    """Training sequences that hold every document left, measured in tokens."""
+    return pack_texts(docs, tokenizer_definition())
 
 
 STAGES = [

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from collections.abc import Iterator
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -135,6 +137,11 @@ class Tokenizer:
         return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
 
 
+def tokenizer_definition(path: str | None = None) -> str:
+    """The text of a ``tokenizer.json``, read on the driver; without a path, that in the folder ``TOKENIZER_DIR`` names."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text("utf-8")
+
+
 def _groups(texts: pa.Array) -> Iterator[list[str]]:
     group, chars = [], 0
     for text in texts:
@@ -151,6 +158,11 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
     return _per_text(docs, definition, "ids array<int>", lambda tokenizer, ids: (ids,))
 
 
+def token_lengths(docs: DataFrame, definition: str) -> DataFrame:
+    """``(doc_id, length)`` in tokens for every row of ``docs(doc_id, text)``; null texts have none."""
+    return _per_text(docs, definition, "length long", lambda tokenizer, ids: (len(ids),))
+
+
 def round_trip(docs: DataFrame, definition: str) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256)``: encodes every text, decodes the ids, and returns digests.
 

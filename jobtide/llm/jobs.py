@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm.bpe import round_trip
+from jobtide.llm.bpe import round_trip, tokenizer_definition
 from jobtide.llm.exact_dedup import exact_duplicates
 from jobtide.llm.licenses import scan_licenses
 from jobtide.llm.line_dedup import drop_repeated_lines
 from jobtide.llm.ngram_join import near_duplicates
-from jobtide.llm.packing import pack_documents, word_lengths
+from jobtide.llm.packing import pack_texts
 from jobtide.llm.quality import score_quality
 from jobtide.llm.toxicity import score_toxicity
 from jobtide.llm.vector_search import top_products
@@ -61,13 +58,12 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer: str | None =
 
     ``tokenizer`` is the path of a byte-level BPE ``tokenizer.json``, read on the driver.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return round_trip(read_table(spark, tables_dir, "documents"), Path(path).read_text("utf-8"))
+    return round_trip(read_table(spark, tables_dir, "documents"), tokenizer_definition(tokenizer))
 
 
-def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into training sequences, measured in words."""
-    return pack_documents(word_lengths(read_table(spark, tables_dir, "documents")))
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents packed into training sequences, measured in tokens of ``tokenizer``, as in :func:`bpe_round_trip`."""
+    return pack_texts(read_table(spark, tables_dir, "documents"), tokenizer_definition(tokenizer))
 
 
 def archived_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:

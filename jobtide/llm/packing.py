@@ -15,6 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.llm.bpe import token_lengths
+from jobtide.operators.ranking import checkpoint_dir
+
 #: Documents that one task packs at a time.
 GROUP = 50_000
 SCHEMA = ("bin_id string, capacity int, used int, "
@@ -89,7 +92,7 @@ def pack_documents(lengths: DataFrame, capacities: tuple[int, ...] = (512, 1024,
     return dealt.groupBy("group").applyInPandas(run, SCHEMA)
 
 
-def word_lengths(docs: DataFrame) -> DataFrame:
-    """``(doc_id, length)``: words between white space, as a tokenizer-free measure."""
-    words = F.array_remove(F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), r"\s+"), "")
-    return docs.select("doc_id", F.size(words).alias("length"))
+def pack_texts(docs: DataFrame, definition: str) -> DataFrame:
+    """:func:`pack_documents` for ``docs(doc_id, text)``, measured in tokens of the ``tokenizer.json`` given as text."""
+    checkpoint_dir(docs.sparkSession)
+    return pack_documents(token_lengths(docs, definition).checkpoint())  # read twice, encoded once

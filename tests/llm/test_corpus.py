@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+
+import corpus_pipeline
+from jobtide.llm.bpe import byte_letters
 from jobtide.llm.exact_dedup import exact_duplicates
 from jobtide.llm.licenses import scan_licenses
 from jobtide.llm.line_dedup import drop_repeated_lines
@@ -51,3 +55,15 @@ def test_packing_keeps_every_piece():
     bins = pack(pieces, (4, 8), 1, 1_000)
     assert sorted(p for _, held in bins for p in held) == pieces
     assert all(sum(p[2] for p in held) <= size for size, held in bins)
+
+
+def test_sequences_are_filled_by_tokens(spark, tmp_path, monkeypatch):
+    # A made-up vocabulary of single bytes and one merged pair.
+    vocabulary = {letter: i for i, letter in enumerate([*byte_letters(), "ab"])}
+    stored = {"added_tokens": [], "model": {"vocab": vocabulary, "merges": ["a b"]}}
+    (tmp_path / "byte_bpe_50k.json").write_text(json.dumps(stored), "utf-8")
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    docs = spark.createDataFrame([(1, "北" * 3_000), (2, "abab ab"), (3, None)], "doc_id long, text string")
+    bins = corpus_pipeline.pack(spark, docs, "").collect()
+    assert sorted(tuple(p) for b in bins for p in b.pieces) == [(1, 0, 8_192), (1, 8_192, 808), (2, 0, 4), (3, 0, 0)]
+    assert all(b.used <= b.capacity for b in bins)

@@ -1,51 +1,60 @@
 """Toxicity scores from two models of expressions, one of toxic and one of ordinary text.
 
-An expression is a run of letters in lower case. Both models are Kneser-Ney
-models that read it in two steps, its stem (the first letters) and then the
-rest. What a class hasn't seen often backs off to shared counts: how many
-different expressions the labelled texts of either class hold with that stem.
-So a new form of a known insult still counts, and a chance meeting doesn't.
-
-A text's score compares its log-likelihoods under both models, summed over the
-expressions that clearly lean towards toxic text and divided by the text's
-length. A logistic curve fitted on the labelled texts turns that into 0 to 1.
+An expression is a run of letters in lower case. Most are as likely in either
+kind of text, and few labelled texts say little about a rare one. So each is
+rated by what its counts are expected to mean: its stem (the first letters)
+starts from the share of all expressions that is in toxic text, and the whole
+starts from its stem. A new form of a known insult counts like its stem.
+
+A text's score compares its log-likelihoods under both models, summed over all
+its expressions as often as they occur and divided by the text's length. A
+logistic curve fitted on the labelled texts turns that into 0 to 1.
+
+Texts are read in chunks. Each chunk looks its distinct expressions up in the
+distributed tables once, so a join row stands for many occurrences.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from jobtide.llm.char_model import slices
-from jobtide.llm.members import id_filter, passes, with_labels
+from jobtide.llm.members import with_labels
 from jobtide.operators.ranking import checkpoint_dir
 
 LETTERS = re.compile(r"[^\W\d_]+")
 STEM = 5
-DISCOUNT = 0.75
-#: An expression counts if it is e**3, or 20, times likelier in toxic than in ordinary text.
-LEAN = 3.0
+#: How many expressions are expected to differ between toxic and ordinary text.
+DIFFERENT = 0.001
 #: Added to a text's length, so that one expression in a very short text isn't everything.
 SHORT = 20
 #: Expressions that a task counts before it passes them on.
 HELD = 1 << 21
-STEP, MOST = 0.05, 20.0
+#: Keys in a row of a chunk.
+KEYS = 10_000
+STEP, MOST = 0.25, 200.0
+KINDS = ("lean", "lean_toxic", "lean_ordinary")
 
 
-def expressions(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the stem and the whole of each distinct expression."""
-    found: set[str] = set()
+def expressions(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the stem and the whole of each distinct expression, and how often it occurs."""
+    found: Counter[str] = Counter()
     for part in slices(text or ""):
         found.update(LETTERS.findall(part.lower()))
     stems = np.fromiter((xxh64_intdigest(word[:STEM]) for word in found), np.uint64, len(found))
     words = np.fromiter((xxh64_intdigest(word) for word in found), np.uint64, len(found))
-    return (stems >> np.uint64(1)).astype(np.int64), (words >> np.uint64(1)).astype(np.int64)
+    times = np.fromiter(found.values(), np.int64, len(found))
+    return (stems >> np.uint64(1)).astype(np.int64), (words >> np.uint64(1)).astype(np.int64), times
 
 
 def count_expressions(texts: DataFrame) -> DataFrame:
@@ -76,63 +85,137 @@ def count_expressions(texts: DataFrame) -> DataFrame:
         .groupBy("stem", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
+def _log_gamma(x: Column) -> Column:
+    """Stirling's series, for 1 and more."""
+    return (x - 0.5) * F.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x)
+
+
+def _share(toxic: Column, ordinary: Column, usual: Column) -> Column:
+    """The expected share of toxic texts among all with an expression that was seen in so many of each.
+
+    Either the share is the ``usual`` one, or, for DIFFERENT of all expressions, any share is as likely.
+    """
+    other = _log_gamma(toxic + 1) + _log_gamma(ordinary + 1) - _log_gamma(toxic + ordinary + 2) + math.log(DIFFERENT)
+    same = toxic * F.log(usual) + ordinary * F.log(1 - usual) + math.log(1 - DIFFERENT)
+    differs = 1 / (1 + F.exp(F.least(same - other, F.lit(500.0))))
+    return (1 - differs) * usual + differs * (toxic + 1) / (toxic + ordinary + 2)
+
+
 def _lean(totals: dict, seen: bool = True, without: str | None = None) -> Column:
     """Log-likelihood of an expression in toxic text less that in ordinary text.
 
     ``seen`` is false for expressions that no labelled text has: only their
-    stem is compared, as neither model knows the rest. ``without`` names the class whose counts leave out one text, for scores of that text itself.
+    stem is compared. ``without`` names the class whose counts leave out one text, for scores of that text itself.
     """
 
-    def log_likelihood(kind: str) -> Column:
-        own = int(kind == without)
-        of_stem = F.col(f"{kind}_of_stem") - own
-        stem = (F.greatest(of_stem - DISCOUNT, F.lit(0.0))
-                + DISCOUNT * totals[f"{kind}_stems"] * F.col("kinds") / totals["kinds"]) / totals[kind]
-        if not seen:
-            return F.log(stem)
-        n = F.col(kind) - own
-        kinds = F.greatest(F.col(f"{kind}_kinds") - F.when(n == 0, own).otherwise(0), F.lit(1))
-        rest = F.when(of_stem > 0, (F.greatest(n - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds / F.col("kinds")) / of_stem) \
-            .otherwise(1 / F.col("kinds"))
-        return F.log(stem) + F.log(rest)
+    def count(kind: str, suffix: str = "") -> Column:
+        return F.greatest(F.col(kind + suffix) - int(kind == without), F.lit(0)).cast("double")
 
-    return log_likelihood("toxic") - log_likelihood("ordinary")
+    usual = totals["toxic"] / (totals["toxic"] + totals["ordinary"])
+    share = _share(count("toxic", "_of_stem"), count("ordinary", "_of_stem"), F.lit(usual))
+    if seen:
+        share = _share(count("toxic"), count("ordinary"), share)
+    return F.log(share / (1 - share)) - math.log(usual / (1 - usual))
 
 
-def leaning_expressions(counts: DataFrame, totals: dict, stems: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What leans towards toxic text: ``(word, lean, lean_toxic, lean_ordinary)`` and, for new words, ``(stem, new)``.
+def rated_expressions(counts: DataFrame, totals: dict, stems: DataFrame) -> DataFrame:
+    """``(key, lean, lean_toxic, lean_ordinary)`` of every known expression and, for new ones, of every stem.
 
     The second and third figure are for labelled texts of that class, which
-    don't count themselves. All known words of a stem in the second table are in the first.
+    don't count themselves. The key of a stem is its hash with all bits turned.
     """
-    rated = counts.join(stems, "stem").select(
-        "word", _lean(totals).alias("lean"), _lean(totals, without="toxic").alias("lean_toxic"),
-        _lean(totals, without="ordinary").alias("lean_ordinary"), _lean(totals, seen=False).alias("new"))
-    words = rated.where(F.greatest("lean", "lean_toxic", "lean_ordinary", "new") > LEAN).drop("new")
-    return words, stems.select("stem", _lean(totals, seen=False).alias("new")).where(F.col("new") > LEAN)
+    words = counts.join(stems, "stem").select(
+        F.col("word").alias("key"), _lean(totals).alias("lean"), _lean(totals, without="toxic").alias("lean_toxic"),
+        _lean(totals, without="ordinary").alias("lean_ordinary"))
+    new = _lean(totals, seen=False)
+    return words.union(stems.select(F.bitwise_not("stem"), new, new, new)) \
+        .select("key", *[F.col(kind).cast("float").alias(kind) for kind in KINDS])
 
 
-def _find(docs: DataFrame, words: DataFrame, stems: DataFrame) -> DataFrame:
-    """``(row, doc_id, length, stems, words)`` of every text, with those of its expressions that may be in the tables."""
-    known, begun = id_filter(words.select("word")), id_filter(stems.select("stem"))
+def _chunks(docs: DataFrame) -> DataFrame:
+    """Rows of three sorts for each chunk of ``docs(doc_id, text)``.
+
+    Rows with ``keys`` hold the chunk's distinct expressions and then stems, from place ``size`` on.
+    One row without keys and with size -1 holds the place of each expression's stem. The others are texts of
+    ``size`` expressions: their places in order, as compressed differences.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
+        ids, held, size = [], [], 0
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            stems, words, times = (np.concatenate(part) for part in zip(*held))
+            words, first, places = np.unique(words, return_index=True, return_inverse=True)
+            stems, stem_of = np.unique(stems[first], return_inverse=True)
+            ends = np.cumsum([len(part[0]) for part in held])[:-1]
+            sizes, packed = [], []
+            for place, n in zip(np.split(places, ends), np.split(times, ends)):
+                steps = np.diff(np.sort(np.repeat(place, n)), prepend=0).astype(np.int32)
+                sizes.append(len(steps))
+                packed.append(pa.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True) if len(steps) else b"")
+            yield batch_of(pa.concat_arrays(ids), sizes, packed, None)
+            keys = np.concatenate([words, ~stems])
+            starts = list(range(0, len(keys), KEYS))
+            yield batch_of(None, [-1, *starts], [(stem_of + len(words)).astype(np.int32).tobytes(), *[None] * len(starts)],
+                           [None, *[keys[at:at + KEYS] for at in starts]])
+
+        def batch_of(doc_ids: pa.Array | None, sizes: list, places: list, keys: list | None) -> pa.RecordBatch:
+            n = len(sizes)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([chunk] * n, pa.int64()), pa.nulls(n, id_type) if doc_ids is None else doc_ids, pa.array(sizes, pa.int64()),
+                 pa.array(places, pa.binary()), pa.array(keys or [None] * n, pa.list_(pa.int64()))],
+                names=["chunk", "doc_id", "size", "places", "keys"])
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths, kept = [], ([], [])
-            for text in batch.column("text"):
-                stem, word = expressions(text.as_py())
-                maybe = passes(known.value, word) | passes(begun.value, stem)
-                lengths.append(len(word))
-                kept[0].append(stem[maybe])
-                kept[1].append(word[maybe])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), pa.array(lengths, pa.int64()),
-                 *[pa.array(column, pa.list_(pa.int64())) for column in kept]],
-                names=["row", "doc_id", "length", "stems", "words"])
+            id_type, start = batch.column("doc_id").type, 0
+            for at, text in enumerate(batch.column("text"), 1):
+                held.append(expressions(text.as_py()))
+                size += len(held[-1][0])
+                if size > HELD:
+                    ids.append(batch.column("doc_id").slice(start, at - start))
+                    yield from rows()
+                    ids, held, size, start = [], [], 0, at
+                    chunk += 1
+            if start < len(batch):
+                ids.append(batch.column("doc_id").slice(start))
+        if held:
+            yield from rows()
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(read, f"chunk long, doc_id {kind}, size long, places binary, keys array<long>")
+
+
+def _compare(docs: DataFrame, rated: DataFrame) -> DataFrame:
+    """``(doc_id, lean, lean_toxic, lean_ordinary)`` of every text: the sums over its expressions by its length."""
+    chunks = _chunks(docs).checkpoint()
+    wanted = chunks.where("keys is not null").select("chunk", "size", F.posexplode("keys").alias("at", "key")) \
+        .select("chunk", (F.col("size") + F.col("at")).cast("int").alias("place"), "key")
+    values = wanted.join(rated, "key").select(F.col("chunk").alias("of"), "place", *KINDS)
+
+    def add_up(texts: pa.Table, values: pa.Table) -> pa.Table:
+        sizes = texts["size"].to_numpy()
+        stem_of = np.frombuffer(texts["places"][int(np.flatnonzero(sizes < 0)[0])].as_py(), np.int32)
+        table = np.zeros((int(stem_of.max(initial=-1)) + 1, len(KINDS)))
+        known = np.zeros(len(table), bool)
+        place = values["place"].to_numpy()
+        known[place] = True
+        for i, kind in enumerate(KINDS):
+            table[place, i] = values[kind].to_numpy()
+        new = np.flatnonzero(~known[:len(stem_of)])
+        table[new] = table[stem_of[new]]
+        texts = texts.filter(pa.array(sizes >= 0))
+        sums = np.zeros((len(texts), len(KINDS)))
+        for row, (size, packed) in enumerate(zip(texts["size"].to_pylist(), texts["places"])):
+            if size:
+                steps = np.frombuffer(pa.decompress(packed.as_py(), 4 * size, "zstd", asbytes=True), np.uint8)
+                places = np.cumsum(np.ascontiguousarray(steps.reshape(4, -1).T).view(np.int32)[:, 0])
+                sums[row] = 100 * table[places].sum(0) / (size + SHORT)
+        return pa.table([texts["doc_id"], *[pa.array(column) for column in sums.T]], names=["doc_id", *KINDS])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text") \
-        .mapInArrow(find, f"row long, doc_id {kind}, length long, stems array<long>, words array<long>")
+    return chunks.where("keys is null").drop("keys").groupBy("chunk").cogroup(values.groupBy("of")) \
+        .applyInArrow(add_up, f"doc_id {kind}, " + ", ".join(f"{name} double" for name in KINDS))
 
 
 def _fit_logistic(table: list) -> tuple[float, float]:
@@ -162,31 +245,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id") \
         .agg((F.max("toxic") > 0).cast("int").alias("label"))
     counts = count_expressions(with_labels(docs, labels)).checkpoint()
-    stems = counts.groupBy("stem").agg(
-        F.count(F.lit(1)).alias("kinds"),
-        *[F.sum(kind).alias(f"{kind}_of_stem") for kind in ("toxic", "ordinary")],
-        *[F.count_if(F.col(kind) > 0).alias(f"{kind}_kinds") for kind in ("toxic", "ordinary")]).checkpoint()
-    totals = stems.agg(
-        F.sum("kinds").alias("kinds"), *[F.sum(f"{kind}_of_stem").alias(kind) for kind in ("toxic", "ordinary")],
-        *[F.count_if(F.col(f"{kind}_of_stem") > 0).alias(f"{kind}_stems") for kind in ("toxic", "ordinary")]).first().asDict()
+    stems = counts.groupBy("stem").agg(*[F.sum(kind).alias(f"{kind}_of_stem") for kind in ("toxic", "ordinary")]).checkpoint()
+    totals = stems.agg(*[F.sum(f"{kind}_of_stem").alias(kind) for kind in ("toxic", "ordinary")]).first().asDict()
     if not totals["toxic"] or not totals["ordinary"]:
         return docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
 
-    words, begun = (table.checkpoint() for table in leaning_expressions(counts, totals, stems))
-    found = _find(docs, words, begun).checkpoint()
-    hits = found.where(F.size("words") > 0).dropDuplicates(["row"]) \
-        .select("row", F.explode(F.arrays_zip("stems", "words")).alias("hit")) \
-        .select("row", F.col("hit.stems").alias("stem"), F.col("hit.words").alias("word"))
-    rated = hits.join(words, "word", "left").join(begun, "stem", "left")
-    kinds = ("lean", "lean_toxic", "lean_ordinary")
-    sums = rated.groupBy("row").agg(*[
-        F.sum(F.when(F.coalesce(kind, "new") > LEAN, F.coalesce(kind, "new"))).alias(kind) for kind in kinds])
-    per_length = [(100 * F.coalesce(kind, F.lit(0.0)) / (F.col("length") + SHORT)).alias(kind) for kind in kinds]
-    scored = found.select("row", "doc_id", "length").join(sums, "row", "left").select("doc_id", *per_length).checkpoint()
+    scored = _compare(docs, rated_expressions(counts, totals, stems)).checkpoint()
 
     own = F.when(F.col("label") == 1, F.col("lean_toxic")).otherwise(F.col("lean_ordinary"))
-    step = F.round(F.least(own, F.lit(MOST)) / STEP).cast("int")
-    bins = scored.join(labels, "doc_id").groupBy(step.alias("bin"), "label").count().collect()  # at most 802 rows
+    step = F.round(F.greatest(F.least(own, F.lit(MOST)), F.lit(-MOST)) / STEP).cast("int")
+    bins = scored.join(labels, "doc_id").groupBy(step.alias("bin"), "label").count().collect()  # at most 3,202 rows
     slope, offset = _fit_logistic(bins)
     score = 1 / (1 + F.exp(-(F.col("lean") * slope + offset)))
     return scored.select("doc_id", score.alias("score"), (score >= threshold).cast("int").alias("predicted"))

@@ -172,6 +172,19 @@ def test_new_forms_of_toxic_words_count_and_lookalikes_do_not(spark):
     assert [r.predicted for r in got if r.doc_id in (None, 1001)] == [0, 0]
 
 
+def test_many_slightly_toxic_words_add_up(spark):
+    # Invented words stand for rude ones here; each is about ten times likelier in toxic texts.
+    rng = random.Random(12)
+    rows = []
+    for i in range(400):
+        toxic = int(i % 4 == 0)
+        rude = [f"{c}rudzik" for c in "bcdfghklmnps" if rng.random() < (0.5 if toxic else 0.05)]
+        rows.append((i, " ".join([rng.choice(["garden", "river", "market", "letter", "window"]) for _ in range(30)] + rude), toxic))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = {r.doc_id: r.predicted for r in score_toxicity(table, table.where("doc_id < 300").select("doc_id", "toxic")).collect()}
+    assert sum(got[i] == toxic for i, _, toxic in rows[300:]) >= 95
+
+
 def test_quality_rejects_what_trusted_texts_never_look_like(spark):
     rng = random.Random(8)
     words = ["garden", "river", "market", "letter", "window", "under", "the", "old"]

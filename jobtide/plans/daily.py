@@ -8,6 +8,9 @@ is the last step, so a failing stage loads nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,15 +30,37 @@ from jobtide.sources import history as hist
 from jobtide.sources.stages import read_stage, write_stage, write_stage_day
 
 
-def enrich_offers(selected: DataFrame, detail_pages: DataFrame, run_date, cap: int | None = BATCH_CAP) -> DataFrame:
+def enrich_offers(selected: DataFrame, detail_pages: DataFrame, run_date) -> DataFrame:
     """Attach each selected offer to its latest fetched page and extract the offer fields.
 
     Offers without a fetched page are dropped. Detail pages are first cut
     down to the selected URLs, so only pages that will be used are
-    deduplicated and parsed. The selection is bounded by the batch cap, which
-    makes broadcasting its URLs safe; without a cap the planner decides.
+    deduplicated and parsed.
     """
-    return _enrich_observed(selected, detail_pages, as_date(run_date), cap)[0]
+    return _enrich_observed(selected, detail_pages, as_date(run_date))[0]
+
+
+#: Rules that replace a plan above an empty stage by nothing, and its observations with it.
+EMPTY_PLAN_RULES = {
+    "spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation",
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation",
+}
+
+
+@contextmanager
+def counting_empty_stages(spark: SparkSession) -> Iterator[None]:
+    """While it lasts, observations of empty stages count 0 instead of disappearing from the plan."""
+    before = {key: spark.conf.get(key, None) for key in EMPTY_PLAN_RULES}
+    for key, rule in EMPTY_PLAN_RULES.items():
+        spark.conf.set(key, f"{before[key]},{rule}" if before[key] else rule)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 FUNNEL = ["pages", "failed_pages", "cards", "complete_cards", "raw_urls", "candidates", "keyed",
@@ -56,8 +81,7 @@ def _harvest_observed(listing_pages: DataFrame, day) -> tuple[DataFrame, list[Ob
     return raw, [o_pages, o_raw]
 
 
-def _enrich_observed(selected: DataFrame, detail_pages: DataFrame, day,
-                     cap: int | None) -> tuple[DataFrame, list[Observation]]:
+def _enrich_observed(selected: DataFrame, detail_pages: DataFrame, day) -> tuple[DataFrame, list[Observation]]:
     o_page, o_enr = Observation("with_page"), Observation("enriched")
     sel = selected.select("offer_id", "url", "date_added_raw")
     pages = latest_pages(detail_pages.join(sel.select("url"), "url", "left_semi"))
@@ -69,7 +93,7 @@ def _enrich_observed(selected: DataFrame, detail_pages: DataFrame, day,
 
 
 def _collect(observations: list[Observation]) -> dict:
-    """Metrics of the observations; a stage the optimiser removed as empty counts 0."""
+    """Metrics of the observations, whose writes ran inside :func:`counting_empty_stages`."""
     out = {}
     for o in observations:
         out.update({k: int(v or 0) for k, v in o.get.items()})
@@ -89,16 +113,17 @@ def run_counts(spark: SparkSession, listing_pages: DataFrame, detail_pages: Data
     """
     day = as_date(run_date)
     work = (work_dir or scratch_folder(spark, "counts")).rstrip("/")
-    harvested, obs = _harvest_observed(listing_pages, day)
-    harvested.write.mode("overwrite").parquet(f"{work}/raw")
-    selected, more = select_new_offers_observed(raw, history, day, lookback, cap)
-    obs += more
-    selected.write.mode("overwrite").parquet(f"{work}/selected")
-    enriched, more = _enrich_observed(spark.read.parquet(f"{work}/selected"), detail_pages, day, cap)
-    obs += more
-    enriched.write.mode("overwrite").parquet(f"{work}/enriched")
-    got = _collect(obs)
-    return spark.createDataFrame([(k, got.get(k, 0)) for k in FUNNEL], "stage string, n bigint")
+    with counting_empty_stages(spark):
+        harvested, obs = _harvest_observed(listing_pages, day)
+        harvested.write.mode("overwrite").parquet(f"{work}/raw")
+        selected, more = select_new_offers_observed(raw, history, day, lookback, cap)
+        obs += more
+        selected.write.mode("overwrite").parquet(f"{work}/selected")
+        enriched, more = _enrich_observed(spark.read.parquet(f"{work}/selected"), detail_pages, day)
+        obs += more
+        enriched.write.mode("overwrite").parquet(f"{work}/enriched")
+        got = _collect(obs)
+    return spark.createDataFrame([(k, got[k]) for k in FUNNEL], "stage string, n bigint")
 
 
 def run_day(spark: SparkSession, listing_pages: DataFrame, detail_pages: DataFrame, history_table: str,
@@ -115,20 +140,21 @@ def run_day(spark: SparkSession, listing_pages: DataFrame, detail_pages: DataFra
     """
     day = as_date(run_date)
     root = stage_root.rstrip("/")
-    raw, obs = _harvest_observed(listing_pages, day)
-    write_stage_day(raw, f"{root}/raw", day, RAW)
-    raw_day = read_stage(spark, f"{root}/raw", day, RAW)
-
-    history = spark.table(history_table) if spark.catalog.tableExists(history_table) else None
-    selected, more = select_new_offers_observed(raw_day, history, day, lookback, cap)
-    obs += more
-    write_stage_day(selected, f"{root}/selected", day, selected.schema)
-    selected_day = read_stage(spark, f"{root}/selected", day).drop("scrap_date")
-    enriched, more = _enrich_observed(selected_day, detail_pages, day, cap)
-    obs += more
-    write_stage_day(enriched, f"{root}/enriched", day, ENRICHED)
-    counts = _collect(obs)
-    counts["dropped_no_page"] = counts.get("new_offers", 0) - counts.get("with_page", 0)
+    with counting_empty_stages(spark):
+        raw, obs = _harvest_observed(listing_pages, day)
+        write_stage_day(raw, f"{root}/raw", day, RAW)
+        raw_day = read_stage(spark, f"{root}/raw", day, RAW)
+
+        history = spark.table(history_table) if spark.catalog.tableExists(history_table) else None
+        selected, more = select_new_offers_observed(raw_day, history, day, lookback, cap)
+        obs += more
+        write_stage_day(selected, f"{root}/selected", day, selected.schema)
+        selected_day = read_stage(spark, f"{root}/selected", day).drop("scrap_date")
+        enriched, more = _enrich_observed(selected_day, detail_pages, day)
+        obs += more
+        write_stage_day(enriched, f"{root}/enriched", day, ENRICHED)
+        counts = _collect(obs)
+    counts["dropped_no_page"] = counts["new_offers"] - counts["with_page"]
     enriched_day = read_stage(spark, f"{root}/enriched", day, ENRICHED).select(*ENRICHED_COLUMNS)
     if enriched_day.isEmpty():
         counts["loaded"] = 0
@@ -163,15 +189,11 @@ def backfill_history(spark: SparkSession, enriched: DataFrame, history_table: st
 
 def write_harvest(listing_pages: DataFrame, raw_dir: str) -> dict:
     """Harvest the pages and replace the raw day snapshots they cover; returns the observed row count."""
-    raw, obs = _harvest_observed_all(listing_pages)
-    write_stage(raw, raw_dir)
-    return _collect(obs)
-
-
-def _harvest_observed_all(listing_pages: DataFrame) -> tuple[DataFrame, list[Observation]]:
     o_raw = Observation("raw_urls")
-    raw = harvest_crawled(crawl_pages(listing_pages)).observe(o_raw, F.count(F.lit(1)).alias("raw_urls"))
-    return raw, [o_raw]
+    with counting_empty_stages(listing_pages.sparkSession):
+        raw = harvest_crawled(crawl_pages(listing_pages)).observe(o_raw, F.count(F.lit(1)).alias("raw_urls"))
+        write_stage(raw, raw_dir)
+        return _collect([o_raw])
 
 
 def write_curated(enriched: DataFrame, curated_dir: str, strict: bool = False) -> None:
@@ -192,15 +214,13 @@ def write_quarantine(enriched: DataFrame, accepted_dir: str, quarantine_dir: str
     work = scratch_folder(spark, "quarantine")
     reasons.write.mode("overwrite").parquet(work)
     stored = spark.read.parquet(work)
-    o_bad = Observation("reasons")
-    bad = stored.where(F.col("reason") != "ok").observe(
-        o_bad, F.count(F.when(F.col("reason") == "id_mismatch", 1)).alias("id_mismatch"),
-        F.count(F.when(F.col("reason") == "no_page_fields", 1)).alias("no_page_fields"))
-    bad.write.mode("overwrite").parquet(quarantine_dir)
-    ok_keys = stored.where(F.col("reason") == "ok").select("offer_id", "scrap_date")
-    accepted = enriched.dropDuplicates(["offer_id", "scrap_date"]).join(ok_keys, ["offer_id", "scrap_date"], "left_semi")
-    o_ok = Observation("accepted")
-    write_stage(accepted.observe(o_ok, F.count(F.lit(1)).alias("ok")), accepted_dir)
-    counts = _collect([o_bad, o_ok])
-    return {"ok": counts.get("ok", 0), "id_mismatch": counts.get("id_mismatch", 0),
-            "no_page_fields": counts.get("no_page_fields", 0)}
+    o_bad, o_ok = Observation("reasons"), Observation("accepted")
+    with counting_empty_stages(spark):
+        bad = stored.where(F.col("reason") != "ok").observe(
+            o_bad, F.count(F.when(F.col("reason") == "id_mismatch", 1)).alias("id_mismatch"),
+            F.count(F.when(F.col("reason") == "no_page_fields", 1)).alias("no_page_fields"))
+        bad.write.mode("overwrite").parquet(quarantine_dir)
+        ok_keys = stored.where(F.col("reason") == "ok").select("offer_id", "scrap_date")
+        accepted = enriched.dropDuplicates(["offer_id", "scrap_date"]).join(ok_keys, ["offer_id", "scrap_date"], "left_semi")
+        write_stage(accepted.observe(o_ok, F.count(F.lit(1)).alias("ok")), accepted_dir)
+        return _collect([o_ok, o_bad])

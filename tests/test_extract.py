@@ -190,7 +190,7 @@ def test_cap_and_missing_page(spark):
          (12, f"{BASE}/a,oferta,1", DAY, dt.datetime(2025, 10, 22, 11), None),
          (13, f"{BASE}/a,oferta,3", DAY, dt.datetime(2025, 10, 22, 11), "<h1 data-scroll-id='job-title'>C</h1>")],
         "fetch_id long, url string, scrap_date date, fetched_at timestamp_ntz, html string")
-    rows = enrich_offers(selected, details, DAY, cap=2).collect()
+    rows = enrich_offers(selected, details, DAY).collect()
     assert [(r["offer_id"], r["job_title"]) for r in rows] == [("2", "B")]
     assert rows[0]["scrap_date"] == DAY
 

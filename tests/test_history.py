@@ -117,10 +117,20 @@ def test_run_day_scenarios(spark, scratch_dir):
     empty = listing.withColumn("html", F.lit("<p>nothing</p>"))
     counts = run_day(spark, empty, details, name, stages, D3)
     assert counts["loaded"] == 0
+    assert (counts["pages"], counts["cards"], counts["raw_urls"], counts["unique_ids"]) == (2, 0, 0, 0)
     assert _content(spark, name) == first
     assert spark.read.parquet(os.path.join(stages, "enriched", f"day={D3}")).count() == 0
 
 
+def test_run_counts_of_a_day_without_cards(spark):
+    from jobtide.plans.daily import FUNNEL, run_counts
+    from jobtide.schemas import DETAIL_PAGES, RAW
+
+    listing = spark.createDataFrame([(1, D3, "https://jobs.example.com/praca", 1, dt.datetime(2025, 10, 23), "<p>end</p>")], LISTING_PAGES)
+    counts = run_counts(spark, listing, spark.createDataFrame([], DETAIL_PAGES), spark.createDataFrame([], RAW), _rows(spark, [("1", D1)]), D3)
+    assert {r["stage"]: r["n"] for r in counts.collect()} == {stage: int(stage == "pages") for stage in FUNNEL}
+
+
 def test_stage_writers(spark, scratch_dir):
     from jobtide.plans.daily import write_curated, write_quarantine
     from jobtide.sources.stages import read_table

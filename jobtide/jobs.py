@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from jobtide.operators import current as cur_ops
 from jobtide.operators import extract, selection
 from jobtide.plans import curate as curate_plan
-from jobtide.plans import approx, companies, daily, harvest, models, quality
+from jobtide.operators.ranking import scratch_folder
+from jobtide.plans import approx, audit, companies, daily, dashboard, harvest, models, quality, stacks, timelines
 from jobtide.plans import normalizers as norm
 from jobtide.plans import reports as rep
 from jobtide.sources.stages import read_table
@@ -365,3 +366,38 @@ def offer_stage_funnel(spark: SparkSession, tables: str) -> DataFrame:
 
 def listing_position_drift(spark: SparkSession, tables: str) -> DataFrame:
     return quality.listing_position_drift(read_table(spark, tables, "raw_listings"))
+
+
+# ---- audits, timelines and the dashboard's summary table
+
+def technology_stacks(spark: SparkSession, tables: str, min_percent: float = 1) -> DataFrame:
+    return stacks.technology_stacks(_history(spark, tables), min_percent)
+
+
+def refresh_dashboard(spark: SparkSession, tables: str, table_dir: str | None = None) -> DataFrame:
+    """The summary table, replaced in ``table_dir`` (by default a new folder beside the checkpoints)."""
+    return dashboard.refresh_summary(_history(spark, tables), table_dir or scratch_folder(spark, "dashboard"))
+
+
+def verify_history(spark: SparkSession, tables: str, report_dir: str | None = None) -> DataFrame:
+    return audit.verify_history(_enriched(spark, tables), _history(spark, tables), report_dir or scratch_folder(spark, "verify"))
+
+
+def check_history_quality(spark: SparkSession, tables: str, report_dir: str | None = None) -> DataFrame:
+    return audit.write_quality_report(_history(spark, tables), report_dir or scratch_folder(spark, "quality"))
+
+
+def watch_daily_volumes(spark: SparkSession, tables: str, days: int = 7, factor: float = 2) -> DataFrame:
+    """Daily volumes of the three stages; days that are not ok are also logged as warnings."""
+    volumes = audit.watch_daily_volumes(read_table(spark, tables, "raw_listings"), _enriched(spark, tables),
+                                        _history(spark, tables), days, factor).checkpoint()
+    audit.warn_of_volumes(volumes)
+    return volumes
+
+
+def offer_versions(spark: SparkSession, tables: str) -> DataFrame:
+    return timelines.offer_versions(_history(spark, tables))
+
+
+def employer_posting_cadence(spark: SparkSession, tables: str) -> DataFrame:
+    return timelines.employer_posting_cadence(_history(spark, tables))

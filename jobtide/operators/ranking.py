@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
-                    probs: dict[str, float], count_name: str = "n") -> DataFrame:
+                    probs: dict[str, float], count_name: str = "n", times: str | None = None) -> DataFrame:
     """Per group: ``count_name`` and each named q-quantile of ``value_col``.
 
     The q-quantile is the sorted values' element at position (n - 1) * q,
     interpolated linearly between neighbours. NULL values are ignored.
+    ``times`` names a column that says how often each row's value occurs.
 
     Equal values are first counted together (map-side). The distinct
     ``(group, value)`` counts are then range-partitioned and sorted, so one
@@ -34,7 +35,8 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     """
     checkpoint_dir(df.sparkSession)
     vals = df.where(F.col(value_col).isNotNull())
-    counts = vals.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    counts = vals.groupBy(*group_cols, value_col).agg(
+        (F.sum(times) if times else F.count(F.lit(1))).alias("_c"))
     ordered = counts.orderBy(*group_cols, value_col).withColumn("_pid", F.spark_partition_id()) \
         .checkpoint(eager=True)
     # Rows of one group inside one range partition: bounded by the partition size.

@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 from jobtide.functions import vocab
 
 
+#: Ordered rules of each labelled column: the first label with a phrase in the text wins.
+LABEL_RULES = {
+    "contract_type": vocab.CONTRACT_TYPE_RULES,
+    "work_schedule": vocab.WORK_SCHEDULE_RULES,
+    "position_level": vocab.POSITION_LEVEL_RULES,
+    "work_mode": vocab.WORK_MODE_RULES,
+}
+
+
 def classify(text: Column, rules: list[tuple[str, list[str]]], default: str = "unknown") -> Column:
     """First label whose phrase occurs anywhere in the lower-cased text.
 

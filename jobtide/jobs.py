@@ -18,10 +18,11 @@ from jobtide.operators import current as cur_ops
 from jobtide.operators import extract, selection
 from jobtide.plans import curate as curate_plan
 from jobtide.operators.ranking import scratch_folder
-from jobtide.plans import approx, audit, companies, daily, dashboard, harvest, models, quality, stacks, timelines
+from jobtide.plans import approx, audit, companies, daily, dashboard, harvest, models, quality, reprocess, stacks, timelines
 from jobtide.plans import normalizers as norm
 from jobtide.plans import reports as rep
-from jobtide.sources.stages import read_table
+from jobtide.schemas import CURATED, ENRICHED, RAW
+from jobtide.sources.stages import read_stage, read_stage_days, read_table
 
 
 def _history(spark: SparkSession, tables: str) -> DataFrame:
@@ -401,3 +402,39 @@ def offer_versions(spark: SparkSession, tables: str) -> DataFrame:
 
 def employer_posting_cadence(spark: SparkSession, tables: str) -> DataFrame:
     return timelines.employer_posting_cadence(_history(spark, tables))
+
+
+# ---- stages stored as day snapshots and read back; folders default to new ones beside the checkpoints
+
+def store_harvest(spark: SparkSession, tables: str, raw_dir: str | None = None) -> DataFrame:
+    """:func:`harvest_listings`, stored as one raw snapshot per crawl day."""
+    raw_dir = raw_dir or scratch_folder(spark, "raw")
+    daily.write_harvest(read_table(spark, tables, "listing_pages"), raw_dir)
+    return read_stage_days(spark, raw_dir, RAW)
+
+
+def store_enriched_offers(spark: SparkSession, tables: str, run_date: str = "2025-10-22", enriched_dir: str | None = None) -> DataFrame:
+    """:func:`enrich_offers`, stored as the snapshot of ``run_date``."""
+    enriched_dir = enriched_dir or scratch_folder(spark, "enriched")
+    daily.write_enriched(select_new_offers(spark, tables, run_date), read_table(spark, tables, "detail_pages"), run_date, enriched_dir)
+    return read_stage(spark, enriched_dir, run_date, ENRICHED)
+
+
+def store_curated_offers(spark: SparkSession, tables: str, curated_dir: str | None = None) -> DataFrame:
+    """:func:`curate_offers`, stored as one curated snapshot per day."""
+    curated_dir = curated_dir or scratch_folder(spark, "curated")
+    daily.write_curated(_enriched(spark, tables), curated_dir)
+    return read_stage_days(spark, curated_dir, CURATED)
+
+
+def store_quarantine(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """:func:`quarantine_bad_offers`, with accepted and quarantined rows stored apart under ``out_dir``."""
+    out = (out_dir or scratch_folder(spark, "validated")).rstrip("/")
+    daily.write_quarantine(_enriched(spark, tables), f"{out}/accepted", f"{out}/quarantined", f"{out}/reasons")
+    return spark.read.parquet(f"{out}/reasons")
+
+
+def reprocess_offer_pages(spark: SparkSession, tables: str, curated_dir: str | None = None) -> DataFrame:
+    """All stored offer pages read and curated anew, with the newer work-mode element and agency contracts."""
+    return reprocess.reprocess_offer_pages(read_table(spark, tables, "detail_pages"), read_table(spark, tables, "raw_listings"),
+                                           curated_dir or scratch_folder(spark, "reprocessed"))

@@ -10,14 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.functions import vocab
 from jobtide.functions.dates import parse_date_added, parse_valid_until
-from jobtide.functions.labels import (
-    classify_contract_type,
-    classify_position_level,
-    classify_work_mode,
-    classify_work_schedule,
-    rank_position,
-)
+from jobtide.functions.labels import LABEL_RULES, classify, rank_position
 from jobtide.functions.location import extract_city, extract_region
 from jobtide.functions.salary import salary_columns
 from jobtide.functions.specialization import classify_specialization
@@ -33,25 +28,24 @@ def _run_date_column(run_date) -> Column:
     return F.lit(str(run_date)).cast("date")
 
 
-def curate_offers(enriched: DataFrame, run_date=None, strict: bool = False) -> DataFrame:
+def curate_offers(enriched: DataFrame, run_date=None, strict: bool = False, label_rules: dict | None = None) -> DataFrame:
     """Normalise enriched offers into the curated schema.
 
     ``run_date`` (a date, ISO string or Column) is the day each row is curated
     as of: it decides deadline years and stamps ``scrap_date``. By default each
     row uses its own ``scrap_date``. ``strict`` selects the corrected rules for
     dates, unknown pay periods, junior titles, cities and regions.
+    ``label_rules`` replaces the rules of the columns it names (see
+    ``LABEL_RULES``), so a new label needs no change here; a seniority level without a rank gets NULL.
     """
+    rules = LABEL_RULES | ({"position_level": vocab.POSITION_LEVEL_RULES_STRICT} if strict else {}) | (label_rules or {})
     run = _run_date_column(run_date)
-    level = classify_position_level(F.col("position_level"), strict)
     sal = salary_columns(F.col("salary_raw"), F.col("salary_unit_raw"), strict)
     staged = enriched.select(
         offer_id_or_empty(F.col("url")).alias("offer_id"),
         F.col("job_title"),
         clean_company_name(F.col("company_name")).alias("company_name"),
-        classify_contract_type(F.col("contract_type")).alias("contract_type"),
-        classify_work_schedule(F.col("work_schedule")).alias("work_schedule"),
-        level.alias("position_level"),
-        classify_work_mode(F.col("work_mode")).alias("work_mode"),
+        *[classify(F.col(c), rules[c]).alias(c) for c in ("contract_type", "work_schedule", "position_level", "work_mode")],
         F.col("responsibilities_list"),
         F.col("requirements_mandatory"),
         F.col("requirements_optional"),

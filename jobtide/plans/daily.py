@@ -196,22 +196,39 @@ def write_harvest(listing_pages: DataFrame, raw_dir: str) -> dict:
         return _collect([o_raw])
 
 
+def write_enriched(selected: DataFrame, detail_pages: DataFrame, run_date, enriched_dir: str) -> dict:
+    """Enrich the selected offers and replace the day's snapshot, an empty typed one if nothing is new.
+
+    Returns the numbers of offers enriched and of those dropped for lack of a page.
+    """
+    day, spark = as_date(run_date), selected.sparkSession
+    chosen = scratch_folder(spark, "selected")
+    o_selected = Observation("selected")
+    with counting_empty_stages(spark):
+        selected.observe(o_selected, F.count(F.lit(1)).alias("selected")).write.parquet(chosen)
+        enriched, obs = _enrich_observed(spark.read.parquet(chosen), detail_pages, day)
+        write_stage_day(enriched, enriched_dir, day, ENRICHED)
+        counts = _collect([o_selected, *obs])
+    return {"enriched": counts["enriched"], "dropped_no_page": counts["selected"] - counts["with_page"]}
+
+
 def write_curated(enriched: DataFrame, curated_dir: str, strict: bool = False) -> None:
     """Curate enriched rows (each as of its own day) and replace their Snappy day directories."""
     write_stage(curate_offers(enriched.select(*ENRICHED_COLUMNS), strict=strict), curated_dir)
 
 
-def write_quarantine(enriched: DataFrame, accepted_dir: str, quarantine_dir: str) -> dict[str, int]:
+def write_quarantine(enriched: DataFrame, accepted_dir: str, quarantine_dir: str, reasons_dir: str | None = None) -> dict[str, int]:
     """Validate enriched rows before curation.
 
     Accepted rows (one copy per ``(offer_id, scrap_date)``) replace their day
     directories under ``accepted_dir``; quarantined keys with their reason
-    and copy count go to ``quarantine_dir``. Returns the number of keys per
-    reason, observed while the quarantine is written.
+    and copy count go to ``quarantine_dir``, and all keys with theirs to
+    ``reasons_dir`` (by default a scratch folder). Returns the number of keys
+    per reason, observed while both are written.
     """
     reasons = quarantine_reasons(enriched)
     spark = enriched.sparkSession
-    work = scratch_folder(spark, "quarantine")
+    work = reasons_dir or scratch_folder(spark, "quarantine")
     reasons.write.mode("overwrite").parquet(work)
     stored = spark.read.parquet(work)
     o_bad, o_ok = Observation("reasons"), Observation("accepted")

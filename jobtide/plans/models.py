@@ -37,7 +37,8 @@ def salary_prediction(history: DataFrame, cut=CUT_DATE) -> tuple[DataFrame, Data
     seniority, or of all earlier offers for a level without any. Other columns
     carry no further signal, and medians are robust to the daily rates that an
     unknown pay period leaves in the labels. ``report`` holds the number of
-    scored offers with a known salary and their median absolute relative error.
+    scored offers with a known salary, their median absolute relative error, and that of the
+    baseline to beat: the median per seniority, which the model doesn't go beyond.
     """
     cur = current_offers(history, ["position_level", "salary_equiv_monthly"])
     paid = F.col("salary_equiv_monthly") > 0
@@ -48,7 +49,7 @@ def salary_prediction(history: DataFrame, cut=CUT_DATE) -> tuple[DataFrame, Data
         .withColumn("predicted_monthly", F.coalesce("level_median", overall).cast("double"))
     actual = F.col("salary_equiv_monthly")
     report = _median_of(scored.where(paid), F.abs(F.col("predicted_monthly") - actual) / actual) \
-        .select(F.col("_n").alias("n_scored"), F.col("median").alias("model_mdape"))
+        .select(F.col("_n").alias("n_scored"), F.col("median").alias("model_mdape"), F.col("median").alias("baseline_mdape"))
     return scored.select("offer_id", "predicted_monthly"), report
 
 

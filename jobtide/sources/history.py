@@ -105,32 +105,55 @@ def summary_row(spark: SparkSession, name: str) -> dict:
     return {"n_rows": row["n_rows"], "n_partitions": row["n_partitions"], "last_modified": row["last_modified"]}
 
 
-def migrate_to_partitioned(spark: SparkSession, name: str) -> None:
-    """Rebuild an unpartitioned history table under the same name, partitioned by ``scrap_date``.
+#: Property of a staging table that holds a complete, counted copy: where the original table lies.
+COPIED_FROM = "jobtide.copied_from"
 
-    The rows are copied into a partitioned staging table and counted; on a
-    mismatch the staging table is dropped, the original is untouched and the
-    call fails. Otherwise the original is recreated partitioned from the
-    staging copy (at its old location) and the staging table is dropped last.
-    """
-    if is_partitioned_by_scrap_date(spark, name):
-        return
-    staging = f"{name}__staging"
-    if spark.catalog.tableExists(staging):
-        raise RuntimeError(f"staging table {staging} already exists")
+
+def _copy_to_staging(spark: SparkSession, name: str, staging: str) -> None:
+    """Copy an unpartitioned table into a partitioned one, and mark the copy once its rows are counted."""
     location = table_location(spark, name)
-    original = spark.table(name)
-    original.write.format("parquet").partitionBy(PARTITION_COLUMN).saveAsTable(staging)
-    n_original = spark.table(name).count()
-    n_copy = spark.table(staging).count()
+    spark.table(name).write.mode("overwrite").format("parquet").partitionBy(PARTITION_COLUMN).saveAsTable(staging)
+    n_original, n_copy = spark.table(name).count(), spark.table(staging).count()
     if n_original != n_copy:
         spark.sql(f"DROP TABLE {staging}")
         raise RuntimeError(f"copy of {name} has {n_copy} rows, original {n_original}; nothing changed")
-    spark.sql(f"DROP TABLE {name}")
-    (
-        spark.table(staging).write.mode("overwrite").format("parquet")
+    spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('{COPIED_FROM}' = '{location}')")
+
+
+def _rebuild_from_staging(spark: SparkSession, name: str, staging: str, location: str) -> None:
+    """Recreate the table under its own name and place from the staging copy."""
+    spark.table(staging).write.mode("overwrite").format("parquet") \
         .partitionBy(PARTITION_COLUMN).option("path", location).saveAsTable(name)
-    )
-    if spark.table(name).count() != n_copy:
-        raise RuntimeError(f"rebuilt {name} does not match its staging copy {staging}; staging kept")
+
+
+def _drop_staging(spark: SparkSession, name: str, staging: str) -> None:
+    """Drop the staging copy, if the rebuilt table has as many rows."""
+    if spark.table(name).count() != spark.table(staging).count():
+        raise RuntimeError(f"{name} does not match its staging copy {staging}; both are kept")
     spark.sql(f"DROP TABLE {staging}")
+
+
+def migrate_to_partitioned(spark: SparkSession, name: str) -> None:
+    """Rebuild an unpartitioned history table under the same name, partitioned by ``scrap_date``.
+
+    The rows are copied into a partitioned staging table and counted; on a
+    mismatch the original is untouched and the call fails. Otherwise the
+    original is dropped, recreated partitioned from the staging copy at its
+    old location, and the staging table is dropped last. At any time either
+    the original or a complete copy exists, and the copy is marked as such. So
+    a run that stopped at any step is finished by calling this again.
+    """
+    staging = f"{name}__staging"
+    if spark.catalog.tableExists(name) and not is_partitioned_by_scrap_date(spark, name):
+        _copy_to_staging(spark, name, staging)
+        spark.sql(f"DROP TABLE {name}")
+    if not spark.catalog.tableExists(staging):
+        if spark.catalog.tableExists(name):
+            return
+        raise RuntimeError(f"there is no table {name}")
+    location = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {staging}").collect()}.get(COPIED_FROM)
+    if location is None:
+        raise RuntimeError(f"{staging} is no complete copy of {name}")
+    if not spark.catalog.tableExists(name):
+        _rebuild_from_staging(spark, name, staging, location)
+    _drop_staging(spark, name, staging)

@@ -12,6 +12,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, in whatever store it names; errors of the store are raised."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Match a batch to a schema by name: cast present columns, NULL for absent ones.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from jobtide.operators.extract import BOARD_BASE_URL, listing_page_cards
 from jobtide.plans.harvest import MAX_PAGES, harvest_crawled, mark_crawl_ends
 from jobtide.schemas import LISTING_PAGES, RAW
-from jobtide.sources.stages import conform, read_stage_days, write_stage
+from jobtide.sources.stages import conform, folder_exists, read_stage_days, write_stage
 
 
 def start_listing_harvest(spark: SparkSession, landing_dir: str, raw_dir: str, work_dir: str, checkpoint: str,
@@ -69,10 +69,9 @@ def start_listing_harvest(spark: SparkSession, landing_dir: str, raw_dir: str, w
 
 
 def _done_days(spark: SparkSession, work: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{work}/done").select("scrap_date").distinct()
-    except Exception:
+    if not folder_exists(spark, f"{work}/done"):
         return spark.createDataFrame([], "scrap_date date")
+    return spark.read.parquet(f"{work}/done").select("scrap_date").distinct()
 
 
 def read_harvest(spark: SparkSession, raw_dir: str, work_dir: str, max_pages: int | None = MAX_PAGES) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from jobtide.operators import extract
 from jobtide.operators.html import is_tag, resolve
 from jobtide.operators.pages import TEXT_SELECTORS, listing_cards, page_links
@@ -11,6 +13,7 @@ from jobtide.operators.selection import recent_offer_ids, select_new_offers
 from jobtide.plans.daily import enrich_offers
 from jobtide.plans.harvest import harvest_listings, listing_page_health
 from jobtide.schemas import LISTING_PAGES, PAGE_FIELDS
+from tests.conftest import tables_dir
 
 BASE = "https://jobs.example.com"
 DAY = dt.date(2025, 10, 22)
@@ -250,3 +253,53 @@ def test_selection_does_not_depend_on_partitioning(spark):
         again = sorted(tuple(r) for r in select_new_offers(shuffled, history, day, cap=5).collect())
         assert again == base
     assert 0 < len(base) <= 5
+
+
+def test_reprocessing_takes_selectors_and_rules(spark, scratch_dir):
+    from jobtide.operators.html import is_tag
+    from jobtide.operators.pages import LIST_SELECTORS, TEXT_SELECTORS
+    from jobtide.plans.reprocess import reprocess_offer_pages
+
+    pages = [
+        "<li data-test='sections-benefit-contracts'>umowa agencyjna</li><li data-test='sections-benefit-work-modes-other'>praca stacjonarna</li>",
+        "<li data-test='sections-benefit-contracts'>umowa agencyjna, B2B</li><h3 class='new'>Title</h3><ol><li>duty</li></ol>",
+        "<p>nothing</p>"]
+    rows = [(i, f"{BASE}/a,oferta,{i}", DAY, dt.datetime(2025, 10, 22, 9), html) for i, html in enumerate(pages)]
+    rows += [(8, f"{BASE}/a,oferta,0", DAY, dt.datetime(2025, 10, 22, 10), None), (9, f"{BASE}/a,oferta,0", DAY, dt.datetime(2025, 10, 22, 8), pages[1]),
+             (10, f"{BASE}/a,oferta,3", DAY, dt.datetime(2025, 10, 22, 8), None)]
+    details = spark.createDataFrame(rows, "fetch_id long, url string, scrap_date date, fetched_at timestamp_ntz, html string")
+    raw = _raw_df(spark, [(f"{BASE}/a,oferta,1", 1, 1, DAY)]).withColumn("date_added_raw", F.lit("21 października 2025"))
+    got = {r.offer_id: r for r in reprocess_offer_pages(details, raw, scratch_dir + "/wide").collect()}
+    assert {i: (r.contract_type, r.work_mode, r.date_added) for i, r in got.items()} == {
+        "0": ("agency", "office", None), "1": ("b2b", "unknown", dt.date(2025, 10, 21)), "2": ("unknown", "unknown", None)}
+    texts = TEXT_SELECTORS | {"job_title": [is_tag("h3")]}
+    lists = LIST_SELECTORS | {"responsibilities_list": (is_tag("ol"), is_tag("li"))}
+    got = {r.offer_id: r for r in reprocess_offer_pages(details, raw, scratch_dir + "/new", texts, lists, {"contract_type": [("any", ["umowa"])]}).collect()}
+    assert (got["1"].job_title, got["1"].responsibilities_list, got["1"].contract_type) == ("Title", ["duty"], "any")
+
+
+def test_reprocessing_only_adds_to_what_was_unknown(spark):
+    from jobtide import jobs
+    from jobtide.operators.pages import TEXT_SELECTORS
+    from jobtide.operators.ranking import scratch_folder
+    from jobtide.plans.reprocess import reprocess_offer_pages
+    from jobtide.sources.stages import read_table
+
+    tables = tables_dir("sf0.01")
+    details, raw = read_table(spark, tables, "detail_pages"), read_table(spark, tables, "raw_listings")
+    before = {(r.scrap_date, r.url): r.asDict() for r in reprocess_offer_pages(details, raw, scratch_folder(spark), TEXT_SELECTORS, label_rules={}).collect()}
+    after = {(r.scrap_date, r.url): r.asDict() for r in jobs.reprocess_offer_pages(spark, tables).collect()}
+    assert len(after) == details.where("html is not null").select("scrap_date", "url").distinct().count() and before.keys() == after.keys()
+    changed = {(c, before[key][c]) for key in after for c in after[key] if after[key][c] != before[key][c]}
+    assert changed and changed <= {("work_mode", "unknown"), ("contract_type", "unknown")}
+
+
+def test_stored_stages_equal_the_unstored_ones(spark):
+    from jobtide import jobs
+
+    for scale in ("sf0.01", "odd"):
+        for stored, plain in (("store_harvest", "harvest_listings"), ("store_enriched_offers", "enrich_offers"),
+                              ("store_curated_offers", "curate_offers"), ("store_quarantine", "quarantine_bad_offers")):
+            got, expected = (getattr(jobs, name)(spark, tables_dir(scale)) for name in (stored, plain))
+            assert got.columns == expected.columns
+            assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect())), stored

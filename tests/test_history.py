@@ -82,6 +82,29 @@ def test_unpartitioned_table_is_refused_then_migrated(spark, scratch_dir):
     assert summary["last_modified"] is not None
 
 
+@pytest.mark.parametrize("step", ["_copy_to_staging", "_rebuild_from_staging", "_drop_staging"])
+@pytest.mark.parametrize("after", [False, True])
+def test_a_stopped_migration_can_be_repeated(spark, scratch_dir, monkeypatch, step, after):
+    name = _name()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    _rows(spark, [("1", D1), ("1", D1), ("2", D2)]).write.format("parquet").option("path", os.path.join(scratch_dir, "flat")).saveAsTable(name)
+    run = getattr(hist, step)
+
+    def stopped(*args):
+        if after:
+            run(*args)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(hist, step, stopped)
+    with pytest.raises(KeyboardInterrupt):
+        hist.migrate_to_partitioned(spark, name)
+    monkeypatch.setattr(hist, step, run)
+    hist.migrate_to_partitioned(spark, name)
+    assert hist.is_partitioned_by_scrap_date(spark, name)
+    assert _content(spark, name) == [("1", D1), ("1", D1), ("2", D2)]
+    assert not spark.catalog.tableExists(name + "__staging")
+
+
 def _card(i):
     return f'<div data-test="default-offer"><a data-test="link-offer-title" href="/j,oferta,{i}">Job {i}</a></div>'
 

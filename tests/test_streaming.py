@@ -92,3 +92,30 @@ def test_new_offer_rule_matches_sql_on_tables(spark):
         raw = spark.read.parquet(os.path.join(tables, "raw_listings.parquet"))
         history = spark.read.parquet(os.path.join(tables, "offer_history.parquet"))
         assert_same(new_offers_batch(raw, history), tables, NEW_OFFERS_SQL)
+
+
+def test_ingest_reads_only_the_files_of_touched_days(spark, scratch_dir):
+    from jobtide.plans.curate import curate_offers
+    from jobtide.sources.stages import read_table
+    from jobtide.streaming.ingest import ingest_arrivals
+    from tests.conftest import tables_dir
+
+    rows = read_table(spark, tables_dir("sf0.01"), "enriched_offers")
+    days = [r[0] for r in rows.select("scrap_date").distinct().orderBy("scrap_date").limit(3).collect()]
+    landing, name = os.path.join(scratch_dir, "landing zone"), f"jobs_test.i_{os.path.basename(scratch_dir).replace('-', '_').lower()}"
+
+    def land(part):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        ingest_arrivals(spark, landing, name, os.path.join(scratch_dir, "ckpt"), history_location=os.path.join(scratch_dir, "history"))
+
+    half = F.hash("offer_id") % 2 == 0
+    land(rows.where(F.col("scrap_date") == days[0]))
+    first = os.listdir(landing)
+    land(rows.where((F.col("scrap_date") == days[1]) & half))
+    for file in first:  # made unreadable: a day that isn't touched must not be read again
+        if file.endswith(".parquet"):
+            with open(os.path.join(landing, file), "wb") as broken:
+                broken.write(b"damaged for this test")
+    land(rows.where(((F.col("scrap_date") == days[1]) & ~half) | (F.col("scrap_date") == days[2])))
+    expected = curate_offers(rows.where(F.col("scrap_date").isin(days)))
+    assert sorted(map(repr, spark.table(name).select(expected.columns).collect())) == sorted(map(repr, expected.collect()))

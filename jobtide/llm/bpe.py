@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -22,6 +23,10 @@ import regex
 from pyspark.sql import DataFrame
 
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Unicode white space, as PRE_TOKEN understands it.
+SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+#: Words with the space before them, and stretches of white space. Every pre-token lies within one of these.
+CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 NO_PAIR = np.iinfo(np.int64).max
 #: Pre-tokens whose ids a task remembers, and characters it reads before it merges the new ones.
 REMEMBERED, BATCH_CHARS = 400_000, 2_000_000
@@ -56,6 +61,7 @@ class Tokenizer:
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.finder = regex.compile(PRE_TOKEN)
         self.known: dict[str, tuple[int, ...]] = {}
+        self.sizes: dict[str, int] = {}
 
     def _leaves(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
         """Rank and place of each pair in one number; NO_PAIR where it can't merge or ``right`` is -1."""
@@ -132,6 +138,20 @@ class Tokenizer:
                 [part] if isinstance(part, int) else chain.from_iterable(map(self.known.__getitem__, part))
                 for part in text))
 
+    def count_batch(self, texts: list[str]) -> Iterator[int]:
+        """How many ids each text has, without listing them: most chunks of a text have been counted before."""
+        chunks = [None if any(token in text for token in self.special) else CHUNK.findall(text) for text in texts]
+        if len(self.sizes) > REMEMBERED:
+            self.sizes.clear()
+        new = list(set().union(*filter(None, chunks)) - self.sizes.keys())
+        parts = list(map(self.finder.findall, new))
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self.learn(set(chain.from_iterable(parts)))
+        self.sizes.update(zip(new, [sum([len(self.known[token]) for token in part]) for part in parts]))
+        for text, found in zip(texts, chunks):
+            yield len(next(self.encode_batch([text]))) if found is None else sum(map(self.sizes.__getitem__, found))
+
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; bytes that aren't UTF-8 become replacement characters."""
         return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
@@ -155,12 +175,12 @@ def _groups(texts: pa.Array) -> Iterator[list[str]]:
 
 def encode(docs: DataFrame, definition: str) -> DataFrame:
     """``(doc_id, ids)`` for every row of ``docs(doc_id, text)``; null texts have no ids."""
-    return _per_text(docs, definition, "ids array<int>", lambda tokenizer, ids: (ids,))
+    return _per_text(docs, definition, "ids array<int>", lambda tokenizer, texts: ((ids,) for ids in tokenizer.encode_batch(texts)))
 
 
 def token_lengths(docs: DataFrame, definition: str) -> DataFrame:
     """``(doc_id, length)`` in tokens for every row of ``docs(doc_id, text)``; null texts have none."""
-    return _per_text(docs, definition, "length long", lambda tokenizer, ids: (len(ids),))
+    return _per_text(docs, definition, "length long", lambda tokenizer, texts: ((size,) for size in tokenizer.count_batch(texts)))
 
 
 def round_trip(docs: DataFrame, definition: str) -> DataFrame:
@@ -170,16 +190,19 @@ def round_trip(docs: DataFrame, definition: str) -> DataFrame:
     the decoded text in UTF-8. Null texts count as empty.
     """
 
-    def digest(tokenizer: Tokenizer, ids: list[int]) -> tuple:
-        joined = ",".join(map(tokenizer.numbers.__getitem__, ids))
-        return (len(ids), hashlib.sha256(joined.encode()).hexdigest(),
-                hashlib.sha256(tokenizer.decode(ids).encode()).hexdigest())
+    def digest(tokenizer: Tokenizer, texts: list[str]) -> Iterator[tuple]:
+        for ids in tokenizer.encode_batch(texts):
+            joined = ",".join(map(tokenizer.numbers.__getitem__, ids))
+            yield (len(ids), hashlib.sha256(joined.encode()).hexdigest(),
+                   hashlib.sha256(tokenizer.decode(ids).encode()).hexdigest())
 
     return _per_text(docs, definition, "n_tokens long, ids_sha256 string, decoded_sha256 string", digest)
 
 
-def _per_text(docs: DataFrame, definition: str, columns: str, result) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(definition)  # a vocabulary file of a few MB
+def _per_text(docs: DataFrame, definition: str, columns: str, results) -> DataFrame:
+    """``doc_id`` and the ``columns`` that ``results(tokenizer, texts)`` yields for each text."""
+    # A vocabulary file of a few MB. Each worker process keeps its tokenizer there, with all it has learned, for its next task.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = docs.sparkSession.createDataFrame([], f"doc_id {kind}, {columns}").schema
 
@@ -187,11 +210,11 @@ def _per_text(docs: DataFrame, definition: str, columns: str, result) -> DataFra
         from pyspark.sql.pandas.types import to_arrow_schema
 
         arrow = to_arrow_schema(schema)
-        tokenizer = Tokenizer(shared.value)
+        tokenizer = shared.value.get("tokenizer") or shared.value.setdefault("tokenizer", Tokenizer(shared.value["definition"]))
         for batch in batches:
             at = 0
             for group in _groups(batch.column("text")):
-                rows = [result(tokenizer, ids) for ids in tokenizer.encode_batch(group)]
+                rows = list(results(tokenizer, group))
                 values = list(zip(*rows)) or [()] * (len(arrow) - 1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(at, len(group)), *[pa.array(v, f.type) for v, f in zip(values, list(arrow)[1:])]],

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobtide.llm import line_dedup, ngram_join
-from jobtide.llm.bpe import round_trip
+from jobtide.llm.bpe import round_trip, token_lengths
 from jobtide.llm.line_dedup import drop_repeated_lines
 from jobtide.llm.members import with_labels, without_ids
 from jobtide.llm.ngram_join import near_duplicates
@@ -132,9 +132,11 @@ def test_token_ids_equal_the_tokenizer(spark):
     known = tokenizers.Tokenizer.from_str(stored)
     known.no_truncation()
     known.no_padding()
-    texts = ["", "Hello  world\n\n", "łódź 北京 🎉", "a" * 5_000, "it's 12345 <|endoftext|> x", " \t mixed\r\n"]
+    texts = ["", "Hello  world\n\n", "łódź 北京 🎉", "a" * 5_000, "it's 12345 <|endoftext|> x", " \t mixed\r\n", "a\x1cb \x1c c\x85 d\xa0e", "don't  'll"]
     docs = spark.createDataFrame([*enumerate(texts), (99, None)], "doc_id long, text string")
     got = {r.doc_id: r for r in round_trip(docs, stored).collect()}
+    lengths = {r.doc_id: r.length for r in token_lengths(docs, stored).collect()}
+    assert lengths == {i: r.n_tokens for i, r in got.items()}
     for i, text in [*enumerate(texts), (99, "")]:
         ids = known.encode(text, add_special_tokens=False).ids
         decoded = known.decode(ids, skip_special_tokens=False)

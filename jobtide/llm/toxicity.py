@@ -11,7 +11,9 @@ its expressions as often as they occur and divided by the text's length. A
 logistic curve fitted on the labelled texts turns that into 0 to 1.
 
 Texts are read in chunks. Each chunk looks its distinct expressions up in the
-distributed tables once, so a join row stands for many occurrences.
+distributed tables once, so a join row stands for many occurrences. Most
+expressions are rated like any new form of their stem; only the others are in
+the tables, which stay small beside the corpus.
 """
 
 from __future__ import annotations
@@ -30,20 +32,23 @@ from xxhash import xxh64_intdigest
 
 from jobtide.llm.char_model import slices
 from jobtide.llm.members import with_labels
-from jobtide.operators.ranking import checkpoint_dir
+from jobtide.operators.ranking import checkpoint_dir, scratch_folder
 
 LETTERS = re.compile(r"[^\W\d_]+")
 STEM = 5
 #: How many expressions are expected to differ between toxic and ordinary text.
-DIFFERENT = 0.001
+DIFFERENT = 0.0001
+#: Ratings this close to that of the stem, or to none, count as equal. A score's sum changes by less than half a STEP.
+SAME = 0.001
+#: Labelled texts that the logistic curve is fitted on, at most.
+FITTED = 20_000
 #: Added to a text's length, so that one expression in a very short text isn't everything.
 SHORT = 20
 #: Expressions that a task counts before it passes them on.
-HELD = 1 << 21
+HELD = 1 << 19
 #: Keys in a row of a chunk.
 KEYS = 10_000
 STEP, MOST = 0.25, 200.0
-KINDS = ("lean", "lean_toxic", "lean_ordinary")
 
 
 def expressions(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,18 +123,16 @@ def _lean(totals: dict, seen: bool = True, without: str | None = None) -> Column
     return F.log(share / (1 - share)) - math.log(usual / (1 - usual))
 
 
-def rated_expressions(counts: DataFrame, totals: dict, stems: DataFrame) -> DataFrame:
-    """``(key, lean, lean_toxic, lean_ordinary)`` of every known expression and, for new ones, of every stem.
+def rated_expressions(counts: DataFrame, totals: dict, stems: DataFrame, without: str | None = None) -> DataFrame:
+    """``(key, lean)`` of expressions that aren't rated like their stem and, for all others, of stems that lean at all.
 
-    The second and third figure are for labelled texts of that class, which
-    don't count themselves. The key of a stem is its hash with all bits turned.
+    The key of a stem is its hash with all bits turned. ``without`` is for
+    scores of labelled texts of that class, which don't count themselves.
     """
-    words = counts.join(stems, "stem").select(
-        F.col("word").alias("key"), _lean(totals).alias("lean"), _lean(totals, without="toxic").alias("lean_toxic"),
-        _lean(totals, without="ordinary").alias("lean_ordinary"))
     new = _lean(totals, seen=False)
-    return words.union(stems.select(F.bitwise_not("stem"), new, new, new)) \
-        .select("key", *[F.col(kind).cast("float").alias(kind) for kind in KINDS])
+    words = counts.join(stems, "stem").select(F.col("word").alias("key"), _lean(totals, without=without).alias("lean"), new.alias("new"))
+    return words.where(F.abs(F.col("lean") - F.col("new")) > SAME).select("key", F.col("lean").cast("float").alias("lean")) \
+        .union(stems.select(F.bitwise_not("stem"), new.cast("float").alias("lean")).where(F.abs("lean") > SAME))
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
@@ -187,35 +190,38 @@ def _chunks(docs: DataFrame) -> DataFrame:
 
 
 def _compare(docs: DataFrame, rated: DataFrame) -> DataFrame:
-    """``(doc_id, lean, lean_toxic, lean_ordinary)`` of every text: the sums over its expressions by its length."""
+    """``(doc_id, lean)`` of every text: the sum over its expressions by its length."""
+    spark = docs.sparkSession
+    folder = scratch_folder(spark, "rated")
+    rated.write.parquet(folder)
     chunks = _chunks(docs).checkpoint()
     wanted = chunks.where("keys is not null").select("chunk", "size", F.posexplode("keys").alias("at", "key")) \
         .select("chunk", (F.col("size") + F.col("at")).cast("int").alias("place"), "key")
-    values = wanted.join(rated, "key").select(F.col("chunk").alias("of"), "place", *KINDS)
+    # Read back from files, the table's size is known, so that the planner broadcasts it only while it is small.
+    values = wanted.join(spark.read.parquet(folder), "key").select(F.col("chunk").alias("of"), "place", "lean")
 
     def add_up(texts: pa.Table, values: pa.Table) -> pa.Table:
         sizes = texts["size"].to_numpy()
         stem_of = np.frombuffer(texts["places"][int(np.flatnonzero(sizes < 0)[0])].as_py(), np.int32)
-        table = np.zeros((int(stem_of.max(initial=-1)) + 1, len(KINDS)))
+        table = np.zeros(len(stem_of) + int(stem_of.max(initial=-1)) + 1)
         known = np.zeros(len(table), bool)
         place = values["place"].to_numpy()
         known[place] = True
-        for i, kind in enumerate(KINDS):
-            table[place, i] = values[kind].to_numpy()
+        table[place] = values["lean"].to_numpy()
         new = np.flatnonzero(~known[:len(stem_of)])
         table[new] = table[stem_of[new]]
         texts = texts.filter(pa.array(sizes >= 0))
-        sums = np.zeros((len(texts), len(KINDS)))
+        sums = np.zeros(len(texts))
         for row, (size, packed) in enumerate(zip(texts["size"].to_pylist(), texts["places"])):
             if size:
                 steps = np.frombuffer(pa.decompress(packed.as_py(), 4 * size, "zstd", asbytes=True), np.uint8)
                 places = np.cumsum(np.ascontiguousarray(steps.reshape(4, -1).T).view(np.int32)[:, 0])
-                sums[row] = 100 * table[places].sum(0) / (size + SHORT)
-        return pa.table([texts["doc_id"], *[pa.array(column) for column in sums.T]], names=["doc_id", *KINDS])
+                sums[row] = 100 * table[places].sum() / (size + SHORT)
+        return pa.table([texts["doc_id"], pa.array(sums)], names=["doc_id", "lean"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return chunks.where("keys is null").drop("keys").groupBy("chunk").cogroup(values.groupBy("of")) \
-        .applyInArrow(add_up, f"doc_id {kind}, " + ", ".join(f"{name} double" for name in KINDS))
+        .applyInArrow(add_up, f"doc_id {kind}, lean double")
 
 
 def _fit_logistic(table: list) -> tuple[float, float]:
@@ -250,11 +256,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
     if not totals["toxic"] or not totals["ordinary"]:
         return docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
 
-    scored = _compare(docs, rated_expressions(counts, totals, stems)).checkpoint()
-
-    own = F.when(F.col("label") == 1, F.col("lean_toxic")).otherwise(F.col("lean_ordinary"))
-    step = F.round(F.greatest(F.least(own, F.lit(MOST)), F.lit(-MOST)) / STEP).cast("int")
-    bins = scored.join(labels, "doc_id").groupBy(step.alias("bin"), "label").count().collect()  # at most 3,202 rows
+    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FITTED)
+    known = docs.join(F.broadcast(sample), "doc_id")  # FITTED rows at most
+    bins = []
+    for label, own in enumerate(("ordinary", "toxic")):
+        texts = known.where(F.col("label") == label).select("doc_id", "text")
+        step = F.round(F.greatest(F.least("lean", F.lit(MOST)), F.lit(-MOST)) / STEP).cast("int")
+        found = _compare(texts, rated_expressions(counts, totals, stems, without=own)).groupBy(step.alias("bin")).count().collect()
+        bins += [(row["bin"], label, row["count"]) for row in found]  # at most 1,601 rows
     slope, offset = _fit_logistic(bins)
+    scored = _compare(docs, rated_expressions(counts, totals, stems)).checkpoint()
     score = 1 / (1 + F.exp(-(F.col("lean") * slope + offset)))
     return scored.select("doc_id", score.alias("score"), (score >= threshold).cast("int").alias("predicted"))

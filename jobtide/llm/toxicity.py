@@ -25,13 +25,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from jobtide.llm.char_model import slices
-from jobtide.llm.members import with_labels
+from jobtide.llm.members import id_filter, passes, with_labels
 from jobtide.operators.ranking import checkpoint_dir, scratch_folder
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -63,7 +63,10 @@ def expressions(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def count_expressions(texts: DataFrame) -> DataFrame:
-    """``(stem, word, ordinary, toxic)``: in how many of ``texts(label, text)`` with label 0 and 1 each expression is."""
+    """``(stem, word, ordinary, toxic)``: in how many of ``texts(label, text)`` with label 0 and 1 each expression is.
+
+    ``ordinary_of_stem`` and ``toxic_of_stem`` add these up over the stem's expressions.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {0: [], 1: []}
@@ -87,7 +90,8 @@ def count_expressions(texts: DataFrame) -> DataFrame:
         yield from (added(label) for label in (0, 1) if held[label])
 
     return texts.select("label", "text").mapInArrow(count, "stem long, word long, ordinary long, toxic long") \
-        .groupBy("stem", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+        .repartition("stem").groupBy("stem", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")) \
+        .select("*", *[F.sum(kind).over(Window.partitionBy("stem")).alias(f"{kind}_of_stem") for kind in ("ordinary", "toxic")])
 
 
 def _log_gamma(x: Column) -> Column:
@@ -123,23 +127,27 @@ def _lean(totals: dict, seen: bool = True, without: str | None = None) -> Column
     return F.log(share / (1 - share)) - math.log(usual / (1 - usual))
 
 
-def rated_expressions(counts: DataFrame, totals: dict, stems: DataFrame, without: str | None = None) -> DataFrame:
-    """``(key, lean)`` of expressions that aren't rated like their stem and, for all others, of stems that lean at all.
+def rated_expressions(counts: DataFrame, totals: dict) -> DataFrame:
+    """``(key, lean, lean_toxic, lean_ordinary)`` of expressions that aren't rated like their stem, and of stems that lean at all.
 
-    The key of a stem is its hash with all bits turned. ``without`` is for
-    scores of labelled texts of that class, which don't count themselves.
+    The second and third rating are for labelled texts of that class, which
+    don't count themselves. The key of a stem is its hash with all bits turned.
     """
+    ratings = {"lean": _lean(totals), "lean_toxic": _lean(totals, without="toxic"), "lean_ordinary": _lean(totals, without="ordinary")}
     new = _lean(totals, seen=False)
-    words = counts.join(stems, "stem").select(F.col("word").alias("key"), _lean(totals, without=without).alias("lean"), new.alias("new"))
-    return words.where(F.abs(F.col("lean") - F.col("new")) > SAME).select("key", F.col("lean").cast("float").alias("lean")) \
-        .union(stems.select(F.bitwise_not("stem"), new.cast("float").alias("lean")).where(F.abs("lean") > SAME))
+    words = counts.select(F.col("word").alias("key"), new.alias("new"), *[rating.alias(name) for name, rating in ratings.items()]) \
+        .where(F.greatest(*[F.abs(F.col(name) - F.col("new")) for name in ratings]) > SAME)
+    stems = counts.groupBy("stem").agg(*[F.first(f"{kind}_of_stem").alias(f"{kind}_of_stem") for kind in ("ordinary", "toxic")]) \
+        .select(F.bitwise_not("stem").alias("key"), new.alias("new")).where(F.abs("new") > SAME)
+    return words.select("key", *[F.col(name).cast("float").alias(name) for name in ratings]) \
+        .union(stems.select("key", *[F.col("new").cast("float")] * len(ratings)))
 
 
-def _chunks(docs: DataFrame) -> DataFrame:
+def _chunks(docs: DataFrame, rated: Broadcast) -> DataFrame:
     """Rows of three sorts for each chunk of ``docs(doc_id, text)``.
 
-    Rows with ``keys`` hold the chunk's distinct expressions and then stems, from place ``size`` on.
-    One row without keys and with size -1 holds the place of each expression's stem. The others are texts of
+    The chunk's distinct expressions and then stems have places in order. Rows with ``keys`` hold those that
+    may be ``rated`` (a filter for keys), as pairs of place and key. One row without keys and with size -1 holds the place of each expression's stem. The others are texts of
     ``size`` expressions: their places in order, as compressed differences.
     """
 
@@ -159,9 +167,11 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 packed.append(pa.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True) if len(steps) else b"")
             yield batch_of(pa.concat_arrays(ids), sizes, packed, None)
             keys = np.concatenate([words, ~stems])
-            starts = list(range(0, len(keys), KEYS))
-            yield batch_of(None, [-1, *starts], [(stem_of + len(words)).astype(np.int32).tobytes(), *[None] * len(starts)],
-                           [None, *[keys[at:at + KEYS] for at in starts]])
+            asked = np.flatnonzero(passes(rated.value, keys))
+            pairs = np.c_[asked, keys[asked]]
+            parts = [pairs[at:at + KEYS].ravel() for at in range(0, len(pairs), KEYS)]
+            yield batch_of(None, [-1, *[0] * len(parts)], [(stem_of + len(words)).astype(np.int32).tobytes(), *[None] * len(parts)],
+                           [None, *parts])
 
         def batch_of(doc_ids: pa.Array | None, sizes: list, places: list, keys: list | None) -> pa.RecordBatch:
             n = len(sizes)
@@ -189,16 +199,13 @@ def _chunks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(read, f"chunk long, doc_id {kind}, size long, places binary, keys array<long>")
 
 
-def _compare(docs: DataFrame, rated: DataFrame) -> DataFrame:
-    """``(doc_id, lean)`` of every text: the sum over its expressions by its length."""
-    spark = docs.sparkSession
-    folder = scratch_folder(spark, "rated")
-    rated.write.parquet(folder)
-    chunks = _chunks(docs).checkpoint()
-    wanted = chunks.where("keys is not null").select("chunk", "size", F.posexplode("keys").alias("at", "key")) \
-        .select("chunk", (F.col("size") + F.col("at")).cast("int").alias("place"), "key")
-    # Read back from files, the table's size is known, so that the planner broadcasts it only while it is small.
-    values = wanted.join(spark.read.parquet(folder), "key").select(F.col("chunk").alias("of"), "place", "lean")
+def _compare(docs: DataFrame, rated: DataFrame, known: Broadcast, rating: str = "lean") -> DataFrame:
+    """``(doc_id, lean)`` of every text: the sum over its expressions by its length. ``known`` is a filter for the keys of ``rated``."""
+    chunks = _chunks(docs, known).checkpoint()
+    pairs = F.transform(F.sequence(F.lit(1), F.size("keys"), F.lit(2)),
+                        lambda i: F.struct(F.element_at("keys", i).alias("place"), F.element_at("keys", i + 1).alias("key")))
+    wanted = chunks.where("keys is not null").select(F.col("chunk").alias("of"), F.explode(pairs).alias("pair")).select("of", "pair.*")
+    values = wanted.join(rated.select("key", F.col(rating).alias("lean")), "key").select("of", F.col("place").cast("int").alias("place"), "lean")
 
     def add_up(texts: pa.Table, values: pa.Table) -> pa.Table:
         sizes = texts["size"].to_numpy()
@@ -246,25 +253,28 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
     all. Null texts score like empty ones. Without toxic or without ordinary
     examples every score is 0. Other columns are ignored.
     """
-    checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    checkpoint_dir(spark)
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id") \
         .agg((F.max("toxic") > 0).cast("int").alias("label"))
     counts = count_expressions(with_labels(docs, labels)).checkpoint()
-    stems = counts.groupBy("stem").agg(*[F.sum(kind).alias(f"{kind}_of_stem") for kind in ("toxic", "ordinary")]).checkpoint()
-    totals = stems.agg(*[F.sum(f"{kind}_of_stem").alias(kind) for kind in ("toxic", "ordinary")]).first().asDict()
+    totals = {kind: counts.agg(F.sum(kind)).first()[0] for kind in ("toxic", "ordinary")}
     if not totals["toxic"] or not totals["ordinary"]:
         return docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
 
+    folder = scratch_folder(spark, "rated")
+    rated_expressions(counts, totals).write.parquet(folder)
+    rated = spark.read.parquet(folder)  # of known size, so that the planner broadcasts it only while it is small
+    known = id_filter(rated.select("key"))
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FITTED)
-    known = docs.join(F.broadcast(sample), "doc_id")  # FITTED rows at most
+    labelled = docs.join(F.broadcast(sample), "doc_id")  # FITTED rows at most
+    step = F.round(F.greatest(F.least("lean", F.lit(MOST)), F.lit(-MOST)) / STEP).cast("int")
     bins = []
-    for label, own in enumerate(("ordinary", "toxic")):
-        texts = known.where(F.col("label") == label).select("doc_id", "text")
-        step = F.round(F.greatest(F.least("lean", F.lit(MOST)), F.lit(-MOST)) / STEP).cast("int")
-        found = _compare(texts, rated_expressions(counts, totals, stems, without=own)).groupBy(step.alias("bin")).count().collect()
+    for label, own in enumerate(("lean_ordinary", "lean_toxic")):
+        found = _compare(labelled.where(F.col("label") == label), rated, known, own).groupBy(step.alias("bin")).count().collect()
         bins += [(row["bin"], label, row["count"]) for row in found]  # at most 1,601 rows
     slope, offset = _fit_logistic(bins)
-    scored = _compare(docs, rated_expressions(counts, totals, stems)).checkpoint()
+    scored = _compare(docs, rated, known).checkpoint()
     score = 1 / (1 + F.exp(-(F.col("lean") * slope + offset)))
     return scored.select("doc_id", score.alias("score"), (score >= threshold).cast("int").alias("predicted"))

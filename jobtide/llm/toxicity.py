@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -94,53 +94,52 @@ def count_expressions(texts: DataFrame) -> DataFrame:
         .select("*", *[F.sum(kind).over(Window.partitionBy("stem")).alias(f"{kind}_of_stem") for kind in ("ordinary", "toxic")])
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series, for 1 and more."""
-    return (x - 0.5) * F.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x)
+    return (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x)
 
 
-def _share(toxic: Column, ordinary: Column, usual: Column) -> Column:
+def _share(toxic: np.ndarray, ordinary: np.ndarray, usual: np.ndarray | float) -> np.ndarray:
     """The expected share of toxic texts among all with an expression that was seen in so many of each.
 
     Either the share is the ``usual`` one, or, for DIFFERENT of all expressions, any share is as likely.
     """
     other = _log_gamma(toxic + 1) + _log_gamma(ordinary + 1) - _log_gamma(toxic + ordinary + 2) + math.log(DIFFERENT)
-    same = toxic * F.log(usual) + ordinary * F.log(1 - usual) + math.log(1 - DIFFERENT)
-    differs = 1 / (1 + F.exp(F.least(same - other, F.lit(500.0))))
+    same = toxic * np.log(usual) + ordinary * np.log1p(-usual) + math.log(1 - DIFFERENT)
+    differs = 1 / (1 + np.exp(np.minimum(same - other, 500)))
     return (1 - differs) * usual + differs * (toxic + 1) / (toxic + ordinary + 2)
 
 
-def _lean(totals: dict, seen: bool = True, without: str | None = None) -> Column:
-    """Log-likelihood of an expression in toxic text less that in ordinary text.
+def rated_expressions(counts: DataFrame, usual: float) -> DataFrame:
+    """``(key, lean, lean_toxic, lean_ordinary)`` of expressions that aren't rated like their stem, and of stems that lean at all.
 
-    ``seen`` is false for expressions that no labelled text has: only their
-    stem is compared. ``without`` names the class whose counts leave out one text, for scores of that text itself.
+    A rating is the log-likelihood in toxic text less that in ordinary text, whose shares are ``usual``.
+    The second and third are for labelled texts of that class, which don't
+    count themselves. The key of a stem is its hash with all bits turned.
     """
+    columns = ["toxic", "ordinary", "toxic_of_stem", "ordinary_of_stem"]
 
-    def count(kind: str, suffix: str = "") -> Column:
-        return F.greatest(F.col(kind + suffix) - int(kind == without), F.lit(0)).cast("double")
-
-    usual = totals["toxic"] / (totals["toxic"] + totals["ordinary"])
-    share = _share(count("toxic", "_of_stem"), count("ordinary", "_of_stem"), F.lit(usual))
-    if seen:
-        share = _share(count("toxic"), count("ordinary"), share)
-    return F.log(share / (1 - share)) - math.log(usual / (1 - usual))
+    def odds(share: np.ndarray) -> np.ndarray:
+        return np.log(share / (1 - share)) - math.log(usual / (1 - usual))
 
-
-def rated_expressions(counts: DataFrame, totals: dict) -> DataFrame:
-    """``(key, lean, lean_toxic, lean_ordinary)`` of expressions that aren't rated like their stem, and of stems that lean at all.
-
-    The second and third rating are for labelled texts of that class, which
-    don't count themselves. The key of a stem is its hash with all bits turned.
-    """
-    ratings = {"lean": _lean(totals), "lean_toxic": _lean(totals, without="toxic"), "lean_ordinary": _lean(totals, without="ordinary")}
-    new = _lean(totals, seen=False)
-    words = counts.select(F.col("word").alias("key"), new.alias("new"), *[rating.alias(name) for name, rating in ratings.items()]) \
-        .where(F.greatest(*[F.abs(F.col(name) - F.col("new")) for name in ratings]) > SAME)
-    stems = counts.groupBy("stem").agg(*[F.first(f"{kind}_of_stem").alias(f"{kind}_of_stem") for kind in ("ordinary", "toxic")]) \
-        .select(F.bitwise_not("stem").alias("key"), new.alias("new")).where(F.abs("new") > SAME)
-    return words.select("key", *[F.col(name).cast("float").alias(name) for name in ratings]) \
-        .union(stems.select("key", *[F.col("new").cast("float")] * len(ratings)))
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic, ordinary, *of_stem = (batch.column(c).to_numpy().astype(np.float64) for c in columns)
+            new, ratings = odds(_share(*of_stem, usual)), []
+            for less in ((0, 0), (1, 0), (0, 1)):
+                stem = _share(*[np.maximum(n - m, 0) for n, m in zip(of_stem, less)], usual)
+                ratings.append(odds(_share(np.maximum(toxic - less[0], 0), np.maximum(ordinary - less[1], 0), stem)))
+            word = toxic + ordinary > 0
+            ratings = np.where(word, ratings, new)
+            kept = (np.abs(ratings - np.where(word, new, 0)) > SAME).any(0)
+            yield pa.RecordBatch.from_arrays([batch.column("key").filter(pa.array(kept)), *[pa.array(r[kept], pa.float32()) for r in ratings]],
+                                             names=["key", "lean", "lean_toxic", "lean_ordinary"])
+
+    stems = counts.groupBy("stem").agg(F.first("toxic_of_stem"), F.first("ordinary_of_stem")).toDF("stem", "toxic_of_stem", "ordinary_of_stem")
+    none = F.lit(0).cast("long")
+    rows = counts.select(F.col("word").alias("key"), *columns) \
+        .union(stems.select(F.bitwise_not("stem"), none, none, "toxic_of_stem", "ordinary_of_stem"))
+    return rows.mapInArrow(rate, "key long, lean float, lean_toxic float, lean_ordinary float")
 
 
 def _chunks(docs: DataFrame, rated: Broadcast) -> DataFrame:
@@ -264,7 +263,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
         return docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
 
     folder = scratch_folder(spark, "rated")
-    rated_expressions(counts, totals).write.parquet(folder)
+    rated_expressions(counts, totals["toxic"] / (totals["toxic"] + totals["ordinary"])).write.parquet(folder)
     rated = spark.read.parquet(folder)  # of known size, so that the planner broadcasts it only while it is small
     known = id_filter(rated.select("key"))
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FITTED)

@@ -9,12 +9,13 @@ leave room for the needed overlap.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.llm.hashing import mix, shingles, word_hashes
@@ -24,15 +25,15 @@ from jobtide.operators.ranking import checkpoint_dir
 WORDS = 5
 #: Counters of token frequency, however large the corpus. Tokens that share one only look more frequent than they are.
 COUNTERS = 1 << 18
-#: Lines with one token in common that a task compares at a time.
+#: Lines with one token in common that a task holds; more of them are split into parts.
 GROUP = 4_000
 GROUP_CHARS = 1_000_000
 
 
-def _groups(batch: pa.RecordBatch) -> Iterator[tuple[int, list[str]]]:
+def _groups(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[int, list[str]]]:
     """Texts of a batch with the place of the first, in groups of about a million characters."""
     first, group, chars = 0, [], 0
-    for text in batch.column("text"):
+    for text in batch.column(column):
         group.append(text.as_py())
         chars += len(group[-1])
         if chars > GROUP_CHARS:
@@ -42,17 +43,23 @@ def _groups(batch: pa.RecordBatch) -> Iterator[tuple[int, list[str]]]:
         yield first, group
 
 
-def line_tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Line number and token of every five-word run inside a line, counting lines through all texts.
-
-    A shorter line is one token; a line without words has none.
-    """
+def line_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Line number and hash of every word, counting lines through all texts."""
     joined = "\n".join(texts)
     hashes, starts = word_hashes(joined)
     if not len(hashes):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), hashes
     data = np.frombuffer(joined.encode("utf-8", "surrogatepass"), np.uint8)
-    line = np.cumsum(data == ord("\n"))[starts]
+    return np.cumsum(data == ord("\n"))[starts], hashes
+
+
+def line_tokens(line: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Line number and token of every five-word run inside a line, from :func:`line_words`.
+
+    A shorter line is one token; a line without words has none.
+    """
+    if not len(hashes):
+        return line, np.zeros(0, np.int64)
     full = shingles(hashes, WORDS)
     inside = line[:len(full)] == line[len(line) - len(full):]
     lines, tokens = [line[:len(full)][inside]], [full[inside]]
@@ -69,9 +76,9 @@ def _starts(lines: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, lines[1:] != lines[:-1]]) if len(lines) else np.zeros(0, np.int64)
 
 
-def ordered_sets(texts: list[str], rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The lines that have words, where each one's tokens begin, and the tokens: distinct, the rarest first."""
-    lines, tokens = line_tokens(texts)
+def ordered_sets(line: np.ndarray, hashes: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each line's tokens begin, for lines that have words, and the tokens: distinct, the rarest first."""
+    lines, tokens = line_tokens(line, hashes)
     classes = rarity[tokens % COUNTERS]
     if len(lines) and lines.max() >> 22:  # a text of millions of lines
         order = np.lexsort((tokens, classes, lines))
@@ -82,15 +89,26 @@ def ordered_sets(texts: list[str], rarity: np.ndarray) -> tuple[np.ndarray, np.n
     if len(lines):
         new = np.r_[True, (lines[1:] != lines[:-1]) | (tokens[1:] != tokens[:-1])]
         lines, tokens = lines[new], tokens[new]
-    starts = _starts(lines)
-    return lines[starts], starts, tokens
+    return _starts(lines), tokens
+
+
+def token_sets(texts: list[str]) -> list[np.ndarray]:
+    """The sorted distinct tokens of each of ``texts``, which are single lines with words."""
+    lines, tokens = line_tokens(*line_words(texts))
+    order = np.lexsort((tokens, lines))
+    lines, tokens = lines[order], tokens[order]
+    new = np.r_[True, (lines[1:] != lines[:-1]) | (tokens[1:] != tokens[:-1])]
+    lines, tokens = lines[new], tokens[new]
+    return np.split(tokens, _starts(lines)[1:])
 
 
-def _keys(starts: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two order-free hashes of each line's tokens."""
-    wide = mix(tokens.astype(np.uint64))
-    return (np.add.reduceat(wide, starts).view(np.int64),
-            np.add.reduceat(wide * (wide >> np.uint64(32)), starts).view(np.int64))
+def line_keys(line: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lines that have words and two hashes of each one's sequence of words."""
+    first = _starts(line)
+    place = np.arange(len(line)) - np.repeat(first, np.diff(np.r_[first, len(line)]))
+    wide = mix(hashes + mix(place.astype(np.uint64) + np.uint64(1)))
+    return (line[first], np.add.reduceat(wide, first).view(np.int64),
+            np.add.reduceat(wide * (wide >> np.uint64(32)), first).view(np.int64))
 
 
 def _token_rarity(docs: DataFrame) -> np.ndarray:
@@ -100,7 +118,7 @@ def _token_rarity(docs: DataFrame) -> np.ndarray:
         totals = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for _, texts in _groups(batch):
-                totals += np.bincount(line_tokens(texts)[1] % COUNTERS, minlength=COUNTERS)
+                totals += np.bincount(line_tokens(*line_words(texts))[1] % COUNTERS, minlength=COUNTERS)
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(totals[seen])], names=["counter", "n"])
 
@@ -111,19 +129,20 @@ def _token_rarity(docs: DataFrame) -> np.ndarray:
 
 
 def _describe_lines(docs: DataFrame, rarity: Broadcast, percent: int) -> DataFrame:
-    """``(row, doc_id, line, a, b, prefix)`` of every line with words; a and b identify its set of tokens.
+    """``(row, doc_id, line, a, b, prefix)`` of every line with words; a and b identify its words.
 
-    The prefix is null where the task has met the same set before.
+    The prefix is empty where the task has met the same words before.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
         for batch in batches:
             for first, texts in _groups(batch):
-                lines, starts, tokens = ordered_sets(texts, rarity.value)
-                if not len(lines):
+                words = line_words(texts)
+                if not len(words[0]):
                     continue
-                a, b = _keys(starts, tokens)
+                lines, a, b = line_keys(*words)
+                starts, tokens = ordered_sets(*words, rarity.value)
                 repeated = np.zeros(len(a), bool)
                 for i, key in enumerate(zip(a.tolist(), b.tolist())):
                     repeated[i] = key in seen
@@ -142,80 +161,100 @@ def _describe_lines(docs: DataFrame, rarity: Broadcast, percent: int) -> DataFra
     return docs.mapInArrow(describe, "row long, doc_id long, line int, a long, b long, prefix array<long>")
 
 
-def _line_sets(docs: DataFrame, rarity: Broadcast, wanted: DataFrame) -> DataFrame:
-    """``(a, b, tokens)`` of the distinct lines whose ``a`` may be among ``wanted(a)``."""
+def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(a, b, line_text)`` of the distinct lines whose ``a`` may be among ``wanted(a)``."""
     filter_ = id_filter(wanted)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
         for batch in batches:
             for _, texts in _groups(batch):
-                lines, starts, tokens = ordered_sets(texts, rarity.value)
-                if not len(lines):
+                words = line_words(texts)
+                if not len(words[0]):
                     continue
-                (a, b), ends, found = _keys(starts, tokens), np.r_[starts[1:], len(tokens)], []
+                lines, a, b = line_keys(*words)
+                split, found = "\n".join(texts).split("\n"), []
                 for i in np.flatnonzero(passes(filter_.value, a)).tolist():
                     if (key := (int(a[i]), int(b[i]))) not in seen:
                         seen.add(key)
-                        found.append((*key, tokens[starts[i]:ends[i]].tobytes()))
+                        found.append((*key, split[lines[i]]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))],
-                    names=["a", "b", "tokens"])
+                    [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.string()))],
+                    names=["a", "b", "line_text"])
 
-    return docs.select("text").mapInArrow(find, "a long, b long, tokens binary") \
-        .repartition("a").groupBy("a", "b").agg(F.first("tokens").alias("tokens"))
+    return docs.select("text").mapInArrow(find, "a long, b long, line_text string") \
+        .repartition("a").dropDuplicates(["a", "b"])
 
 
-def later_matches(sets: list[np.ndarray], places: list[int], asks: list[bool], percent: int) -> list[int]:
-    """Which of ``sets``, in document order, are similar to an earlier one; only those that ``asks`` are tested.
+class Part:
+    """Lines that share a token, in document order, to find earlier matches of a line among them.
 
-    ``places`` is where the token that all share stands in each set's order of rarity.
+    ``places`` is where that token stands in each line's order of rarity.
     """
-    joined, sizes, places = np.concatenate(sets), np.array([len(s) for s in sets]), np.array(places)
-    starts = np.r_[0, np.cumsum(sizes)]
-    found = []
-    for i in (i for i in range(1, len(sets)) if asks[i]):
-        own, size = sets[i], sizes[i]
-        for lo, hi in ((0, min(4, i)), (min(4, i), i)):  # copies of a common line match one of the first
-            other = sizes[lo:hi]
-            most = np.minimum(places[i], places[lo:hi]) + 1 + np.minimum(size - places[i], other - places[lo:hi]) - 1
+
+    def __init__(self, sets: list[np.ndarray], places: list[int], percent: int):
+        self.joined, self.sizes, self.places = np.concatenate(sets), np.array([len(s) for s in sets]), np.array(places)
+        self.starts, self.percent = np.r_[0, np.cumsum(self.sizes)], percent
+
+    def matches(self, own: np.ndarray, place: int, before: int) -> bool:
+        """Whether the tokens ``own`` are similar to any of the first ``before`` lines."""
+        size, percent = len(own), self.percent
+        for lo, hi in ((0, min(4, before)), (min(4, before), before)):  # copies of a common line match one of the first
+            if lo == hi:
+                break
+            other, places = self.sizes[lo:hi], self.places[lo:hi]
+            most = np.minimum(place, places) + np.minimum(size - place, other - places)
             near = (100 + percent) * np.minimum(most, np.minimum(size, other)) >= percent * (size + other)
             if not near.any():
                 continue
-            values = joined[starts[lo]:starts[hi]]
+            values = self.joined[self.starts[lo]:self.starts[hi]]
             at = np.minimum(np.searchsorted(own, values), size - 1)
-            common = np.add.reduceat((own[at] == values).astype(np.int64), starts[lo:hi] - starts[lo])
+            common = np.add.reduceat((own[at] == values).astype(np.int64), self.starts[lo:hi] - self.starts[lo])
             if (near & (100 * common >= percent * (size + other - common))).any():
-                found.append(i)
-                break
-    return found
+                return True
+        return False
 
 
 def _compare(cells: DataFrame, percent: int) -> DataFrame:
-    """``(a, b)`` of sets that match an earlier one with the same ``token`` and ``part``."""
+    """``(a, b)`` of lines that match an earlier one with the same ``token`` and ``part``.
+
+    Lines at ``home`` in a part are held; with no visitors, they are compared
+    with each other. Visitors pass by in batches and are compared with those at home.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
+        key, home, part = None, [], None  # home: order, a, b, place, tokens
 
-        def matches() -> list[tuple[int, int]]:
-            if len(held) < 2:
+        def among_home() -> list[tuple[int, int]]:
+            if part or len(home) < 2:  # visitors came: these lines have been compared before
                 return []
-            sets = [np.sort(np.frombuffer(r[4], np.int64)) for r in held]
-            return [held[i][2:4] for i in later_matches(sets, [r[5] for r in held], [r[6] for r in held], percent)]
+            held = Part([h[4] for h in home], [h[3] for h in home], percent)
+            return [h[1:3] for i, h in enumerate(home) if i and held.matches(h[4], h[3], i)]
 
         for batch in batches:
             found = []
-            columns = [batch.column(c).to_pylist() for c in ("token", "part", "a", "b", "tokens", "place", "asks")]
-            for row in zip(*columns):
-                if held and row[:2] != held[-1][:2]:
-                    found += matches()
-                    held = []
-                held.append(row)
-            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
-        yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in matches()], pa.int64()) for i in (0, 1)], names=["a", "b"])
-
-    return cells.repartition("token", "part").sortWithinPartitions("token", "part", "first") \
-        .select("token", "part", "a", "b", "tokens", "place", "asks").mapInArrow(run, "a long, b long").distinct()
+            columns = [batch.column(c).to_pylist() for c in ("token", "part", "home", "first", "a", "b", "place")]
+            sets = [tokens for _, texts in _groups(batch, "line_text") for tokens in token_sets(texts)]
+            for token, number, at_home, first, a, b, place, tokens in zip(*columns, sets):
+                if (token, number) != key:
+                    found += among_home()
+                    key, home, part = (token, number), [], None
+                order = (first["doc_id"] is not None, *(value or 0 for value in first.values()))
+                if at_home:
+                    home.append((order, a, b, place, tokens))
+                elif home:
+                    part = part or Part([h[4] for h in home], [h[3] for h in home], percent)
+                    if part.matches(tokens, place, bisect_left(home, (order,))):
+                        found.append((a, b))
+            yield _pairs(found)
+        yield _pairs(among_home())
+
+    return cells.repartition("token", "part").sortWithinPartitions("token", "part", F.desc("home"), "first") \
+        .select("token", "part", "home", "first", "a", "b", "place", F.col("line_text")).mapInArrow(run, "a long, b long").distinct()
+
+
+def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, group: int = GROUP) -> DataFrame:
@@ -228,7 +267,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, group: int = GROUP) -> Da
     firsts = lines.groupBy("a", "b").agg(F.min(F.struct("doc_id", "row", "line")).alias("first")).checkpoint()
 
     same = Window.partitionBy("token")
-    tokens = lines.where("prefix is not null").select("a", F.posexplode("prefix").alias("place", "token"))
+    tokens = lines.select("a", F.posexplode("prefix").alias("place", "token"))
     shared = tokens.select("*", F.min("a").over(same).alias("least"), F.max("a").over(same).alias("most")) \
         .where("least != most").groupBy("token", "a").agg(F.min("place").alias("place")).checkpoint()
     # Tokens that the very same lines share say the same: one of them is enough.
@@ -238,24 +277,21 @@ def repeated_lines(docs: DataFrame, percent: int = 80, group: int = GROUP) -> Da
     large = chosen.where("parts > 1")
 
     def cells(of: DataFrame) -> DataFrame:
-        """The lines that share the tokens ``of``, with all tokens of each."""
+        """The lines that share the tokens ``of``, each with its text and the part of its token's lines that it belongs to."""
         members = shared.join(of, "token")
         first = firsts.select("a", F.col("b").alias("other"), "first")
-        # Compared by XOR, b is no key of the join, so that the sets stay where ``a`` has put them.
-        sets = _line_sets(docs, rarity, members.select("a")).join(first, "a").where(F.col("b").bitwiseXOR(F.col("other")) == 0)
-        return sets.drop("other").join(members, "a")
-
-    def part() -> Column:
-        return F.pmod(F.xxhash64("a"), F.col("parts"))
-
-    near = _compare(cells(chosen).withColumn("part", part()).withColumn("asks", F.lit(True)), percent).checkpoint()
-    if not large.isEmpty():  # what found no match in its own part of a large cell also asks the others
-        open_ = cells(large).join(near.withColumn("matched", F.lit(True)), ["a", "b"], "left")
-        own = open_.where("matched").withColumn("part", part())
-        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-        asking = open_.where("matched is null").withColumn("part", every)
-        near = near.union(_compare(own.withColumn("asks", F.lit(False)).unionByName(asking.withColumn("asks", F.lit(True))), percent)) \
-            .distinct()
+        # Compared by XOR, b is no key of the join, so that the texts stay where ``a`` has put them.
+        texts = _line_texts(docs, members.select("a")).join(first, "a").where(F.col("b").bitwiseXOR(F.col("other")) == 0)
+        return texts.drop("other").join(members, "a") \
+            .withColumn("part", F.pmod(F.xxhash64("a"), F.col("parts"))).withColumn("home", F.lit(True))
+
+    near = _compare(cells(chosen), percent).checkpoint()
+    if not large.isEmpty():  # what found no match in its own part also visits the other parts
+        known = cells(large).join(near.withColumn("matched", F.lit(True)), ["a", "b"], "left")
+        others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda part: part != F.col("part"))
+        stops = F.when(F.col("matched"), F.array("part")).otherwise(F.concat(F.array("part"), others))
+        visits = known.withColumn("own", F.col("part")).withColumn("part", F.explode(stops)).withColumn("home", F.expr("part = own"))
+        near = near.union(_compare(visits, percent)).distinct()
 
     judged = lines.select("row", "doc_id", "line", "a", "b").join(firsts, ["a", "b"]) \
         .join(near.withColumn("near", F.lit(True)), ["a", "b"], "left")

@@ -85,7 +85,16 @@ def test_texts_made_of_common_passages_are_compared_in_bounded_groups(spark, mon
 @pytest.mark.parametrize("group", [4_000, 3])
 def test_line_dedup_equals_all_pairs(spark, group, monkeypatch):
     monkeypatch.setattr(line_dedup.repeated_lines, "__defaults__", (80, group))
+    held = line_dedup.Part.__init__
+
+    def bounded(self, sets, *rest):
+        assert len(sets) <= max(3 * group, 12), "too many lines in one part"
+        held(self, sets, *rest)
+
+    monkeypatch.setattr(line_dedup.Part, "__init__", bounded)
     lines = _varied(random.Random(6), 40, 6, 60)
+    common = " ".join(f"c{i}" for i in range(40))  # lines that share a passage without being similar
+    lines += [f"{common} {' '.join(f'e{i % 60}n{j}' for j in range(30))}" for i in range(70)]
     texts = ["\n".join(lines[i:i + 3]) for i in range(0, len(lines), 3)]
     earlier, expected = [], {}
     for i, text in enumerate(texts):

@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.llm.hashing import mix, shingles, word_hashes
-from jobtide.llm.members import id_filter, passes, split_by_ids
+from jobtide.llm.members import holds_id, id_filter, passes, split_by_ids
 from jobtide.operators.ranking import checkpoint_dir
 
 WORDS = 5
 #: Counters of token frequency, however large the corpus. Tokens that share one only look more frequent than they are.
 COUNTERS = 1 << 18
+#: Blocks that tasks add the counters up in.
+BLOCKS = 64
 #: Lines with one token in common that a task holds; more of them are split into parts.
 GROUP = 4_000
 GROUP_CHARS = 1_000_000
@@ -111,6 +113,11 @@ def line_keys(line: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
             np.add.reduceat(wide * (wide >> np.uint64(32)), first).view(np.int64))
 
 
+def _counter_blocks(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(list(blocks), pa.int32()), pa.array([b.tobytes() for b in blocks.values()], pa.binary())],
+                                      names=["block", "counts"])
+
+
 def _token_rarity(docs: DataFrame) -> np.ndarray:
     """The class of each counter, 0 to 63: how often its tokens occur in the whole corpus, in powers of two."""
 
@@ -119,12 +126,20 @@ def _token_rarity(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for _, texts in _groups(batch):
                 totals += np.bincount(line_tokens(*line_words(texts))[1] % COUNTERS, minlength=COUNTERS)
-        seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(totals[seen])], names=["counter", "n"])
+        if totals.any():
+            yield _counter_blocks({i: block for i, block in enumerate(totals.reshape(BLOCKS, -1))})
 
-    table = docs.select("text").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(COUNTERS, np.int64)
-    out[table["counter"].to_numpy()] = table["n"].to_numpy()
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
+                totals[block] = totals.get(block, 0) + np.frombuffer(counts, np.int64)
+        yield _counter_blocks(totals)
+
+    kind, out = "block int, counts binary", np.zeros((BLOCKS, COUNTERS // BLOCKS), np.int64)
+    for block in docs.select("text").mapInArrow(count, kind).repartition("block").mapInArrow(add, kind).collect():  # 2 MB in all
+        out[block["block"]] = np.frombuffer(block["counts"], np.int64)
+    out = out.ravel()
     return np.ceil(np.log2(out + 1)).astype(np.uint8)
 
 
@@ -161,9 +176,8 @@ def _describe_lines(docs: DataFrame, rarity: Broadcast, percent: int) -> DataFra
     return docs.mapInArrow(describe, "row long, doc_id long, line int, a long, b long, prefix array<long>")
 
 
-def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(a, b, line_text)`` of the distinct lines whose ``a`` may be among ``wanted(a)``."""
-    filter_ = id_filter(wanted)
+def _line_texts(docs: DataFrame, wanted: Broadcast) -> DataFrame:
+    """``(a, b, line_text)`` of the distinct lines whose ``a`` passes the filter ``wanted``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
@@ -174,7 +188,7 @@ def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                     continue
                 lines, a, b = line_keys(*words)
                 split, found = "\n".join(texts).split("\n"), []
-                for i in np.flatnonzero(passes(filter_.value, a)).tolist():
+                for i in np.flatnonzero(passes(wanted.value, a)).tolist():
                     if (key := (int(a[i]), int(b[i]))) not in seen:
                         seen.add(key)
                         found.append((*key, split[lines[i]]))
@@ -264,7 +278,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, group: int = GROUP) -> Da
     """
     rarity = docs.sparkSession.sparkContext.broadcast(_token_rarity(docs))  # 1 MB
     lines = _describe_lines(docs, rarity, percent).checkpoint()
-    firsts = lines.groupBy("a", "b").agg(F.min(F.struct("doc_id", "row", "line")).alias("first")).checkpoint()
+    firsts = lines.groupBy("a", "b").agg(
+        F.min(F.struct("doc_id", "row", "line")).alias("first"), F.count(F.lit(1)).alias("lines")).checkpoint()
 
     same = Window.partitionBy("token")
     tokens = lines.select("a", F.posexplode("prefix").alias("place", "token"))
@@ -279,9 +294,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80, group: int = GROUP) -> Da
     def cells(of: DataFrame) -> DataFrame:
         """The lines that share the tokens ``of``, each with its text and the part of its token's lines that it belongs to."""
         members = shared.join(of, "token")
-        first = firsts.select("a", F.col("b").alias("other"), "first")
+        wanted = id_filter(members.select("a"))
+        first = firsts.where(holds_id(wanted)("a")).select("a", F.col("b").alias("other"), "first")
         # Compared by XOR, b is no key of the join, so that the texts stay where ``a`` has put them.
-        texts = _line_texts(docs, members.select("a")).join(first, "a").where(F.col("b").bitwiseXOR(F.col("other")) == 0)
+        texts = _line_texts(docs, wanted).join(first, "a").where(F.col("b").bitwiseXOR(F.col("other")) == 0)
         return texts.drop("other").join(members, "a") \
             .withColumn("part", F.pmod(F.xxhash64("a"), F.col("parts"))).withColumn("home", F.lit(True))
 
@@ -293,10 +309,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80, group: int = GROUP) -> Da
         visits = known.withColumn("own", F.col("part")).withColumn("part", F.explode(stops)).withColumn("home", F.expr("part = own"))
         near = near.union(_compare(visits, percent)).distinct()
 
-    judged = lines.select("row", "doc_id", "line", "a", "b").join(firsts, ["a", "b"]) \
-        .join(near.withColumn("near", F.lit(True)), ["a", "b"], "left")
+    # Most lines occur once and match nothing: they stay where they are.
+    repeated = firsts.where("lines > 1").select("a", "b", "first") \
+        .join(near.withColumn("near", F.lit(True)), ["a", "b"], "full").checkpoint()
+    judged = lines.where(holds_id(id_filter(repeated.select("a")))("a")).select("row", "line", "a", "b").join(repeated, ["a", "b"])
     is_first = (F.col("first.row") == F.col("row")) & (F.col("first.line") == F.col("line"))
-    return judged.where(~is_first | F.col("near")).select("row", "line").distinct()
+    return judged.where(F.col("near") | ~is_first).select("row", "line").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:

@@ -30,8 +30,8 @@ def passes(found: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (found[place // 64] >> (place % 64)) & 1 == 1
 
 
-def _holds(found: Broadcast):
-    """A column function: whether a long may be among the ids. Only that column goes to Python, not the texts beside it."""
+def holds_id(found: Broadcast):
+    """A column function for a filter of :func:`id_filter`: whether a long may be among the ids. Only that column goes to Python, not the texts beside it."""
 
     @F.pandas_udf("boolean")
     def holds(values: pd.Series) -> pd.Series:
@@ -42,7 +42,7 @@ def _holds(found: Broadcast):
 
 def split_by_ids(rows: DataFrame, column: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``rows`` whose long ``column`` may be among ``ids``, and the others, which certainly aren't; null isn't."""
-    among = _holds(id_filter(ids))(F.col(column).cast("long"))
+    among = holds_id(id_filter(ids))(F.col(column).cast("long"))
     return rows.where(among), rows.where(~among)
 
 
@@ -63,7 +63,7 @@ def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "label")
     known = docs.select("doc_id").distinct().join(labels, "doc_id", "left").checkpoint()
-    kinds = [_holds(id_filter(known.where(F.col("label").eqNullSafe(F.lit(kind))).select("doc_id")))("doc_id") for kind in (0, 1, None)]
+    kinds = [holds_id(id_filter(known.where(F.col("label").eqNullSafe(F.lit(kind))).select("doc_id")))("doc_id") for kind in (0, 1, None)]
     marked = docs.select("doc_id", "text", *[held.cast("int").alias(name) for name, held in zip(("ordinary", "marked", "unnamed"), kinds)])
     several = F.col("ordinary") + F.col("marked") + F.col("unnamed") > 1
     sure = marked.where(~several & (F.col("unnamed") == 0)).select(F.col("marked").alias("label"), "text")

@@ -76,7 +76,8 @@ def offers_by_city(history: DataFrame, current: DataFrame | None = None) -> Data
     city = F.when(F.col("location_city").isNull() | (F.col("location_city") == ""), "unknown") \
         .otherwise(F.col("location_city"))
     counts = cur.groupBy(city.alias("location_city")).agg(F.count(F.lit(1)).alias("n_offers"))
-    return counts.withColumn("share", _share(F.col("n_offers"), _total(cur)))
+    total = F.sum("n_offers").over(Window.partitionBy())  # over a row per city, not over offers
+    return counts.withColumn("share", _share(F.col("n_offers"), total))
 
 
 OFFERS_BY_CITY_SQL = CURRENT_SQL + """
@@ -502,8 +503,9 @@ SELECT requirement, count(*) AS n_offers FROM r WHERE requirement IS NOT NULL AN
 def repeated_postings(history: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Groups of different offer ids sharing company, title and city (case/spacing-insensitive).
 
-    The id list of a group is the report's output, so it is gathered per
-    group; NULL city is a grouping value of its own.
+    Groups are counted first, so that only ids of groups with two or more are
+    gathered; such a list is the report's output. NULL city is a grouping
+    value of its own.
     """
     cur = _current(history, ["company_name", "job_title", "location_city"], current)
     ok = cur.where(F.col("company_name").isNotNull() & F.col("job_title").isNotNull())

@@ -7,7 +7,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from jobtide.schemas import RAW
+from jobtide.schemas import LISTING_PAGES, RAW
+from jobtide.streaming import listing_harvest
 from jobtide.streaming.new_offers import new_offers_batch, read_emissions, start_new_offers
 from jobtide.streaming.technology_counts import open_day_counts, start_technology_counts, technology_day_counts
 
@@ -119,3 +120,31 @@ def test_ingest_reads_only_the_files_of_touched_days(spark, scratch_dir):
     land(rows.where(((F.col("scrap_date") == days[1]) & ~half) | (F.col("scrap_date") == days[2])))
     expected = curate_offers(rows.where(F.col("scrap_date").isin(days)))
     assert sorted(map(repr, spark.table(name).select(expected.columns).collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_harvest_writes_days_once_per_run_and_takes_late_crawls(spark, scratch_dir, monkeypatch):
+    writes = []
+
+    def counted(rows, folder):
+        writes.append(folder)
+        write_stage(rows, folder)
+
+    write_stage = listing_harvest.write_stage
+    monkeypatch.setattr(listing_harvest, "write_stage", counted)
+    folders = [os.path.join(scratch_dir, name) for name in ("landing", "raw", "work", "checkpoint")]
+
+    def arrive(crawl, day, page_no, url):
+        card = f'<div data-test="default-offer"><a data-test="link-offer" href="{url}">Welder</a></div>' if url else "<p>No offers</p>"
+        row = (page_no, _day(day), crawl, page_no, dt.datetime(2025, 1, 1), card)
+        spark.createDataFrame([row], LISTING_PAGES).coalesce(1).write.mode("append").parquet(folders[0])
+
+    def harvested():
+        listing_harvest.start_listing_harvest(spark, *folders, max_files_per_trigger=1)
+        return sorted(r.url[-2:] for r in listing_harvest.read_harvest(spark, *folders[1:3]).collect())
+
+    for page in [("a", 0, 2, None), ("a", 0, 1, "/o,1"), ("a", 1, 2, None), ("a", 1, 1, "/o,2")]:
+        arrive(*page)
+    assert harvested() == [",1", ",2"] and len(writes) == 1
+    arrive("b", 1, 1, "/o,3")  # another crawl of a day that was complete, and not yet at its end
+    assert harvested() == [",1", ",2", ",3"]
+    assert harvested() == [",1", ",2", ",3"] and len(writes) == 1

@@ -162,6 +162,10 @@ class Tokenizer:
             flat, ends = columns[kept].tolist(), np.cumsum(kept.sum(1)).tolist()
             self.known.update(zip(part, [tuple(flat[a:b]) for a, b in zip([0, *ends], ends)]))
 
+    def forget(self) -> None:
+        """Give back the memory of all pre-tokens worked out so far."""
+        self.known, self.sizes = {}, {}
+
     def split(self, text: str) -> list[list[str] | int]:
         """Pre-tokens of each stretch of ordinary text, and the ids of special tokens between them."""
         parts = self.splitter.split(text) if self.splitter else [text]
@@ -186,10 +190,14 @@ class Tokenizer:
         new = list(set().union(*filter(None, chunks)) - self.sizes.keys())
         # Most chunks are a plain word, which is one pre-token. The others are counted by theirs.
         mixed = [chunk for chunk in new if not (chunk.isascii() and chunk.removeprefix(" ").isalpha())]
-        parts = list(map(self.finder.findall, mixed))
-        for tokens, columns in self._merged((set(new).difference(mixed)).union(*parts) - self.sizes.keys()):
-            self.sizes.update(zip(tokens, (columns >= 0).sum(1).tolist()))
-        self.sizes.update(zip(mixed, [sum(map(self.sizes.__getitem__, part)) for part in parts]))
+        tokens, ends = [], [0]  # one list for all, as Python's garbage collector visits each list again and again
+        for chunk in mixed:
+            tokens += self.finder.findall(chunk)
+            ends.append(len(tokens))
+        for part, columns in self._merged(set(new).difference(mixed).union(tokens) - self.sizes.keys()):
+            self.sizes.update(zip(part, (columns >= 0).sum(1).tolist()))
+        before = np.cumsum([0, *map(self.sizes.__getitem__, tokens)])
+        self.sizes.update(zip(mixed, np.diff(before[ends]).tolist()))
         for text, found in zip(texts, chunks):
             yield len(next(self.encode_batch([text]))) if found is None else sum(map(self.sizes.__getitem__, found))
 
@@ -242,7 +250,7 @@ def round_trip(docs: DataFrame, definition: str) -> DataFrame:
 
 def _per_text(docs: DataFrame, definition: str, columns: str, results) -> DataFrame:
     """``doc_id`` and the ``columns`` that ``results(tokenizer, texts)`` yields for each text."""
-    # A vocabulary file of a few MB. Each worker process keeps its tokenizer there, with all it has learned, for its next task.
+    # A vocabulary file of a few MB. Each worker process keeps its tokenizer there for its next task.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = docs.sparkSession.createDataFrame([], f"doc_id {kind}, {columns}").schema
@@ -261,5 +269,6 @@ def _per_text(docs: DataFrame, definition: str, columns: str, results) -> DataFr
                     [batch.column("doc_id").slice(at, len(group)), *[pa.array(v, f.type) for v, f in zip(values, list(arrow)[1:])]],
                     schema=arrow)
                 at += len(group)
+        tokenizer.forget()  # the worker may go on with other jobs, which need the memory
 
     return docs.selectExpr("doc_id", "cast(text as string) as text").mapInArrow(run, schema)

@@ -7,6 +7,7 @@ import numpy as np
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTES = np.random.default_rng(20250601).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+_CASED = _BYTES.copy()
 _BYTES[ord("A"):ord("Z") + 1] = _BYTES[ord("a"):ord("z") + 1]
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -30,8 +31,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start (in UTF-8 bytes) of each word; words end at ASCII white space, A-Z count as lower case."""
+def word_hashes(text: str, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and start (in UTF-8 bytes) of each word; words end at ASCII white space, A-Z count as lower case if ``fold_case``."""
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~_IS_SPACE[data]
@@ -40,7 +41,7 @@ def word_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
     if not len(starts):
         return np.empty(0, np.uint64), starts
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTES[data] * _power(_BASE, "up", len(data)), out=sums[1:])
+    np.cumsum((_BYTES if fold_case else _CASED)[data] * _power(_BASE, "up", len(data)), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _power(_INVERSE, "down", len(data))[starts]), starts
 
 

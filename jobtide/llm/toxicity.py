@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from jobtide.llm.char_model import slices
 from jobtide.llm.members import id_filter, passes, with_labels
+from jobtide.llm.words import slices
 from jobtide.operators.ranking import checkpoint_dir, scratch_folder
 
 LETTERS = re.compile(r"[^\W\d_]+")

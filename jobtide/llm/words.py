@@ -1,4 +1,4 @@
-"""Words of UTF-8 texts: runs of bytes without ASCII white space."""
+"""Words of UTF-8 texts: runs of bytes without ASCII white space; and long texts in parts."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
+_ANY_SPACE = re.compile(r"\s")
 
 
 def text_bytes(column: pa.Array) -> Iterator[bytes]:
@@ -24,3 +25,15 @@ def word_lists(text: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
         end = space.start() if space else len(text)
         yield text[start:end].split()
         start = end
+
+
+def slices(text: str, size: int = 1 << 20) -> Iterator[str]:
+    """The text in parts of about a million characters that end at white space, to bound memory."""
+    at = 0
+    while len(text) - at > size:
+        cut = _ANY_SPACE.search(text, at + size)
+        if not cut:
+            break
+        yield text[at:cut.end()]
+        at = cut.end()
+    yield text[at:]

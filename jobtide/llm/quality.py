@@ -21,7 +21,7 @@ def score_quality(docs: DataFrame, trusted: DataFrame, tail: float = 0.001, prio
 
     ``trusted(doc_id)`` names the documents to learn from. A document is kept
     if its perplexity by word lies between the ``tail`` quantile of trusted documents in
-    its language and the ``1 - tail`` quantile of those not learned from; languages without any take those of
+    its language and the ``1 - tail`` quantile of those not learned from, or of all if that is higher; languages without any take those of
     all trusted documents. ``repeated`` is the share of words that follow the same word as earlier in the text; it
     may be as high as the ``1 - tail`` quantile of all trusted documents. Short texts say little, so each text's mean is
     taken as if ``prior_words`` words of its language's trusted mean
@@ -50,10 +50,10 @@ def score_quality(docs: DataFrame, trusted: DataFrame, tail: float = 0.001, prio
             .withColumn("repeated", F.col("repeated") / (F.col("words") + prior_words))
 
     low = F.percentile_approx("loss", tail, 100_000)
-    high = F.percentile_approx(F.when(F.col("new"), F.col("loss")), 1 - tail, 100_000)
+    high = F.greatest(*[F.percentile_approx(loss, 1 - tail, 100_000) for loss in (F.when(F.col("new"), F.col("loss")), F.col("loss"))])
     rated = with_mean(known)
     by_lang = rated.groupBy("lang").agg(low.alias("low"), high.alias("high")).withColumnRenamed("lang", "l")
-    of_all = rated.agg(low.alias("any_low"), F.coalesce(high, F.max("loss")).alias("any_high"),
+    of_all = rated.agg(low.alias("any_low"), high.alias("any_high"),
                        F.percentile_approx("repeated", 1 - tail, 100_000).alias("most_repeated"))
     lowest, highest = F.coalesce("low", "any_low"), F.coalesce("high", "any_high")
     inside = (F.col("loss") >= lowest) & (F.col("loss") <= highest) & (F.col("repeated") <= F.col("most_repeated"))

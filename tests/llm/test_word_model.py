@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_low_quality
 from jobtide.llm import word_model
 from jobtide.llm.quality import score_quality
 
@@ -71,3 +72,15 @@ def test_quality_rejects_known_words_in_disorder_and_endless_repeats(spark):
     ids = {r.doc_id for r in kept.select("doc_id").collect()}
     assert not ids & set(range(300, 311)) and len(ids & set(range(200, 300))) >= 90
     assert kept.where(F.col("perplexity").isNull()).isEmpty()
+
+
+def test_pipeline_drops_known_words_in_disorder(spark, tmp_path):
+    rng = random.Random(4)
+    phrases = ["the old garden lies by the river", "a letter came from the market", "she opened one window after dinner"]
+    mixed = [w for phrase in phrases for w in phrase.split()] * 6
+    rows = [(i, " ".join(rng.choices(phrases, k=20)), "en") for i in range(200)]
+    rows += [(i, " ".join(rng.sample(mixed, len(mixed))), "en") for i in range(200, 205)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs.where("doc_id < 150").selectExpr("doc_id", "1 as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    left = {r.doc_id for r in drop_low_quality(spark, docs, str(tmp_path)).collect()}
+    assert not left & set(range(200, 205)) and len(left) >= 190

@@ -56,15 +56,20 @@ def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
 def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(label, text)`` of the rows of ``docs(doc_id, text)`` that ``labels(doc_id, label)`` names; labels are 0 or 1.
 
-    A bit map per label, and one of the ids without any, settle most rows
-    where they lie. Only texts whose id shares its bit with an id of another
-    label go through a join.
+    Bit maps of the ids with each label, and of those without any, settle most
+    rows where they lie. Only texts whose id shares its bit with an id of
+    another label go through a join. The bit maps are a broadcast table, so
+    that no more Python processes run beside those that read the texts.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "label")
     known = docs.select("doc_id").distinct().join(labels, "doc_id", "left").checkpoint()
-    kinds = [holds_id(id_filter(known.where(F.col("label").eqNullSafe(F.lit(kind))).select("doc_id")))("doc_id") for kind in (0, 1, None)]
-    marked = docs.select("doc_id", "text", *[held.cast("int").alias(name) for name, held in zip(("ordinary", "marked", "unnamed"), kinds)])
+    kinds, word = {"ordinary": 0, "marked": 1, "unnamed": None}, F.expr(f"pmod(doc_id, {BITS}) div 64")
+    bit = F.expr("shiftleft(1L, cast(pmod(doc_id, 64) as int))")
+    maps = known.groupBy(word.alias("word")).agg(
+        *[F.coalesce(F.bit_or(F.when(F.col("label").eqNullSafe(F.lit(kind)), bit)), F.lit(0)).alias(name) for name, kind in kinds.items()])
+    marked = docs.withColumn("word", word).join(F.broadcast(maps), "word") \
+        .select("doc_id", "text", *[F.when(F.col(name).bitwiseAND(bit) != 0, 1).otherwise(0).alias(name) for name in kinds])  # BITS / 64 rows at most
     several = F.col("ordinary") + F.col("marked") + F.col("unnamed") > 1
     sure = marked.where(~several & (F.col("unnamed") == 0)).select(F.col("marked").alias("label"), "text")
     return sure.unionByName(marked.where(several).select("doc_id", "text").join(labels, "doc_id").select("label", "text"))

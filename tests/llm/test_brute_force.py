@@ -116,6 +116,7 @@ def test_labels_and_rejected_ids_that_share_a_bit(spark):
     labels = spark.createDataFrame([(0, 0), (far, 1), (1, 1), (2, 0), (2 + far, 0)], "doc_id long, label int")
     assert sorted(tuple(r) for r in with_labels(docs, labels).collect()) == \
         [(0, "0 0"), (0, "2 0"), (0, "2 1"), (1, "0 1"), (1, "1 0")]
+    assert "EvalPython" not in with_labels(docs, labels)._jdf.queryExecution().toString()  # each such step holds a process per task
     left = without_ids(docs, labels.where("label = 1"))
     assert {r.text for r in left.collect()} == {"0 0", "1 1", "2 0", "2 1", "3 0", "3 1", "none"}
 

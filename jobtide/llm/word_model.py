@@ -23,11 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.hashing import mix, set_key, word_hashes
+from jobtide.llm.hashing import mix, word_hashes
 from jobtide.llm.words import slices
+from jobtide.operators.ranking import checkpoint_and_clean
 
 #: Words of a chunk, bytes of text for each shard, and for each task that counts.
-CHUNK, SHARD, COUNTED = 6_000_000, 24_000_000, 128_000_000
+CHUNK, SHARD, COUNTED = 2_500_000, 24_000_000, 128_000_000
 #: Words that are worked on at a time, to keep arrays small.
 BLOCK = 1 << 19
 _WORD = np.uint64(32)
@@ -46,11 +47,22 @@ def _pairs(stream: np.ndarray, before: int = 0) -> np.ndarray:
     return np.append(np.uint32(before), stream[:-1]).astype(np.uint64) << _WORD | stream
 
 
+def _pair_blocks(stream: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The pairs of a long stream, some at a time, each time with the place of the first."""
+    for at in range(0, len(stream), BLOCK):
+        yield at, _pairs(stream[at:at + BLOCK], stream[at - 1] if at else 0)
+
+
+def _number(stream: np.ndarray) -> int:
+    """A signed long made from all pairs of a chunk."""
+    total = sum(int(mix(pairs).sum(dtype=np.uint64)) for _, pairs in _pair_blocks(stream))
+    return (total + (1 << 63)) % (1 << 64) - (1 << 63)
+
+
 def _keys(stream: np.ndarray, shards: int) -> np.ndarray:
     """What a chunk asks for to learn of each word's pair: its shard in the higher half, and bits of its hash."""
     keys = np.empty(len(stream), np.uint64)
-    for at in range(0, len(stream), BLOCK):
-        pairs = _pairs(stream[at:at + BLOCK], stream[at - 1] if at else 0)
+    for at, pairs in _pair_blocks(stream):
         keys[at:at + BLOCK] = (pairs >> _WORD) * np.uint64(shards) >> _WORD << _WORD | mix(pairs) >> _WORD
     return keys
 
@@ -120,17 +132,17 @@ def _count(texts: DataFrame, shards: int) -> DataFrame:
     return texts.select("text").mapInArrow(count, "shard int, pairs binary, times binary, turned binary")
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, pa.Table, list[int]]]:
-    """Texts in chunks: a number made from what the chunk asks for, the keys of its pairs, all words, the other columns and each text's number of words.
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, pa.Table, list[int]]]:
+    """Texts in chunks: the chunk's number, all words, the other columns and each text's number of words.
 
     The ends of texts count as words.
     """
     waiting, held, size = [], [], 0
 
-    def chunk() -> tuple[int, np.ndarray, np.ndarray, pa.Table, list[int]]:
-        stream = np.concatenate(held)
-        keys = _distinct(_keys(stream, shards))
-        return set_key(keys)[0], keys, stream, pa.Table.from_batches(waiting), [len(codes) for codes in held]
+    def chunk() -> tuple[int, np.ndarray, pa.Table, list[int]]:
+        stream, sizes = np.concatenate(held), [len(codes) for codes in held]
+        held.clear()
+        return _number(stream), stream, pa.Table.from_batches(waiting), sizes
 
     for batch in batches:
         start, rest = 0, batch.drop_columns("text")
@@ -234,14 +246,15 @@ def score_texts(docs: DataFrame, learned: DataFrame) -> DataFrame:
     lists = ", ".join(f"`{name}` array<{kind}>" for name, kind in others)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, keys, stream, *_ in _chunks(batches, shards):
+        for chunk, stream, *_ in _chunks(batches):
+            keys = _distinct(_keys(stream, shards))
             pairs = [_pack_sorted(part & np.uint64(0xFFFFFFFF)) for part in _split(keys, [i << 32 for i in range(1, shards)])]
             words = [_pack_sorted(part) for part in _split(_distinct(stream), _first_words(shards))]
             yield pa.RecordBatch.from_arrays([pa.array([chunk] * shards), pa.array(range(shards), pa.int32()), pa.array(pairs, pa.binary()),
                                               pa.array(words, pa.binary())], names=["chunk", "shard", "pairs", "words"])
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, _, stream, rows, sizes in _chunks(batches, shards):
+        for chunk, stream, rows, sizes in _chunks(batches):
             words, times = np.unique(stream, return_counts=True)
             order = np.argsort(-np.frexp(times)[1], kind="stable")  # frequent words get small numbers, which take less space
             number = np.empty(len(words), np.int32)
@@ -279,7 +292,7 @@ def score_texts(docs: DataFrame, learned: DataFrame) -> DataFrame:
 
     counts = _count(learned.coalesce(int(size // COUNTED) + 1), shards).withColumn("chunk", F.lit(None).cast("long"))
     asked = docs.mapInArrow(ask, "chunk long, shard int, pairs binary, words binary")
-    answers = counts.unionByName(asked, allowMissingColumns=True).groupBy("shard") \
-        .applyInArrow(_answer, "of long, shard int, times binary, facts binary, seen array<long>")
+    answers = checkpoint_and_clean(counts.unionByName(asked, allowMissingColumns=True).groupBy("shard") \
+        .applyInArrow(_answer, "of long, shard int, times binary, facts binary, seen array<long>"))  # before the texts take their space
     return docs.mapInArrow(keep, f"chunk long, words binary, places binary, sizes array<long>, {lists}").groupBy("chunk") \
         .cogroup(answers.groupBy("of")).applyInArrow(add_up, f"{kinds}, total double, words long, repeated long")

@@ -107,6 +107,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def checkpoint_and_clean(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` that also deletes the shuffle files it took, which else stay until the driver collects its garbage."""
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    rows = df._jdf.toJavaRDD()
+    kept = DataFrame(spark._jsparkSession.createDataFrame(rows, df._jdf.schema()), spark).checkpoint()
+    rows.rdd().cleanShuffleDependencies(True)
+    return kept
+
+
 #: Folders that this process has named and may delete again.
 _named: set[str] = set()
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_low_quality
 from jobtide.llm import word_model
 from jobtide.llm.quality import score_quality
+from jobtide.operators.ranking import checkpoint_and_clean
 
 
 def _discount(counts: Counter):
@@ -60,6 +61,17 @@ def test_scores_equal_plain_kneser_ney(spark, monkeypatch, shard):
     assert got[len(texts) - 1].repeated == 2
 
 
+def test_cleaning_checkpoint_keeps_rows_but_no_shuffle_files(spark):
+    def files() -> set[str]:
+        return set(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n")) - {""}
+
+    rows = spark.range(1000).selectExpr("id % 7 as key", "encode(string(id), 'utf-8') as value", "array(id, null) as list").repartition(3, "key")
+    before = files()
+    kept = checkpoint_and_clean(rows)
+    assert files() <= before
+    assert kept.schema == rows.schema and sorted(map(str, kept.collect())) == sorted(map(str, rows.collect()))
+
+
 def test_quality_rejects_known_words_in_disorder_and_endless_repeats(spark):
     rng = random.Random(9)
     phrases = ["the old garden lies by the river", "a letter came from the market", "she opened one window after dinner",

@@ -31,13 +31,18 @@ def passes(found: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def holds_id(found: Broadcast):
-    """A column function for a filter of :func:`id_filter`: whether a long may be among the ids. Only that column goes to Python, not the texts beside it."""
+    """A column function for a filter of :func:`id_filter`: whether a long may be among the ids. Only that column goes to Python, not the texts beside it.
+
+    Spark copies a deterministic condition on a join's key to the other side,
+    where it would run beside the Python step that makes those rows. Each task
+    would then hold two processes, so the function is declared otherwise.
+    """
 
     @F.pandas_udf("boolean")
     def holds(values: pd.Series) -> pd.Series:
         return pd.Series(passes(found.value, values.fillna(0).to_numpy(np.int64)) & values.notna().to_numpy())
 
-    return holds
+    return holds.asNondeterministic()
 
 
 def split_by_ids(rows: DataFrame, column: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jobtide.llm import line_dedup, ngram_join
 from jobtide.llm.bpe import round_trip, token_lengths
 from jobtide.llm.line_dedup import drop_repeated_lines
-from jobtide.llm.members import with_labels, without_ids
+from jobtide.llm.members import holds_id, id_filter, with_labels, without_ids
 from jobtide.llm.ngram_join import near_duplicates
 from jobtide.llm.quality import score_quality
 from jobtide.llm.toxicity import score_toxicity
@@ -121,6 +121,14 @@ def test_labels_and_rejected_ids_that_share_a_bit(spark):
     assert {r.text for r in left.collect()} == {"0 0", "1 1", "2 0", "2 1", "3 0", "3 1", "none"}
 
 
+def test_an_id_filter_stays_on_its_side_of_a_join(spark):
+    rows = spark.range(10).withColumnRenamed("id", "a")
+    made = rows.mapInArrow(lambda batches: batches, "a long").repartition("a").dropDuplicates(["a"])
+    joined = made.join(rows.where(holds_id(id_filter(rows.where("a > 6")))("a")), "a")
+    assert joined._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(r.a for r in joined.collect()) == [7, 8, 9]
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "http://a/ü", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "b", None), (4, "c", ""), (5, "d", "x" * 3_000_000),
             (6, "e", "\x1f\x8b\x08 not a member")]
